@@ -17,8 +17,12 @@ def _col(c: ColumnLike) -> Column:
 
 
 def base_name(path: ColumnLike) -> Column:
-    """Last segment of a slash-separated path (`a/b/3800013.json` -> `3800013.json`)."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    """Last segment of a slash-separated path (`a/b/3800013.json` -> `3800013.json`).
+
+    `substring_index` avoids a regular expression over the whole path, which
+    would be retried from every position of every row.
+    """
+    return F.substring_index(_col(path), "/", -1)
 
 
 def file_match_id(path: ColumnLike) -> Column:
@@ -27,7 +31,7 @@ def file_match_id(path: ColumnLike) -> Column:
     A name without such digits (`notes.json`, `_SUCCESS`) gives null, and so does
     a number too large for a long.
     """
-    digits = F.regexp_extract(_col(path), r"(\d+)\.json$", 1)
+    digits = F.regexp_extract(base_name(path), r"(\d+)\.json$", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

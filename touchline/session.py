@@ -18,6 +18,10 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Copies of an event sit in different landing files, so a map-side sort
+    # before the deduplication shuffle removes almost nothing and costs a
+    # full sort of the events.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
@@ -27,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "touch
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
