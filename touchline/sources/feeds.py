@@ -112,9 +112,16 @@ def field_names(schema: str) -> list[str]:
 
 
 def read_stored_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """One feed stored as Parquet at `<root>/<table>.parquet`, records plus `source_path`."""
-    table = FEEDS[feed][0]
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
+    """One feed stored as Parquet at `<root>/<table>.parquet`, records plus `source_path`.
+
+    The competitions feed is a single file per landing and may be stored
+    without its path; it then gets its landing destination.
+    """
+    table, folder, _ = FEEDS[feed]
+    df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
+    if "source_path" not in df.columns:
+        df = df.withColumn("source_path", F.lit(f"{folder}/{folder}.json"))
+    return df
 
 
 def read_landed_feed(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
