@@ -181,6 +181,8 @@ def _copy_one(source_url: str, dest_path: str, timeout: float) -> int:
     import os
 
     parsed = urlparse(source_url)
+    if dest_path.startswith("file:"):
+        dest_path = urlparse(dest_path).path
     os.makedirs(os.path.dirname(dest_path), exist_ok=True)
     tmp = f"{dest_path}.part"
     if parsed.scheme in ("http", "https"):
