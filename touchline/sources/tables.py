@@ -2,16 +2,15 @@
 
 `TableStore` keeps each table in its own folder under one root and registers it
 in the session catalog under a database. Writes replace a table's rows and
-schema; the row count comes from an observation taken during the write, so it
-costs no second pass.
+schema; the row count is read back from the written files, which for Parquet
+comes from the footers rather than a scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -35,8 +34,7 @@ class TableStore:
         (dynamic partition overwrite), so reloading one batch leaves the others.
         """
         self.ensure_database()
-        obs = Observation(f"write_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed = df
         full = f"{self.database}.{name}"
         if partition_by and self.spark.catalog.tableExists(full):
             columns = self.spark.table(full).columns
@@ -45,12 +43,20 @@ class TableStore:
                 .write.option("partitionOverwriteMode", "dynamic")
                 .insertInto(full, overwrite=True)
             )
-            return int(obs.get["rows"])
+            return self._written(name, df, partition_by)
         writer = observed.write.format(self.fmt).option("path", self.path(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").saveAsTable(full)
-        return int(obs.get["rows"])
+        return self._written(name, df, partition_by)
+
+    def _written(self, name: str, df: DataFrame, partition_by: list[str] | None) -> int:
+        """Rows of `df` now stored: the whole table, or its partitions present in `df`."""
+        table = self.read(name)
+        if not partition_by:
+            return table.count()
+        keys = df.select(*partition_by).distinct()
+        return table.join(keys, partition_by, "left_semi").count()
 
     def read(self, name: str) -> DataFrame:
         """A stored table, by catalog name when registered, else by path."""
@@ -88,12 +94,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     empty fields and timestamps keep microseconds. Output is one part file per
     partition unless `single_file`, which is for small tables only.
     """
-    obs = Observation("csv_rows")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        out = out.coalesce(1)
+    out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    return df.count()
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
