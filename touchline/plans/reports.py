@@ -120,14 +120,25 @@ def _goals(home: str = "home_score", away: str = "away_score") -> Column:
 def report_totals(match_summary: DataFrame, team_summary: DataFrame, player_summary: DataFrame) -> DataFrame:
     """Headline figures: matches, goals from scores, team rows and player rows.
 
-    Three one-row aggregates cross-joined; each side holds exactly one row.
+    Each table contributes one partial row to a union that a final aggregate
+    folds into a single row.
     """
+    zero = F.lit(0).cast("bigint")
     m = match_summary.agg(
-        F.count(F.lit(1)).alias("total_matches"), _goals().cast("bigint").alias("total_goals")
+        F.count(F.lit(1)).alias("total_matches"), _goals().cast("bigint").alias("total_goals"),
+        zero.alias("total_teams"), zero.alias("total_players"),
     )
-    t = team_summary.agg(F.count(F.lit(1)).alias("total_teams"))
-    p = player_summary.agg(F.count(F.lit(1)).alias("total_players"))
-    return m.crossJoin(t).crossJoin(p)
+    t = team_summary.agg(
+        zero.alias("total_matches"), zero.alias("total_goals"),
+        F.count(F.lit(1)).alias("total_teams"), zero.alias("total_players"),
+    )
+    p = player_summary.agg(
+        zero.alias("total_matches"), zero.alias("total_goals"),
+        zero.alias("total_teams"), F.count(F.lit(1)).alias("total_players"),
+    )
+    parts = m.unionByName(t).unionByName(p)
+    return parts.agg(*[F.sum(c).cast("bigint").alias(c) for c in
+                       ("total_matches", "total_goals", "total_teams", "total_players")])
 
 
 def match_timeline(match_summary: DataFrame) -> DataFrame:
