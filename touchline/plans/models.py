@@ -9,7 +9,10 @@
   other through a shared team. The matches are applied in waves: a wave holds
   every pending match that is the next one for both of its teams, so its
   matches share no team and are updated together by joins. Each wave's state
-  is checkpointed to cut lineage.
+  (ratings and pending matches) is written to a fresh folder of the shared
+  work folder and read back, so every wave plans from stored tables rather
+  than from the lineage of all earlier waves. Two folders per table are used
+  in turn, so storage stays bounded by one wave's state.
 * The win model is a logistic regression (Spark ML) on possession share,
   shots and xG per team-match.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from touchline.plans.gold import is_type
 from touchline.plans.insights import team_match_factors
 from touchline.plans.silver import silver_events, silver_matches
-from touchline.session import work_dir
+from touchline.session import fresh_dir
 from touchline.sources.feeds import Feeds
 
 DAMPING = 0.85
@@ -92,8 +95,14 @@ def _ordered_matches(matches: DataFrame) -> DataFrame:
 def team_elo(matches: DataFrame, max_waves: int | None = None) -> DataFrame:
     """Elo rating of every team after its last rated match, matches rated and peak rating."""
     spark = matches.sparkSession
-    work_dir(spark)
-    pending = _ordered_matches(matches).checkpoint()
+    base = fresh_dir(spark, "elo")
+
+    def stash(df: DataFrame, name: str, wave: int) -> DataFrame:
+        path = f"{base}/{name}-{wave % 2}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    pending = stash(_ordered_matches(matches), "pending", 0)
     ratings = spark.createDataFrame([], "team_id bigint, rating double, matches bigint, peak double")
     waves = 0
     while True:
@@ -105,7 +114,7 @@ def team_elo(matches: DataFrame, max_waves: int | None = None) -> DataFrame:
             sides.join(nxt, ["team_id", "ok"]).groupBy("match_id").agg(F.count(F.lit(1)).alias("_n"))
             .where("_n = 2").select("match_id")
         )
-        ready = pending.join(ready_ids, "match_id")
+        ready = stash(pending.join(ready_ids, "match_id"), "ready", waves)
         if ready.isEmpty():
             break
         home = ratings.select(F.col("team_id").alias("home_team_id"), F.col("rating").alias("rh"))
@@ -129,9 +138,11 @@ def team_elo(matches: DataFrame, max_waves: int | None = None) -> DataFrame:
             (F.coalesce("_m", F.lit(0)) + 1).alias("matches"),
             F.greatest(F.coalesce("_p", "rating"), "rating").alias("peak"),
         )
-        ratings = ratings.join(moved.select("team_id"), "team_id", "left_anti").unionByName(updated).checkpoint()
-        pending = pending.join(ready_ids, "match_id", "left_anti").checkpoint()
         waves += 1
+        ratings = stash(
+            ratings.join(moved.select("team_id"), "team_id", "left_anti").unionByName(updated), "ratings", waves
+        )
+        pending = stash(pending.join(ready.select("match_id"), "match_id", "left_anti"), "pending", waves)
         if max_waves is not None and waves >= max_waves:
             break
     return ratings
