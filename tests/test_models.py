@@ -70,3 +70,25 @@ def test_outcome_model_beats_constant_guess(spark, sf01):
     model = sum(logloss(r["win_probability"], r["win"]) for r in out)
     constant = sum(logloss(rate, r["win"]) for r in out)
     assert model <= constant
+
+
+def test_outcome_model_held_out(spark, sf1):
+    """Fit on three quarters of the matches, score the rest: better than a constant guess."""
+    from pyspark.sql import functions as F
+
+    feeds = Feeds(spark, sf1)
+    rows = models.win_model_rows(silver_matches(feeds.matches), silver_events(feeds.events))
+    fold = F.pmod(F.xxhash64("match_id"), F.lit(4))
+    train, test = rows.where(fold != 0), rows.where(fold == 0)
+    model = models.fit_win_model(train)
+    scored = models.score_win_model(model, test).collect()
+    assert len(scored) >= 10
+    rate = train.agg(F.avg("label")).first()[0]
+
+    def logloss(p, y):
+        p = min(max(p, 1e-12), 1 - 1e-12)
+        return -(y * math.log(p) + (1 - y) * math.log(1 - p))
+
+    held = sum(logloss(r["win_probability"], r["win"]) for r in scored) / len(scored)
+    constant = sum(logloss(rate, r["win"]) for r in scored) / len(scored)
+    assert held < constant

@@ -148,27 +148,42 @@ def team_elo(matches: DataFrame, max_waves: int | None = None) -> DataFrame:
     return ratings
 
 
-def outcome_model(matches: DataFrame, events: DataFrame, seed: int = 7) -> DataFrame:
-    """Win probability of each team-match from possession share, shots and xG (logistic regression).
-
-    Rows are the team-match factors of matches with both scores and events;
-    the model is fit on all of them and scores every row.
-    """
-    from pyspark.ml.classification import LogisticRegression
+def win_model_rows(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Team-match rows with features and label for the win model."""
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     rows = team_match_factors(matches, events).where(F.col("possession_share").isNotNull())
     features = VectorAssembler(inputCols=["possession_share", "shots", "xg"], outputCol="features")
-    data = features.transform(rows).withColumn("label", F.col("win").cast("double"))
-    model = LogisticRegression(maxIter=100, regParam=0.01).fit(data)
-    scored = model.transform(data)
-    return scored.select(
+    return features.transform(rows).withColumn("label", F.col("win").cast("double"))
+
+
+def fit_win_model(rows: DataFrame):
+    """Logistic regression of winning on possession share, shots and xG."""
+    from pyspark.ml.classification import LogisticRegression
+
+    return LogisticRegression(maxIter=100, regParam=0.01).fit(rows)
+
+
+def score_win_model(model, rows: DataFrame) -> DataFrame:
+    """Win probability of each row under `model`."""
+    from pyspark.ml.functions import vector_to_array
+
+    return model.transform(rows).select(
         "match_id", "team_id", "possession_share", "shots", "xg", "win",
         F.get(vector_to_array("probability"), 1).alias("win_probability"),
     )
 
 
+def outcome_model(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Win probability of each team-match from possession share, shots and xG (logistic regression).
+
+    Rows are the team-match factors of matches with both scores and events;
+    the model is fit on all of them and scores every row.
+    """
+    rows = win_model_rows(matches, events)
+    return score_win_model(fit_win_model(rows), rows)
+
+
 # Jobs over a feeds root: (spark, root) -> DataFrame.
 
 
