@@ -71,3 +71,47 @@ def test_bronze_tables_keep_every_row(spark, sf01):
     assert n == duck_for(sf01).sql("SELECT count(*) FROM event_feed").fetchall()[0][0]
     frames = bronze.bronze_frames_from_feeds(spark, sf01)
     assert "_source_path" not in frames.columns and "match_id" in frames.columns
+
+
+def test_event_merge_order_does_not_matter(spark, sf01):
+    """Batches applied one by one, all at once, or one twice give the same table."""
+    from touchline.functions.columns import batch_of
+    from touchline.sources.feeds import Feeds
+    from touchline.sources.tables import TableStore
+
+    records = Feeds(spark, sf01).events
+    batches = sorted(r[0] for r in records.select(batch_of("source_path")).distinct().collect())
+    cols = ["event_id", "match_id", "event_type_name", "shot_xg", "_source_file"]
+
+    one = TableStore(spark, tempfile.mkdtemp(prefix="touchline-merge-"), database="merge_one")
+    for b in batches[:6]:
+        history.apply_event_batch(one, records.where(batch_of("source_path") == b), buckets=8)
+    history.apply_event_batch(one, records.where(batch_of("source_path") == batches[3]), buckets=8)
+
+    allat = TableStore(spark, tempfile.mkdtemp(prefix="touchline-merge-"), database="merge_all")
+    history.apply_event_batch(allat, records.where(batch_of("source_path").isin(batches[:6])), buckets=8)
+
+    a = sorted(tuple(r) for r in one.read("events_current").select(*cols).collect())
+    b = sorted(tuple(r) for r in allat.read("events_current").select(*cols).collect())
+    assert a == b and len(a) == len({r[0] for r in a})
+
+
+def test_event_moving_to_another_match_leaves_no_copy(spark):
+    """An id redelivered under another match empties the bucket that held it alone."""
+    from touchline.sources.feeds import EVENT_SCHEMA, with_source_path
+    from touchline.sources.tables import TableStore
+
+    def records(rows):
+        # made-up events: (id, type, xg, source_path)
+        data = [
+            {"id": i, "type": {"id": 1, "name": t}, "shot": {"statsbomb_xg": x} if x is not None else None,
+             "source_path": p}
+            for i, t, x, p in rows
+        ]
+        return spark.createDataFrame(data, with_source_path(EVENT_SCHEMA))
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-move-"), database="merge_move")
+    history.apply_event_batch(store, records([("x", "Shot", 0.1, "landing/20240101T0600/events/1.json")]), buckets=64)
+    history.apply_event_batch(store, records([("x", "Shot", 0.2, "landing/20240201T0600/events/2.json")]), buckets=64)
+    rows = store.read("events_current").collect()
+    assert [(r["event_id"], r["match_id"], r["shot_xg"]) for r in rows] == [("x", 2, 0.2)]

@@ -5,8 +5,9 @@ reloading a batch replaces only that partition (dynamic partition overwrite).
 The upserts merge a batch into a stored table by key with the rule of the
 cleaned tables (latest record wins), so applying batches one by one, all at
 once, or one twice gives the same rows. A merge reads the stored table and
-replaces it, so the merged result is checkpointed first: the new table never
-depends on files being overwritten.
+replaces (part of) it, so the merged result is checkpointed first: the new
+rows never depend on files being overwritten. The event state is partitioned
+by a hash bucket of the match, so a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -100,9 +101,10 @@ def matches_view(state: DataFrame) -> DataFrame:
 
 
 EVENT_STATE_COLUMNS = ["event_id", "match_id", "event_type_name", "shot_xg", "_source_file", "source_path"]
+EVENT_BUCKETS = 64
 
 
-def _event_candidates(event_records: DataFrame) -> DataFrame:
+def _event_candidates(event_records: DataFrame, buckets: int = EVENT_BUCKETS) -> DataFrame:
     return event_records.select(
         F.col("id").alias("event_id"),
         file_match_id("source_path").alias("match_id"),
@@ -110,22 +112,49 @@ def _event_candidates(event_records: DataFrame) -> DataFrame:
         F.col("shot.statsbomb_xg").alias("shot_xg"),
         base_name("source_path").alias("_source_file"),
         "source_path",
-    ).where(F.col("event_id").isNotNull() & F.col("match_id").isNotNull())
+    ).where(F.col("event_id").isNotNull() & F.col("match_id").isNotNull()).withColumn(
+        "match_bucket", F.pmod(F.xxhash64("match_id"), F.lit(buckets)).cast("int")
+    )
 
 
-def merge_events(current: DataFrame | None, batch_records: DataFrame) -> DataFrame:
-    """Merge an event batch by event id; the copy from the greatest `source_path` wins."""
-    incoming = _event_candidates(batch_records)
-    both = incoming if current is None else current.select(*EVENT_STATE_COLUMNS).unionByName(incoming)
+def merge_events(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """One row per event id over the current rows and a batch; the greatest `source_path` wins."""
+    both = incoming if current is None else current.unionByName(incoming)
     return keep_latest_source(both, ["event_id"], tiebreak=["shot_xg", "event_type_name"])
 
 
-def apply_event_batch(store: TableStore, batch_records: DataFrame) -> None:
-    """Merge one batch of raw events into the stored `events_current` table."""
+def apply_event_batch(store: TableStore, batch_records: DataFrame, buckets: int = EVENT_BUCKETS) -> None:
+    """Merge one batch of raw events into the stored `events_current` table.
+
+    The table is partitioned by a hash bucket of the match. A batch rewrites
+    only the buckets of its matches and the buckets already holding one of its
+    event ids (found by reading just the id and bucket columns); every other
+    bucket is left untouched. The touched-bucket list has at most `buckets`
+    rows, so it is broadcast.
+    """
     name = "events_current"
-    exists = store.spark.catalog.tableExists(f"{store.database}.{name}")
-    merged = merge_events(store.read(name) if exists else None, batch_records)
-    store.write(_checkpointed(merged), name)
+    incoming = _event_candidates(batch_records, buckets)
+    if not store.spark.catalog.tableExists(f"{store.database}.{name}"):
+        store.write(_checkpointed(merge_events(None, incoming)), name, partition_by=["match_bucket"])
+        return
+    state = store.read(name)
+    holding = state.select("event_id", "match_bucket").join(
+        incoming.select("event_id").distinct(), "event_id", "left_semi"
+    )
+    touched = incoming.select("match_bucket").union(holding.select("match_bucket")).distinct()
+    affected = state.join(F.broadcast(touched), "match_bucket", "left_semi")
+    merged = _checkpointed(merge_events(affected, incoming))
+    store.write(merged, name, partition_by=["match_bucket"])
+    emptied = touched.join(merged.select("match_bucket").distinct(), "match_bucket", "left_anti")
+    no_rows = (
+        "SELECT * FROM (SELECT CAST(NULL AS STRING) AS event_id, CAST(NULL AS BIGINT) AS match_id, "
+        "CAST(NULL AS STRING) AS event_type_name, CAST(NULL AS DOUBLE) AS shot_xg, "
+        "CAST(NULL AS STRING) AS _source_file, CAST(NULL AS STRING) AS source_path) WHERE false"
+    )
+    for row in emptied.collect():
+        store.spark.sql(
+            f"INSERT OVERWRITE {store.database}.{name} PARTITION (match_bucket = {int(row[0])}) {no_rows}"
+        )
 
 
 # Jobs over a feeds root: (spark, root) -> DataFrame.
