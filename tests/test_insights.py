@@ -1,4 +1,4 @@
-"""Analytical queries against their reference SQL; approximate ones within their error bounds."""
+"""Analytical queries against the SQL of their expected results; approximate ones within their error bounds."""
 
 import pytest
 
@@ -31,7 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck_for(sf01), sql, tol=1e-6)
 
 

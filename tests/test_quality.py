@@ -1,4 +1,4 @@
-"""Quality checks and quarantine against their reference SQL, plus hand-built cases."""
+"""Quality checks and quarantine against the SQL of their expected results, plus hand-built cases."""
 
 import pytest
 
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck_for(sf01), sql)
 
 

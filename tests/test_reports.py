@@ -1,4 +1,4 @@
-"""Report queries against their reference SQL, positions included."""
+"""Report queries against the SQL of their expected results, positions included."""
 
 import pytest
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     n = assert_same(job(spark, sf01), duck_for(sf01), sql)
     assert n > 0
 

@@ -1,4 +1,4 @@
-"""Cleaned and summary tables against their reference SQL, on the sample feeds."""
+"""Cleaned and summary tables against the SQL of their expected results, on the sample feeds."""
 
 import pytest
 
@@ -30,7 +30,7 @@ KEYS = {
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     n = assert_same(job(spark, sf01), duck_for(sf01), sql, ignore=AUDIT)
     assert n > 0
 

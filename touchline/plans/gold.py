@@ -206,7 +206,7 @@ def gold_match_summary_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return gold_match_summary(silver_matches(feeds.matches), silver_events(feeds.events))
 
 
-# Reference SQL (DuckDB dialect) over the feed tables, audit columns left out.
+# SQL of the expected result (DuckDB dialect) over the feed tables, audit columns left out.
 
 TEAM_RESULTS_SQL = f"""
 WITH m AS ({SILVER_MATCHES_SQL}),

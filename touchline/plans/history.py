@@ -197,7 +197,7 @@ def events_upsert_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return store.read("events_current").select("event_id", "match_id", "event_type_name", "shot_xg", "_source_file")
 
 
-# Reference SQL (DuckDB dialect) over the feed tables.
+# SQL of the expected result (DuckDB dialect) over the feed tables.
 
 BRONZE_HISTORY_SQL = r"""
 SELECT split_part(source_path, '/', 2) AS batch_id, regexp_extract(source_path, '([^/]*)$', 1) AS _source_file,

@@ -510,7 +510,7 @@ def approx_xg_quantiles_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return approx_xg_quantiles(_matches(spark, root), _events(spark, root))
 
 
-# Reference SQL (DuckDB dialect) over the feed tables.
+# SQL of the expected result (DuckDB dialect) over the feed tables.
 
 _E = f"({SILVER_EVENTS_SQL})"
 _M = f"({SILVER_MATCHES_SQL})"

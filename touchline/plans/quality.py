@@ -316,7 +316,7 @@ def quarantine_matches_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_matches(Feeds(spark, root).matches)[1]
 
 
-# Reference SQL (DuckDB dialect) over the feed tables.
+# SQL of the expected result (DuckDB dialect) over the feed tables.
 
 _M = f"({SILVER_MATCHES_SQL})"
 _E = f"({SILVER_EVENTS_SQL})"

@@ -180,7 +180,7 @@ def csv_export_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return export_gold(store, _exports(store))
 
 
-# Reference SQL (DuckDB dialect) over the feed tables.
+# SQL of the expected result (DuckDB dialect) over the feed tables.
 
 _GM, _GP, _GT = GOLD_MATCH_SUMMARY_SQL, GOLD_PLAYER_SUMMARY_SQL, GOLD_TEAM_SUMMARY_SQL
 _SE, _SL, _SM, _ST = SILVER_EVENTS_SQL, SILVER_LINEUPS_SQL, SILVER_MATCHES_SQL, SILVER_TEAMS_SQL

@@ -267,7 +267,7 @@ def team_players_from_feeds(spark: SparkSession, root: str, top_teams: int = 3)
     return team_players(gold_player_summary(silver_events(feeds.events)), leaders)
 
 
-# Reference SQL (DuckDB dialect) over the feed tables.
+# SQL of the expected result (DuckDB dialect) over the feed tables.
 
 STANDINGS_SQL = f"""
 WITH t AS ({GOLD_TEAM_SUMMARY_SQL})

@@ -247,7 +247,7 @@ def silver_teams_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return silver_teams(Feeds(spark, root).matches)
 
 
-# Reference SQL (DuckDB dialect) stating the cleaned tables without audit
+# SQL of the expected result (DuckDB dialect) stating the cleaned tables without audit
 # columns; the views are the feed tables under their own names.
 
 SILVER_MATCHES_SQL = r"""

@@ -279,7 +279,7 @@ def late_deliveries_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return late_deliveries(Feeds(spark, root).landed_files)
 
 
-# Reference SQL (DuckDB dialect) over the feed tables.
+# SQL of the expected result (DuckDB dialect) over the feed tables.
 
 LANDING_MANIFEST_SQL = """
 WITH chosen AS (SELECT DISTINCT competition.competition_id AS competition_id, season.season_id AS season_id

@@ -174,7 +174,7 @@ def live_team_match_stats_from_feeds(spark: SparkSession, root: str) -> DataFram
     return live_totals(f"{state}/stats")
 
 
-# Reference SQL (DuckDB dialect) over the feed tables.
+# SQL of the expected result (DuckDB dialect) over the feed tables.
 
 EVENT_STREAM_INGEST_SQL = r"""
 SELECT regexp_extract(source_path, '([^/]*)$', 1) AS _source_file,
