@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_and_rerun_adds_nothing(spark, sf01, job, sql):
+def test_matches_expected_sql_and_rerun_adds_nothing(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck_for(sf01), sql, tol=1e-6)
     assert_same(job(spark, sf01), duck_for(sf01), sql, tol=1e-6)
 
