@@ -27,6 +27,7 @@ CASES = [
     (i.player_name_variants_from_feeds, i.PLAYER_NAME_VARIANTS_SQL),
     (i.xg_calibration_from_feeds, i.XG_CALIBRATION_SQL),
     (i.frame_coverage_from_feeds, i.FRAME_COVERAGE_SQL),
+    (i.pressure_success_from_feeds, i.PRESSURE_SUCCESS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (q.team_names_from_feeds, q.TEAM_NAMES_SQL),
     (q.quarantine_events_from_feeds, q.QUARANTINE_EVENTS_SQL),
     (q.quarantine_matches_from_feeds, q.QUARANTINE_MATCHES_SQL),
+    (q.table_counts_from_feeds, q.TABLE_COUNTS_SQL),
 ]
 
 

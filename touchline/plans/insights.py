@@ -385,6 +385,37 @@ def approx_xg_quantiles(matches: DataFrame, events: DataFrame, accuracy: int = 1
     )
 
 
+def pressure_success(events: DataFrame, seconds: int = 5) -> DataFrame:
+    """Per team: pressures, and those followed by the team's own ball recovery within `seconds`.
+
+    A pressure at match clock t (minute * 60 + second, periods 1-4) succeeds
+    when the same team records a `Ball Recovery` in the same match and period
+    at a clock in [t, t + seconds]. The range window runs over one team's
+    events in one period of one match, a bounded group.
+    """
+    rows = events.where(
+        F.col("team_id").isNotNull() & in_play() & F.col("minute").isNotNull() & F.col("second").isNotNull()
+        & F.col("event_type_name").isin("Pressure", "Ball Recovery")
+    ).select(
+        "match_id", "team_id", "period", "event_type_name",
+        (F.col("minute") * 60 + F.col("second")).cast("bigint").alias("t"),
+    )
+    ahead = Window.partitionBy("match_id", "period", "team_id").orderBy("t").rangeBetween(0, seconds)
+    marked = rows.withColumn(
+        "_recovered", F.max(F.coalesce(is_type("Ball Recovery"), F.lit(False)).cast("int")).over(ahead)
+    )
+    pressures = marked.where(is_type("Pressure"))
+    agg = pressures.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("pressures"), F.count_if(F.col("_recovered") == 1).alias("successful")
+    )
+    return agg.withColumn("success_rate", F.col("successful") / F.col("pressures"))
+
+
+def pressure_success_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each team's pressures followed by its own ball recovery within five seconds."""
+    return pressure_success(_events(spark, root))
+
+
 # Jobs over a feeds root: (spark, root) -> DataFrame.
 
 
@@ -741,3 +772,15 @@ SELECT match_id, count(*) AS events, count(f.event_uuid) AS framed, count(f.even
 FROM {_E} e LEFT JOIN f ON e.event_id = f.event_uuid
 GROUP BY match_id
 """
+
+PRESSURE_SUCCESS_SQL = f"""
+WITH r AS (SELECT match_id, team_id, period, event_type_name, CAST(minute * 60 + second AS BIGINT) AS t
+           FROM {_E} WHERE team_id IS NOT NULL AND {_PLAY} AND minute IS NOT NULL AND second IS NOT NULL
+             AND event_type_name IN ('Pressure', 'Ball Recovery')),
+m AS (SELECT *, max(CAST(event_type_name = 'Ball Recovery' AS INTEGER)) OVER (
+        PARTITION BY match_id, period, team_id ORDER BY t RANGE BETWEEN CURRENT ROW AND 5 FOLLOWING) AS rec
+      FROM r)
+SELECT team_id, count(*) AS pressures, count(*) FILTER (WHERE rec = 1) AS successful,
+       count(*) FILTER (WHERE rec = 1) / count(*) AS success_rate
+FROM m WHERE event_type_name = 'Pressure' GROUP BY team_id
+"""

@@ -434,3 +434,40 @@ x AS (
   FROM k)
 SELECT * FROM x WHERE len(reasons) > 0
 """
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each named table, as one report: one aggregate per table, unioned."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def table_counts_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the cleaned and summary tables built from the feeds."""
+    feeds = Feeds(spark, root)
+    records = feeds.matches
+    matches, events = silver_matches(records), silver_events(feeds.events)
+    return table_counts({
+        "silver_matches": matches,
+        "silver_events": events,
+        "silver_lineups": silver_lineups(feeds.lineups),
+        "silver_teams": silver_teams(records),
+        "gold_team_summary": gold_team_summary(matches),
+        "gold_player_summary": gold_player_summary(events),
+        "gold_match_summary": gold_match_summary(matches, events),
+    })
+
+
+TABLE_COUNTS_SQL = f"""
+SELECT 'silver_matches' AS table_name, (SELECT count(*) FROM {_M}) AS row_count
+UNION ALL SELECT 'silver_events', (SELECT count(*) FROM {_E})
+UNION ALL SELECT 'silver_lineups', (SELECT count(*) FROM {_L})
+UNION ALL SELECT 'silver_teams', (SELECT count(*) FROM ({SILVER_TEAMS_SQL}))
+UNION ALL SELECT 'gold_team_summary', (SELECT count(*) FROM ({GOLD_TEAM_SUMMARY_SQL}))
+UNION ALL SELECT 'gold_player_summary', (SELECT count(*) FROM ({GOLD_PLAYER_SUMMARY_SQL}))
+UNION ALL SELECT 'gold_match_summary', (SELECT count(*) FROM ({GOLD_MATCH_SUMMARY_SQL}))
+"""
