@@ -161,9 +161,10 @@ def apply_event_batch(store: TableStore, batch_records: DataFrame, buckets: int
 
 
 def bronze_history_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Load every batch into the history, load the latest batch again, and read the history."""
+    """Load every batch into a new history, load the latest batch again, and read the history."""
     store = default_store(spark)
     records = Feeds(spark, root).events
+    _drop_table(store, "bronze_history")
     load_history(store, records)
     load_history(store, records, [latest_batch(records)])
     return store.read("bronze_history").select(

@@ -30,24 +30,31 @@ class TableStore:
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace table `name` with `df`; returns the rows written.
 
-        With `partition_by`, only the partitions present in `df` are replaced
-        (dynamic partition overwrite), so reloading one batch leaves the others.
+        With `partition_by` and an existing table, only the partitions present
+        in `df` are replaced (dynamic partition overwrite), so reloading one
+        batch leaves the others. A new table replaces whatever its path held.
         """
         self.ensure_database()
-        observed = df
         full = f"{self.database}.{name}"
-        if partition_by and self.spark.catalog.tableExists(full):
-            columns = self.spark.table(full).columns
+        exists = self.spark.catalog.tableExists(full)
+        if partition_by:
+            mode = "dynamic" if exists else "static"
             (
-                observed.select(*columns)
-                .write.option("partitionOverwriteMode", "dynamic")
-                .insertInto(full, overwrite=True)
+                df.write.format(self.fmt).mode("overwrite")
+                .option("partitionOverwriteMode", mode)
+                .partitionBy(*partition_by)
+                .save(self.path(name))
             )
+            if not exists:
+                self.spark.sql(f"CREATE TABLE {full} USING {self.fmt} LOCATION '{self.path(name)}'")
+            self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(full)
             return self._written(name, df, partition_by)
-        writer = observed.write.format(self.fmt).option("path", self.path(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").saveAsTable(full)
+        (
+            df.write.format(self.fmt).mode("overwrite")
+            .option("path", self.path(name))
+            .saveAsTable(full)
+        )
         return self._written(name, df, partition_by)
 
     def _written(self, name: str, df: DataFrame, partition_by: list[str] | None) -> int:
