@@ -10,7 +10,7 @@ from tests.conftest import duck_for
 from touchline.plans import bronze, history, refresh
 
 CASES = [
-    (refresh.bronze_ingest_job, refresh.BRONZE_INGEST_SQL),
+    (bronze.bronze_ingest_from_feeds, refresh.BRONZE_INGEST_SQL),
     (refresh.full_refresh_from_feeds, refresh.FULL_REFRESH_SQL),
     (refresh.csv_export_from_feeds, refresh.CSV_EXPORT_SQL),
     (history.bronze_history_from_feeds, history.BRONZE_HISTORY_SQL),

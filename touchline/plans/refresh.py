@@ -142,11 +142,6 @@ def _exports(store: TableStore) -> str:
     return f"{store.root}/exports"
 
 
-def bronze_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Raw tables from the feeds."""
-    return bronze_ingest(Feeds(spark, root), default_store(spark))
-
-
 def silver_refresh_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables, then the cleaned tables with their checks."""
     store = default_store(spark)
