@@ -2,13 +2,16 @@
 
 import math
 
+import pytest
+
 from touchline.plans import models
 from touchline.plans.silver import silver_events, silver_matches
 from touchline.sources.feeds import Feeds
 
 
-def test_elo_matches_sequential_replay(spark, sf01):
-    matches = silver_matches(Feeds(spark, sf01).matches)
+@pytest.mark.parametrize("which", ["sf01", "sf1"])
+def test_elo_matches_sequential_replay(spark, request, which):
+    matches = silver_matches(Feeds(spark, request.getfixturevalue(which)).matches)
     got = {r["team_id"]: r for r in models.team_elo(matches).collect()}
     rows = [
         r for r in matches.collect()

@@ -92,60 +92,81 @@ def _ordered_matches(matches: DataFrame) -> DataFrame:
     )
 
 
+_MATCH_COLS = ["match_id", "home_team_id", "away_team_id", "result", "ok"]
+_TEAM_COLS = ["team_id", "rating", "matches", "peak"]
+_STATE_TYPES = {
+    "match_id": "bigint", "home_team_id": "bigint", "away_team_id": "bigint", "result": "double",
+    "ok": "struct<match_date:date,kick_off:string,match_id:bigint>",
+    "team_id": "bigint", "rating": "double", "matches": "bigint", "peak": "double",
+}
+
+
+def _as_state(df: DataFrame, kind: str) -> DataFrame:
+    """Rows of one kind in the combined Elo state layout (other kind's columns null)."""
+    cols = [F.lit(kind).alias("kind")]
+    for c, t in _STATE_TYPES.items():
+        cols.append((F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c))
+    return df.select(*cols)
+
+
+def _elo_wave(state: DataFrame) -> DataFrame:
+    """One wave: apply every pending match that is the next one for both of its teams."""
+    pending = state.where(F.col("kind") == "match").select(*_MATCH_COLS)
+    ratings = state.where(F.col("kind") == "team").select(*_TEAM_COLS)
+    sides = pending.select("match_id", "ok", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+    nxt = sides.groupBy("team_id").agg(F.min("ok").alias("ok"))
+    ready_ids = (
+        sides.join(nxt, ["team_id", "ok"]).groupBy("match_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where("_n = 2").select("match_id")
+    )
+    ready = pending.join(ready_ids, "match_id")
+    home = ratings.select(F.col("team_id").alias("home_team_id"), F.col("rating").alias("rh"))
+    away = ratings.select(F.col("team_id").alias("away_team_id"), F.col("rating").alias("ra"))
+    priced = ready.join(home, "home_team_id", "left").join(away, "away_team_id", "left").select(
+        "home_team_id", "away_team_id", "result",
+        F.coalesce("rh", F.lit(ELO_START)).alias("rh"), F.coalesce("ra", F.lit(ELO_START)).alias("ra"),
+    )
+    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("ra") - F.col("rh")) / 400.0))
+    delta = F.lit(ELO_K) * (F.col("result") - expected)
+    moved = priced.select(
+        F.inline(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), (F.col("rh") + delta).alias("rating")),
+            F.struct(F.col("away_team_id").alias("team_id"), (F.col("ra") - delta).alias("rating")),
+        ))
+    )
+    before = ratings.select("team_id", F.col("matches").alias("_m"), F.col("peak").alias("_p"))
+    updated = moved.join(before, "team_id", "left").select(
+        "team_id",
+        "rating",
+        (F.coalesce("_m", F.lit(0)) + 1).alias("matches"),
+        F.greatest(F.coalesce("_p", "rating"), "rating").alias("peak"),
+    )
+    new_ratings = ratings.join(moved.select("team_id"), "team_id", "left_anti").unionByName(updated)
+    new_pending = pending.join(ready_ids, "match_id", "left_anti")
+    return _as_state(new_pending, "match").unionByName(_as_state(new_ratings, "team"))
+
+
 def team_elo(matches: DataFrame, max_waves: int | None = None) -> DataFrame:
     """Elo rating of every team after its last rated match, matches rated and peak rating."""
     spark = matches.sparkSession
     base = fresh_dir(spark, "elo")
 
-    def stash(df: DataFrame, name: str, wave: int) -> DataFrame:
-        path = f"{base}/{name}-{wave % 2}"
+    def stash(df: DataFrame, wave: int) -> DataFrame:
+        path = f"{base}/state-{wave % 2}"
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    pending = stash(_ordered_matches(matches), "pending", 0)
-    ratings = spark.createDataFrame([], "team_id bigint, rating double, matches bigint, peak double")
+    state = stash(_as_state(_ordered_matches(matches), "match"), 0)
+    left = state.where(F.col("kind") == "match").count()
     waves = 0
-    while True:
-        sides = pending.select(
-            "match_id", "ok", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
-        )
-        nxt = sides.groupBy("team_id").agg(F.min("ok").alias("ok"))
-        ready_ids = (
-            sides.join(nxt, ["team_id", "ok"]).groupBy("match_id").agg(F.count(F.lit(1)).alias("_n"))
-            .where("_n = 2").select("match_id")
-        )
-        ready = stash(pending.join(ready_ids, "match_id"), "ready", waves)
-        if ready.isEmpty():
-            break
-        home = ratings.select(F.col("team_id").alias("home_team_id"), F.col("rating").alias("rh"))
-        away = ratings.select(F.col("team_id").alias("away_team_id"), F.col("rating").alias("ra"))
-        priced = ready.join(home, "home_team_id", "left").join(away, "away_team_id", "left").select(
-            "home_team_id", "away_team_id", "result",
-            F.coalesce("rh", F.lit(ELO_START)).alias("rh"), F.coalesce("ra", F.lit(ELO_START)).alias("ra"),
-        )
-        expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("ra") - F.col("rh")) / 400.0))
-        delta = F.lit(ELO_K) * (F.col("result") - expected)
-        moved = priced.select(
-            F.inline(F.array(
-                F.struct(F.col("home_team_id").alias("team_id"), (F.col("rh") + delta).alias("rating")),
-                F.struct(F.col("away_team_id").alias("team_id"), (F.col("ra") - delta).alias("rating")),
-            ))
-        )
-        before = ratings.select("team_id", F.col("matches").alias("_m"), F.col("peak").alias("_p"))
-        updated = moved.join(before, "team_id", "left").select(
-            "team_id",
-            "rating",
-            (F.coalesce("_m", F.lit(0)) + 1).alias("matches"),
-            F.greatest(F.coalesce("_p", "rating"), "rating").alias("peak"),
-        )
+    while left and (max_waves is None or waves < max_waves):
         waves += 1
-        ratings = stash(
-            ratings.join(moved.select("team_id"), "team_id", "left_anti").unionByName(updated), "ratings", waves
-        )
-        pending = stash(pending.join(ready.select("match_id"), "match_id", "left_anti"), "pending", waves)
-        if max_waves is not None and waves >= max_waves:
-            break
-    return ratings
+        state = stash(_elo_wave(state), waves)
+        now = state.where(F.col("kind") == "match").count()
+        if now == left:
+            raise RuntimeError("no pending match could be applied; the match order is not total")
+        left = now
+    return state.where(F.col("kind") == "team").select(*_TEAM_COLS)
 
 
 def win_model_rows(matches: DataFrame, events: DataFrame) -> DataFrame:
