@@ -9,10 +9,10 @@
   other through a shared team. The matches are applied in waves: a wave holds
   every pending match that is the next one for both of its teams, so its
   matches share no team and are updated together by joins. Each wave's state
-  (ratings and pending matches) is written to a fresh folder of the shared
-  work folder and read back, so every wave plans from stored tables rather
-  than from the lineage of all earlier waves. Two folders per table are used
-  in turn, so storage stays bounded by one wave's state.
+  (pending matches and ratings in one table) is written once to a fresh
+  folder of the shared work folder and read back, so every wave plans from a
+  stored table rather than from the lineage of all earlier waves. Two folders
+  are used in turn, so storage stays bounded by one wave's state.
 * The win model is a logistic regression (Spark ML) on possession share,
   shots and xG per team-match.
 """
