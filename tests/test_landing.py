@@ -59,3 +59,20 @@ def test_required_gap_fails_run(spark, sf01):
             la.require_complete(gaps)
     else:
         la.require_complete(gaps)
+
+
+def test_listing_a_landing_folder(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="touchline-list-"), "landing")
+    for rel, body in [("20240101T0600/events/7.json", "[]"), ("20240301T0600/events/7.json", "[{}]"),
+                      ("20240101T0600/lineups/7.json", "[]"), ("20240101T0600/competitions/competitions.json", "[]")]:
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w") as f:
+            f.write(body)
+    listing = la.list_landed_files(spark, root)
+    rows = {r["source_path"]: r for r in listing.collect()}
+    assert rows["landing/20240301T0600/events/7.json"]["feed"] == "events"
+    assert rows["landing/20240301T0600/events/7.json"]["size_bytes"] == 4
+    inv = {r["feed"]: r for r in la.landing_inventory(listing).collect()}
+    assert inv["events"]["files"] == 2 and inv["events"]["json_files"] == 2
+    late = la.late_deliveries(listing).collect()
+    assert [(r["match_id"], r["feed"], r["deliveries"]) for r in late] == [(7, "events", 2)]

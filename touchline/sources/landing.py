@@ -82,6 +82,33 @@ def landing_manifest(
     return fixed.unionByName(seasons).unionByName(per_match)
 
 
+def list_landed_files(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The listing of a landing folder: source_path, feed, size_bytes, landed_at.
+
+    Uses the `binaryFile` source without its `content` column, so files are
+    listed, not read. `source_path` is relative to the landing root's parent
+    (`landing/<batch>/<feed>/<file>`); `feed` is the folder above the file and
+    `landed_at` the file's modification time. Spark's file listing skips
+    zero-length files, so empty landings are known only from the copier's
+    status rows.
+    """
+    root = landing_root.rstrip("/")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    leaf = F.regexp_extract(F.lit(root), r"([^/]+)$", 1)
+    tail = F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)$", 1)
+    return files.select(
+        F.concat_ws("/", leaf, tail).alias("source_path"),
+        F.get(F.split(tail, "/"), 1).alias("feed"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
 def _landed_match_files(landed_files: DataFrame) -> DataFrame:
     return landed_files.select(
         "feed",
