@@ -98,7 +98,7 @@ def per_90(lineups: DataFrame, events: DataFrame, min_minutes: float = 270) -> D
         F.coalesce("shots", F.lit(0)).alias("shots"),
         F.coalesce("xg", F.lit(0.0)).alias("xg"),
     )
-    return out.withColumns({f"{c}_per90": F.col(c) * 90 / F.col("minutes") for c in ("goals", "shots", "xg")})
+    return out.withColumns({f"{c}_per90": safe_ratio(F.col(c) * 90, "minutes") for c in ("goals", "shots", "xg")})
 
 
 def _pearson(x: str, y: str) -> Column:
