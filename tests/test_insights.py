@@ -28,6 +28,7 @@ CASES = [
     (i.xg_calibration_from_feeds, i.XG_CALIBRATION_SQL),
     (i.frame_coverage_from_feeds, i.FRAME_COVERAGE_SQL),
     (i.pressure_success_from_feeds, i.PRESSURE_SUCCESS_SQL),
+    (i.match_momentum_from_feeds, i.MATCH_MOMENTUM_SQL),
 ]
 
 

@@ -38,6 +38,7 @@ KEYED = [
     (insights.player_name_variants_from_feeds, ["player_id"]),
     (insights.frame_coverage_from_feeds, ["match_id"]),
     (insights.pressure_success_from_feeds, ["team_id"]),
+    (insights.match_momentum_from_feeds, ["match_id", "interval"]),
     (models.pass_influence_rank_from_feeds, ["season_id", "team_id", "player_id"]),
 ]
 

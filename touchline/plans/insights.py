@@ -416,6 +416,30 @@ def pressure_success_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return pressure_success(_events(spark, root))
 
 
+def match_momentum(matches: DataFrame, events: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per match and `minutes`-long interval of play: home and away xG, their difference and its running total.
+
+    Shots in periods 1-4 with a known minute count; the interval is
+    floor(minute / minutes). Only intervals with a shot appear. The running
+    window covers one match, a bounded group.
+    """
+    shots = events.where(is_type("Shot") & in_play() & F.col("minute").isNotNull()).select(
+        "match_id", "team_id", "shot_xg", F.floor(F.col("minute") / minutes).cast("int").alias("interval")
+    )
+    sides = matches.select("match_id", "home_team_id", "away_team_id")
+    per = shots.join(sides, "match_id").groupBy("match_id", "interval").agg(
+        xg_sum(F.col("team_id") == F.col("home_team_id")).alias("home_xg"),
+        xg_sum(F.col("team_id") == F.col("away_team_id")).alias("away_xg"),
+    ).withColumn("xg_difference", F.col("home_xg") - F.col("away_xg"))
+    w = Window.partitionBy("match_id").orderBy("interval").rowsBetween(Window.unboundedPreceding, 0)
+    return per.withColumn("cumulative_difference", F.sum("xg_difference").over(w))
+
+
+def match_momentum_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """xG swing between the sides per ten minutes of each cleaned match."""
+    return match_momentum(_matches(spark, root), _events(spark, root))
+
+
 # Jobs over a feeds root: (spark, root) -> DataFrame.
 
 
@@ -784,3 +808,17 @@ SELECT team_id, count(*) AS pressures, count(*) FILTER (WHERE rec = 1) AS succes
        count(*) FILTER (WHERE rec = 1) / count(*) AS success_rate
 FROM m WHERE event_type_name = 'Pressure' GROUP BY team_id
 """
+
+MATCH_MOMENTUM_SQL = f"""
+WITH s AS (SELECT e.match_id, e.team_id, e.shot_xg, CAST(floor(e.minute / 10) AS INTEGER) AS interval,
+                  m.home_team_id, m.away_team_id
+           FROM {_E} e JOIN {_M} m ON e.match_id = m.match_id
+           WHERE e.event_type_name = 'Shot' AND coalesce(e.period <= 4, false) AND e.minute IS NOT NULL),
+p AS (SELECT match_id, interval,
+             sum(CASE WHEN coalesce(team_id = home_team_id, false) THEN coalesce(shot_xg, 0) ELSE 0 END) AS home_xg,
+             sum(CASE WHEN coalesce(team_id = away_team_id, false) THEN coalesce(shot_xg, 0) ELSE 0 END) AS away_xg
+      FROM s GROUP BY match_id, interval)
+SELECT *, home_xg - away_xg AS xg_difference,
+       sum(home_xg - away_xg) OVER (PARTITION BY match_id ORDER BY interval) AS cumulative_difference
+FROM p
+"""
