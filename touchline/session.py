@@ -44,16 +44,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "touch
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state, set as the checkpoint dir if none is."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    folder = f"{warehouse}/_touchline_work"
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        current = f"{warehouse}/_touchline_work"
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
