@@ -29,6 +29,7 @@ CASES = [
     (i.frame_coverage_from_feeds, i.FRAME_COVERAGE_SQL),
     (i.pressure_success_from_feeds, i.PRESSURE_SUCCESS_SQL),
     (i.match_momentum_from_feeds, i.MATCH_MOMENTUM_SQL),
+    (i.set_piece_share_from_feeds, i.SET_PIECE_SHARE_SQL),
 ]
 
 

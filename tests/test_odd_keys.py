@@ -39,6 +39,7 @@ KEYED = [
     (insights.frame_coverage_from_feeds, ["match_id"]),
     (insights.pressure_success_from_feeds, ["team_id"]),
     (insights.match_momentum_from_feeds, ["match_id", "interval"]),
+    (insights.set_piece_share_from_feeds, ["team_id"]),
     (models.pass_influence_rank_from_feeds, ["season_id", "team_id", "player_id"]),
 ]
 

@@ -27,6 +27,9 @@ from touchline.sources.feeds import Feeds
 
 SHOT_AND_RECOVERY = ("Shot", "Ball Recovery")
 
+# Play patterns that start from a dead ball.
+SET_PIECE_PATTERNS = ("From Corner", "From Free Kick", "From Throw In")
+
 
 def chance_quality(events: DataFrame) -> DataFrame:
     """Per team: matches with an event, shots and xG in periods 1-4, xG per match and per shot."""
@@ -440,6 +443,27 @@ def match_momentum_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return match_momentum(_matches(spark, root), _events(spark, root))
 
 
+def set_piece_share(events: DataFrame, patterns: Iterable[str] = SET_PIECE_PATTERNS) -> DataFrame:
+    """Per team: shots and xG in periods 1-4, and the share of each from set-piece play patterns."""
+    shots = events.where(F.col("team_id").isNotNull() & is_type("Shot") & in_play())
+    set_piece = F.coalesce(F.col("play_pattern_name").isin(list(patterns)), F.lit(False))
+    agg = shots.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("shots"),
+        F.count_if(set_piece).alias("set_piece_shots"),
+        xg_sum().alias("xg"),
+        xg_sum(set_piece).alias("set_piece_xg"),
+    )
+    return agg.withColumns({
+        "shot_share": F.col("set_piece_shots") / F.col("shots"),
+        "xg_share": safe_ratio("set_piece_xg", "xg"),
+    })
+
+
+def set_piece_share_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each team's shots and xG that come from corners, free kicks and throw-ins."""
+    return set_piece_share(_events(spark, root))
+
+
 # Jobs over a feeds root: (spark, root) -> DataFrame.
 
 
@@ -822,3 +846,15 @@ SELECT *, home_xg - away_xg AS xg_difference,
        sum(home_xg - away_xg) OVER (PARTITION BY match_id ORDER BY interval) AS cumulative_difference
 FROM p
 """
+
+SET_PIECE_SHARE_SQL = f"""
+SELECT team_id, count(*) AS shots,
+       count(*) FILTER (WHERE play_pattern_name IN ('From Corner', 'From Free Kick', 'From Throw In')) AS set_piece_shots,
+       sum(coalesce(shot_xg, 0)) AS xg,
+       coalesce(sum(coalesce(shot_xg, 0)) FILTER (WHERE play_pattern_name IN ('From Corner', 'From Free Kick', 'From Throw In')), 0) AS set_piece_xg,
+       count(*) FILTER (WHERE play_pattern_name IN ('From Corner', 'From Free Kick', 'From Throw In')) / count(*) AS shot_share,
+       coalesce(sum(coalesce(shot_xg, 0)) FILTER (WHERE play_pattern_name IN ('From Corner', 'From Free Kick', 'From Throw In')), 0)
+         / nullif(sum(coalesce(shot_xg, 0)), 0) AS xg_share
+FROM {_E} WHERE team_id IS NOT NULL AND event_type_name = 'Shot' AND {_PLAY}
+GROUP BY team_id
+"""
