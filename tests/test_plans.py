@@ -37,3 +37,38 @@ def test_summary_scan_reads_only_needed_leaves(spark, sf01):
 def test_filters_reach_the_scan(spark, sf01):
     plan = _plan(silver.silver_matches_from_feeds(spark, sf01))
     assert "PushedFilters: [IsNotNull(match_id)]" in plan
+
+
+def _hot_copies(spark):
+    """A third of the rows are copies of one id, spread over every input split."""
+    from pyspark.sql import functions as F
+
+    base = spark.range(0, 30000, numPartitions=8)
+    return base.select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("e"), F.col("id").cast("string")))
+        .alias("event_id"),
+        F.format_string("landing/2024%04d/events/1.json", F.col("id") % 1000).alias("source_path"),
+        F.col("id").alias("event_index"),
+    )
+
+
+def test_hot_copy_group_is_cut_down_before_the_shuffle(spark):
+    from touchline.operators.dedup import keep_latest_source
+
+    df = keep_latest_source(_hot_copies(spark), ["event_id"], tiebreak=["event_index"])
+    assert "WindowGroupLimit" in _plan(df)
+    hot = df.where("event_id = 'hot'").collect()
+    assert len(hot) == 1 and hot[0]["source_path"] == "landing/20240999/events/1.json"
+    assert df.count() == 20000 + 1
+
+
+def test_hot_copy_group_in_quarantine_keeps_exactly_one(spark):
+    from pyspark.sql import functions as F
+
+    from touchline.operators.quarantine import mark_duplicates
+
+    marked = mark_duplicates(_hot_copies(spark), ["event_id"], F.col("event_id").isNotNull(),
+                             ["source_path", "event_index"])
+    hot = marked.where("event_id = 'hot'").groupBy("_duplicate").count().collect()
+    assert {r["_duplicate"]: r["count"] for r in hot} == {False: 1, True: 9999}
+    assert "Window" not in _plan(marked.where("event_id = 'hot'"))

@@ -2,8 +2,10 @@
 
 A window `row_number() == 1` keeps whole rows and lets the optimizer prune
 columns that later steps never read, so a summary over a few event columns
-shuffles only those. Spark also inserts a partial group limit before the
-exchange, so copies that sit in the same input split are dropped map-side.
+shuffles only those. Spark inserts a partial group limit before the exchange
+(`WindowGroupLimit`), so each input split sends at most one row per key: a
+key with a huge number of copies reaches the final window as at most one row
+per map task, never as one giant group.
 """
 
 from __future__ import annotations

@@ -1,16 +1,20 @@
 """Splitting rows into valid and rejected, with every reason that applies.
 
 Reasons are an array built from `when` expressions, so a row can carry several
-and the check runs in one pass. Duplicates are decided by a window over rows
-whose key is present; rows with a null key never enter the window, so a mass
-of null keys cannot pile up in one task.
+and the check runs in one pass.
+
+Duplicates are decided without gathering a key's copies in one place: the
+winning copy of each key is found by an aggregate (`max` of the ordering
+struct), which combines map-side, and joined back to the rows; a key with a
+huge number of copies is a skewed join key that adaptive execution splits.
+Rows with a null key never take part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,14 +25,22 @@ def with_reasons(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFram
 
 
 def mark_duplicates(
-    df: DataFrame, keys: Sequence[str], present: Column, order: Sequence[Column]
+    df: DataFrame, keys: Sequence[str], present: Column, order: Sequence[str]
 ) -> DataFrame:
-    """Add boolean `_duplicate`: true for rows with a present key that are not the kept copy."""
-    keyed = df.where(present)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = keyed.withColumn("_duplicate", F.row_number().over(w) > 1)
-    rest = df.where(~F.coalesce(present, F.lit(False))).withColumn("_duplicate", F.lit(False))
-    return ranked.unionByName(rest)
+    """Add boolean `_duplicate`: true for rows with a present key that are not the kept copy.
+
+    The kept copy has the greatest `order` columns (nulls lowest); exact ties
+    fall to the greatest row id, so exactly one copy per key is kept.
+    """
+    tagged = df.withColumn("_uid", F.monotonically_increasing_id())
+    rank = F.struct(*[F.col(c) for c in order], F.col("_uid"))
+    keyed = tagged.where(present).withColumn("_rank_key", rank)
+    winners = keyed.groupBy(*keys).agg(F.max("_rank_key").alias("_best"))
+    marked = keyed.join(winners, list(keys)).withColumn(
+        "_duplicate", F.col("_rank_key") != F.col("_best")
+    ).drop("_rank_key", "_best")
+    rest = tagged.where(~F.coalesce(present, F.lit(False))).withColumn("_duplicate", F.lit(False))
+    return marked.unionByName(rest).drop("_uid")
 
 
 def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:

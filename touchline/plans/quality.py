@@ -215,9 +215,7 @@ def quarantine_events(event_records: DataFrame) -> tuple[DataFrame, DataFrame]:
         "source_path",
     )
     present = F.col("event_id").isNotNull() & F.col("match_id").isNotNull()
-    order = [F.col("source_path").desc_nulls_last(), F.col("event_index").desc_nulls_last(),
-             F.col("_xg").desc_nulls_last()]
-    marked = mark_duplicates(rows, ["event_id"], present, order)
+    marked = mark_duplicates(rows, ["event_id"], present, ["source_path", "event_index", "_xg"])
     reasoned = with_reasons(marked, [
         ("null_event_id", F.col("event_id").isNull()),
         ("no_match_id", F.col("match_id").isNull()),
@@ -234,7 +232,7 @@ def quarantine_matches(match_records: DataFrame) -> tuple[DataFrame, DataFrame]:
         "match_id", "match_date", base_name("source_path").alias("_source_file"), "source_path",
         "last_updated", "home_score", "away_score",
     )
-    order = [F.col(c).desc_nulls_last() for c in ("source_path", "last_updated", "home_score", "away_score")]
+    order = ["source_path", "last_updated", "home_score", "away_score"]
     marked = mark_duplicates(rows, ["match_id"], F.col("match_id").isNotNull(), order)
     reasoned = with_reasons(marked, [
         ("null_match_id", F.col("match_id").isNull()),

@@ -18,10 +18,6 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Copies of an event sit in different landing files, so a map-side sort
-    # before the deduplication shuffle removes almost nothing and costs a
-    # full sort of the events.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
