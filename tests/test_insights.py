@@ -68,3 +68,24 @@ def test_approx_quantiles_rank_bound(spark, sf01):
             ranks = [k + 1 for k, x in enumerate(xs) if x == v]
             assert ranks, f"{name} is not a value of the group"
             assert min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
+
+
+def test_pressure_success_across_slice_edges(spark):
+    """Recoveries just after a slice boundary still count for pressures just before it."""
+    from touchline.plans.insights import pressure_success
+
+    # made-up events: (team, period, minute, second, type)
+    rows = [
+        (1, 1, 9, 57, "Pressure"), (1, 1, 10, 1, "Ball Recovery"),   # crosses the 10:00 edge: success
+        (1, 1, 19, 50, "Pressure"), (1, 1, 20, 0, "Ball Recovery"),  # 10 s later: failure
+        (1, 2, 0, 0, "Pressure"), (2, 2, 0, 3, "Ball Recovery"),     # other team recovers: failure
+        (2, 1, 30, 0, "Ball Recovery"), (2, 1, 30, 0, "Pressure"),   # same second: success
+    ]
+    df = spark.createDataFrame(
+        [(7, t, p, m, s, e) for t, p, m, s, e in rows],
+        "match_id bigint, team_id bigint, period int, minute int, second int, event_type_name string",
+    )
+    for slice_seconds in (600, 5, 3600):
+        got = {r["team_id"]: (r["pressures"], r["successful"])
+               for r in pressure_success(df, 5, max(slice_seconds, 5)).collect()}
+        assert got == {1: (3, 1), 2: (1, 1)}

@@ -388,14 +388,18 @@ def approx_xg_quantiles(matches: DataFrame, events: DataFrame, accuracy: int = 1
     )
 
 
-def pressure_success(events: DataFrame, seconds: int = 5) -> DataFrame:
+def pressure_success(events: DataFrame, seconds: int = 5, slice_seconds: int = 600) -> DataFrame:
     """Per team: pressures, and those followed by the team's own ball recovery within `seconds`.
 
     A pressure at match clock t (minute * 60 + second, periods 1-4) succeeds
     when the same team records a `Ball Recovery` in the same match and period
-    at a clock in [t, t + seconds]. The range window runs over one team's
-    events in one period of one match, a bounded group.
+    at a clock in [t, t + seconds]. The look-ahead window runs over one team's
+    events in one period of one match, cut into `slice_seconds` slices so that
+    no window group grows with the data; a recovery in the first `seconds` of
+    a slice is also placed in the slice before, which keeps the answer exact.
     """
+    if seconds > slice_seconds:
+        raise ValueError("seconds must not exceed slice_seconds")
     rows = events.where(
         F.col("team_id").isNotNull() & in_play() & F.col("minute").isNotNull() & F.col("second").isNotNull()
         & F.col("event_type_name").isin("Pressure", "Ball Recovery")
@@ -403,11 +407,19 @@ def pressure_success(events: DataFrame, seconds: int = 5) -> DataFrame:
         "match_id", "team_id", "period", "event_type_name",
         (F.col("minute") * 60 + F.col("second")).cast("bigint").alias("t"),
     )
-    ahead = Window.partitionBy("match_id", "period", "team_id").orderBy("t").rangeBetween(0, seconds)
-    marked = rows.withColumn(
+    own = F.floor(F.col("t") / slice_seconds).cast("bigint")
+    slices = F.when(
+        is_type("Ball Recovery") & (F.pmod(F.col("t"), F.lit(slice_seconds)) < seconds) & (own > 0),
+        F.array(own, own - 1),
+    ).otherwise(F.array(own))
+    placed = rows.withColumn("slice", F.explode(slices)).withColumn("_home", F.col("slice") == own)
+    ahead = (
+        Window.partitionBy("match_id", "period", "team_id", "slice").orderBy("t").rangeBetween(0, seconds)
+    )
+    marked = placed.withColumn(
         "_recovered", F.max(F.coalesce(is_type("Ball Recovery"), F.lit(False)).cast("int")).over(ahead)
     )
-    pressures = marked.where(is_type("Pressure"))
+    pressures = marked.where(is_type("Pressure") & F.col("_home"))
     agg = pressures.groupBy("team_id").agg(
         F.count(F.lit(1)).alias("pressures"), F.count_if(F.col("_recovered") == 1).alias("successful")
     )
