@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +85,10 @@ class EventDeduplicator:
     def _emitted_before(self, epoch: int) -> DataFrame | None:
         try:
             seen = self.spark.read.parquet(self.dedup_path)
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return None
+            raise
         return seen.where(F.col("epoch") < epoch).select("event_id")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
