@@ -42,7 +42,7 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state, set as the checkpoint dir if none is."""
     try:
         sc = spark.sparkContext
-    except Exception:
+    except (AttributeError, NotImplementedError):
         sc = None
     current = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
