@@ -31,7 +31,9 @@ def test_landed_json_round_trip(spark):
     _write(root, "20240101T0600/events/11.json", [_event(1), _event(2, 0.25, "Shot")])
     _write(root, "20240301T0600/events/11.json", [_event(2, 0.5, "Shot")])  # redelivered, revised xG
     _write(root, "20240301T0600/events/notes.json", [_event(3)])
-    _write(root, "20240301T0600/events/12.json", '[{"id": "e9", "index": 1')  # truncated file
+    _write(root, "20240301T0600/events/12.json", '[{"id": "e9", "index": 1')  # truncated file, made up
+    bad_type = [_event(20), dict(_event(21), index="oops"), _event(22)]  # one wrongly typed value, made up
+    _write(root, "20240301T0600/events/13.json", bad_type)
     _write(root, "20240101T0600/matches/matches_1_2.json", [
         {"match_id": 11, "match_date": "2019-02-30", "home_score": 1, "away_score": 0,
          "home_team": {"home_team_id": 7, "home_team_name": "Équipe  "},
@@ -41,7 +43,8 @@ def test_landed_json_round_trip(spark):
     raw = feeds.events.collect()
     assert {r["source_path"] for r in raw} >= {"landing/20240101T0600/events/11.json", "landing/20240301T0600/events/notes.json"}
     events = {r["event_id"]: r for r in silver_events(feeds.events).collect()}
-    assert set(events) == {"e1", "e2"}
+    assert set(events) == {"e1", "e2", "e20", "e21", "e22"}
+    assert events["e21"]["event_index"] is None and events["e22"]["event_index"] == 22
     assert events["e2"]["shot_xg"] == 0.5 and events["e2"]["_source_file"] == "11.json"
     assert events["e1"]["location_x"] == 1.0 and events["e1"]["location_y"] is None
     assert events["e1"]["under_pressure"] is False and events["e1"]["team_name"] == "Équipe  "
