@@ -115,3 +115,19 @@ def test_event_moving_to_another_match_leaves_no_copy(spark):
     history.apply_event_batch(store, records([("x", "Shot", 0.2, "landing/20240201T0600/events/2.json")]), buckets=64)
     rows = store.read("events_current").collect()
     assert [(r["event_id"], r["match_id"], r["shot_xg"]) for r in rows] == [("x", 2, 0.2)]
+
+
+def test_failed_check_blocks_publishing(spark, sf01):
+    """A player table without goals fails its check and is not written."""
+    from touchline.plans.silver import silver_events, silver_matches
+    from touchline.sources.feeds import Feeds
+    from touchline.sources.tables import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-check-"), database="check_fail")
+    feeds = Feeds(spark, sf01)
+    store.write(silver_matches(feeds.matches), "silver_matches")
+    no_goals = silver_events(feeds.events).where("coalesce(shot_outcome, '') <> 'Goal'")
+    store.write(no_goals, "silver_events")
+    with pytest.raises(refresh.CheckFailed):
+        refresh.gold_refresh(store, f"{store.root}/exports")
+    assert not spark.catalog.tableExists("check_fail.gold_player_summary")
