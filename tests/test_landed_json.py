@@ -48,5 +48,7 @@ def test_landed_json_round_trip(spark):
     assert events["e2"]["shot_xg"] == 0.5 and events["e2"]["_source_file"] == "11.json"
     assert events["e1"]["location_x"] == 1.0 and events["e1"]["location_y"] is None
     assert events["e1"]["under_pressure"] is False and events["e1"]["team_name"] == "Équipe  "
+    listed = {r["source_path"]: r["feed"] for r in feeds.landed_files.collect()}
+    assert listed["landing/20240301T0600/events/notes.json"] == "events"
     m = silver_matches(feeds.matches).collect()[0]
     assert m["match_date"] is None and m["stadium_name"] == "Arène  " and m["winner"] == "Équipe  "

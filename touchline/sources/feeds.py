@@ -182,6 +182,11 @@ class Feeds:
 
     @property
     def landed_files(self) -> DataFrame:
+        """The listing of landed files: stored with the feeds, or listed from the landing folder."""
+        if self.landed_json:
+            from touchline.sources.landing import list_landed_files
+
+            return list_landed_files(self.spark, self.root)
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/landed_files.parquet")
 
 
