@@ -37,3 +37,20 @@ def spaced_words(text: Column) -> Column:
     """Words of a text between ASCII white space; null has none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+def membership_table(spark: SparkSession, ids: DataFrame, most: int = 1 << 24) -> bytes:
+    """A table of at most `most` bytes that marks where the 64-bit `ids` fall (see `maybe_in`).
+
+    With more ids than the table can tell apart, more strangers pass; none of the ids is ever missed.
+    """
+    size = min(most, max(1 << 12, 1 << (16 * max(1, ids.count()) - 1).bit_length()))
+    marks = bytearray(size)
+    for row in ids.select(F.pmod(F.col(ids.columns[0]), F.lit(size)).alias("slot")).distinct().toLocalIterator():
+        marks[row[0]] = 1
+    return bytes(marks)
+
+
+def maybe_in(table: bytes, number: int) -> bool:
+    """Whether a 64-bit number may be among the ids of a membership table."""
+    return table[number % len(table)] == 1
