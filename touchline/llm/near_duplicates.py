@@ -129,8 +129,12 @@ def _signature_blocks(parts: int):
     return blocks
 
 
+#: What is found in one part of the signatures: pairs to compare, and in one more row its large buckets.
+_FOUND = {"part": "int", "a": "long", "b": "long", "sizes": "binary", "members": "binary", "ids": "array<long>"}
+
+
 def _bucket_links(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs to compare (a, b) of one part of all signatures, and the members of its large buckets."""
+    """Pairs to compare and large buckets of one part of all signatures, as in `_FOUND`."""
     keys, sets = [], []
     for block in group.itertuples():
         key = np.frombuffer(block.signatures, np.uint32)
@@ -158,16 +162,32 @@ def _bucket_links(group: pd.DataFrame) -> pd.DataFrame:
     large = np.flatnonzero((width > SMALL_BUCKET) & (place > 0))
     pairs.append(np.stack([member[large - place[large]], member[large]], 1))
     pairs = np.unique(np.concatenate(pairs), axis=0)
-    lists = {}
-    for begin, n in zip(first[size > SMALL_BUCKET], size[size > SMALL_BUCKET]):
-        members = member[begin : begin + n]
-        lists.setdefault(set_id(members.astype(np.uint64)), members)
+    kept = np.repeat(size > SMALL_BUCKET, size)
+    ids, own = np.unique(member[kept], return_inverse=True)
+    large_sizes = size[size > SMALL_BUCKET].astype(np.uint32).tobytes()
     return pd.concat([
-        pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "bucket": 0, "members": None}),
-        pd.DataFrame({"a": 0, "b": 0, "bucket": list(lists), "members": list(lists.values())}),
+        pd.DataFrame({"part": group["part"].iat[0], "a": pairs[:, 0], "b": pairs[:, 1], "sizes": None, "members": None, "ids": None}),
+        pd.DataFrame([(group["part"].iat[0], 0, 0, large_sizes, own.astype(np.uint32).tobytes(), ids.tolist())][: len(ids)], columns=list(_FOUND)),
     ])
 
 
+def _mixed_buckets(buckets: pd.DataFrame, grouped: pd.DataFrame) -> pd.DataFrame:
+    """Members of those large buckets of one part that are in more than one group."""
+    columns = ["bucket", "id", "component"]
+    if not len(buckets) or not len(grouped):
+        return pd.DataFrame({c: [] for c in columns}, dtype="int64")
+    row = buckets.iloc[0]
+    grouped = grouped.sort_values("place")
+    sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
+    own = np.frombuffer(row["members"], np.uint32)
+    component = grouped["component"].to_numpy()[own]
+    first = np.cumsum(sizes) - sizes
+    mixed = np.minimum.reduceat(component, first) != np.maximum.reduceat(component, first)
+    bucket = np.repeat(np.arange(len(sizes)) + (int(row["part"]) << 32), sizes)
+    kept = np.repeat(mixed, sizes)
+    return pd.DataFrame({"bucket": bucket[kept], "id": grouped["id"].to_numpy()[own[kept]], "component": component[kept]})
+
+
 def _may_link(n_a, n_b, sketch_a, sketch_b) -> np.ndarray:
     """Pairs whose sizes and sketches do not rule out a link."""
     differ = np.maximum(np.bitwise_count(sketch_a ^ sketch_b).sum(-1), np.abs(n_a - n_b))
@@ -220,9 +240,14 @@ def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pa
 
     All of them, or only as many as it takes to join the members they connect.
     """
-    members = buckets.select("bucket", F.explode("members").alias("id"))
-    grouped = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size")).where("least < most")
+    own_group = groups.select(F.col("node").alias("id"), "component")
+    places = buckets.select(F.col("part").alias("of"), F.posexplode("ids").alias("place", "id")).join(own_group, "id", "left")
+    places = places.withColumn("component", F.coalesce("component", "id"))
+    grouped = stored(
+        buckets.select("part", "sizes", "members").groupBy("part").cogroup(places.groupBy("of")).applyInPandas(_mixed_buckets, "bucket long, id long, component long"),
+        "mixed-buckets",
+    )
+    mixed = grouped.groupBy("bucket").agg(F.count("*").alias("size"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     spread = (
@@ -260,13 +285,13 @@ def linked_sets(described: DataFrame) -> DataFrame:
     shingles_in_all = described.agg(F.sum("set.n")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles_in_all * 6 // 10 // SIGNATURES_PER_TASK)
     blocks = texts.mapInPandas(_signature_blocks(parts), "part int, signatures binary, owners binary, ids binary")
-    found = stored(blocks.groupBy("part").applyInPandas(_bucket_links, "a long, b long, bucket long, members array<long>"), "buckets")
+    found = stored(blocks.groupBy("part").applyInPandas(_bucket_links, ", ".join(f"{c} {kind}" for c, kind in _FOUND.items())), "buckets")
     candidates = found.where("members IS NULL").select("a", "b").distinct()
     a, b = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     possible = candidates.join(a, "a").join(b, "b").where(_possible("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b")
     links = _checked(stored(possible, "candidates"), texts)
     groups = stored(components(links), "groups")
-    buckets = found.where("members IS NOT NULL").select("bucket", "members").dropDuplicates(["bucket"])
+    buckets = found.where("members IS NOT NULL")
     for every_pair in (False, True):
         more = stored(_left_apart(buckets, groups, sets, every_pair), "candidates")
         if more.isEmpty():
