@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,18 +41,21 @@ def spaced_words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def membership_table(spark: SparkSession, ids: DataFrame, most: int = 1 << 24) -> bytes:
-    """A table of at most `most` bytes that marks where the 64-bit `ids` fall (see `maybe_in`).
+def possibly_in(ids: DataFrame, column: Column, most: int = 1 << 24) -> Column:
+    """Whether `column` may be among the 64-bit `ids`: true for all of them and few others.
 
-    With more ids than the table can tell apart, more strangers pass; none of the ids is ever missed.
+    Tasks get a table of at most `most` bytes that marks where the ids fall.
+    With more ids than it can tell apart it lets more of the others pass.
     """
+    spark = ids.sparkSession
     size = min(most, max(1 << 12, 1 << (16 * max(1, ids.count()) - 1).bit_length()))
-    marks = bytearray(size)
+    marks = np.zeros(size, bool)
     for row in ids.select(F.pmod(F.col(ids.columns[0]), F.lit(size)).alias("slot")).distinct().toLocalIterator():
-        marks[row[0]] = 1
-    return bytes(marks)
+        marks[row[0]] = True
+    shared = spark.sparkContext.broadcast(marks)
 
+    @F.pandas_udf("boolean")
+    def marked(numbers: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[numbers.to_numpy() % len(shared.value)])
 
-def maybe_in(table: bytes, number: int) -> bool:
-    """Whether a 64-bit number may be among the ids of a membership table."""
-    return table[number % len(table)] == 1
+    return marked(column)

@@ -40,4 +40,4 @@ def components(edges: DataFrame) -> DataFrame:
             break
         before = now
     least = state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return state.select(F.col("a").alias("node"), F.col("b").alias("component")).union(least)
+    return stored(state.select(F.col("a").alias("node"), F.col("b").alias("component")).union(least), "components")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from touchline.llm.common import maybe_in, membership_table, stored, table
+from touchline.llm.common import possibly_in, stored, table
 from touchline.llm.components import components
 from touchline.llm.word_hashes import mix, shingles, word_hashes
 
@@ -204,35 +204,29 @@ def _possible(n_a: pd.Series, n_b: pd.Series, sketch_a: pd.Series, sketch_b: pd.
 
 
 @F.pandas_udf(BooleanType())
-def _linked(set_a: pd.Series, set_b: pd.Series) -> pd.Series:
-    def linked(a: bytes, b: bytes) -> bool:
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+def _linked(text_a: pd.Series, text_b: pd.Series) -> pd.Series:
+    def linked(a: np.ndarray, b: np.ndarray) -> bool:
         common = len(np.intersect1d(a, b, assume_unique=True))
         return 4 * common >= 3 * (len(a) + len(b) - common)
 
-    return pd.Series([linked(a, b) for a, b in zip(set_a, set_b)], dtype=bool)
+    return pd.Series([linked(shingle_set(a), shingle_set(b)) for a, b in zip(text_a, text_b)], dtype=bool)
 
 
-def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `pairs` (a, b) that are linked, compared on the whole sets of their texts."""
-    spark = pairs.sparkSession
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    marks = spark.sparkContext.broadcast(membership_table(spark, wanted))
+def _checked(pairs: DataFrame, sets: DataFrame, described: DataFrame) -> DataFrame:
+    """The `pairs` (a, b) that are linked, compared on their whole texts."""
+    rows = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "row"), "id"), "wanted")
+    texts = described.select("row", "text").where(possibly_in(rows.select("row"), F.col("row"))).join(rows, "row")
+    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return stored(with_both.where(_linked("text_a", "text_b")).select("a", "b"), "links")
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
-        for batch in batches:
-            rows = []
-            for text, identity in zip(batch["text"], batch["id"]):
-                if identity not in seen and maybe_in(marks.value, identity):
-                    seen.add(identity)
-                    rows.append((identity, shingle_set(text).tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "members"])
 
-    members = stored(texts.mapInPandas(sets, "id long, members binary").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "shingle-sets")
-    with_a = pairs.join(members.select(F.col("id").alias("a"), F.col("members").alias("set_a")), "a")
-    with_both = with_a.join(members.select(F.col("id").alias("b"), F.col("members").alias("set_b")), "b")
-    return stored(with_both.where(_linked("set_a", "set_b")).select("a", "b"), "links")
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `pairs` whose ends are in different groups, with these as group_a and group_b."""
+    for side in "ab":
+        group = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+        pairs = pairs.join(group, side, "left").withColumn(f"group_{side}", F.coalesce(f"group_{side}", side))
+    return pairs.where("group_a <> group_b")
 
 
 def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
@@ -278,26 +272,36 @@ def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pa
 
 
 def linked_sets(described: DataFrame) -> DataFrame:
-    """(node, component) of the shingle sets that are linked to another one; columns text, set (see `_described`)."""
+    """(node, component) of the shingle sets that are linked to another one; columns text, row and set (see `_described`)."""
     spark = described.sparkSession
     texts = described.where("set.n >= 3").select("text", F.col("set.id").alias("id"))
-    sets = described.where("set.n >= 3").select("set.*").dropDuplicates(["id"])
+    sets = stored(described.where("set.n >= 3").groupBy("set.id").agg(F.min(F.struct("row", "set.n", "set.sketch")).alias("s")).select("id", "s.*"), "sets")
     shingles_in_all = described.agg(F.sum("set.n")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles_in_all * 6 // 10 // SIGNATURES_PER_TASK)
     blocks = texts.mapInPandas(_signature_blocks(parts), "part int, signatures binary, owners binary, ids binary")
     found = stored(blocks.groupBy("part").applyInPandas(_bucket_links, ", ".join(f"{c} {kind}" for c, kind in _FOUND.items())), "buckets")
     candidates = found.where("members IS NULL").select("a", "b").distinct()
     a, b = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    possible = candidates.join(a, "a").join(b, "b").where(_possible("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b")
-    links = _checked(stored(possible, "candidates"), texts)
-    groups = stored(components(links), "groups")
+    possible = stored(candidates.join(a, "a").join(b, "b").where(_possible("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b"), "candidates")
     buckets = found.where("members IS NOT NULL")
-    for every_pair in (False, True):
-        more = stored(_left_apart(buckets, groups, sets, every_pair), "candidates")
-        if more.isEmpty():
-            break
-        links = links.union(_checked(more, texts))
-        groups = stored(components(links), "groups")
+
+    # Most pairs of a group need no comparison once others have joined it: one
+    # pair for each text comes first, then one for each two groups, then all.
+    links = _checked(possible.groupBy("b").agg(F.min("a").alias("a")), sets, described)
+    groups = components(links)
+    steps = [
+        lambda: _between_groups(possible, groups).groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"),
+        lambda: _between_groups(possible, groups).select("a", "b"),
+        lambda: _left_apart(buckets, groups, sets, every_pair=False),
+        lambda: _left_apart(buckets, groups, sets, every_pair=True),
+    ]
+    for step in steps:
+        more = stored(step(), "candidates")
+        if not more.isEmpty():
+            new = _checked(more, sets, described)
+            if not new.isEmpty():
+                links = links.union(new)
+                groups = components(links)
     return groups
 
 
