@@ -316,19 +316,22 @@ def near_duplicates(docs: DataFrame, key: str, keep: list[str] | None = None) ->
     of `docs` already named `duplicates` is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "duplicates"]
-    packed = docs.select("text", F.col(f"`{key}`").alias("key"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"))
-    described = stored(_described(packed).withColumn("row", F.monotonically_increasing_id()), "shingles")
+    carried = {c: f"c{i}" for i, c in enumerate(keep) if c != "text"}
+    narrow = docs.select("text", F.col(f"`{key}`").alias("key"), *[F.col(f"`{c}`").alias(x) for c, x in carried.items()])
+    described = stored(_described(narrow).withColumn("row", F.monotonically_increasing_id()), "shingles")
     groups = linked_sets(described)
-    named = described.select("doc", "key", "row", F.col("set.n").alias("n"), F.col("set.id").alias("node")).join(groups, "node", "left")
+    named = described.select("key", "row", F.col("set.n").alias("n"), F.col("set.id").alias("node")).join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     order = F.struct(F.col("key").isNull().alias("none"), "key", "row")
     least = named.where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("least"))
-    return named.join(least, "component", "left").select(
-        "doc.*",
+    results = named.join(least, "component", "left").select(
+        "row",
         F.struct(
             F.col("n").alias("n_shingles"), F.coalesce("least.key", "key").alias("component"), F.coalesce(F.col("least.row") == F.col("row"), F.lit(True)).alias("first")
         ).alias("duplicates"),
     )
+    rows = described.select("row", *(["text"] if "text" in keep else []), *carried.values())
+    return rows.join(results, "row").select(*[F.col(carried.get(c, "text")).alias(c) for c in keep], "duplicates")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
