@@ -55,11 +55,13 @@ def set_id(members: np.ndarray) -> int:
 
 
 def parity_sketch(members: np.ndarray) -> bytes:
-    """Bits that tell for each of 512 classes of shingles whether the set has an odd number of them.
+    """Bits that tell for each of as many classes of shingles whether the set has an odd number of them.
 
     Two sets differ in at least as many shingles as their sketches do in bits.
+    There are about as many bits as shingles, in a power of two.
     """
-    odd = np.bincount((mix(members) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    bits = max(SKETCH_BITS, 1 << len(members).bit_length())
+    odd = np.bincount((mix(members) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -188,19 +190,27 @@ def _mixed_buckets(buckets: pd.DataFrame, grouped: pd.DataFrame) -> pd.DataFrame
     return pd.DataFrame({"bucket": bucket[kept], "id": grouped["id"].to_numpy()[own[kept]], "component": component[kept]})
 
 
-def _may_link(n_a, n_b, sketch_a, sketch_b) -> np.ndarray:
-    """Pairs whose sizes and sketches do not rule out a link."""
-    differ = np.maximum(np.bitwise_count(sketch_a ^ sketch_b).sum(-1), np.abs(n_a - n_b))
-    return 7 * differ <= n_a + n_b
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit numbers, all as short as the shortest: halves laid over each other keep their parity."""
+    least = min(map(len, sketches))
+    rows = np.empty((len(sketches), least // 8), np.uint64)
+    for i, s in enumerate(sketches):
+        rows[i] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, least // 8))
+    return rows
 
 
-def _sketches(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), SKETCH_BITS // 64)
+def _may_link(n_a: np.ndarray, n_b: np.ndarray, sketch_a: np.ndarray, sketch_b: np.ndarray) -> np.ndarray:
+    """Pairs whose sizes and sketches do not rule out a link."""
+    differ = np.maximum(np.bitwise_count(sketch_a ^ sketch_b).sum(-1, dtype=np.int64), np.abs(n_a - n_b))
+    return 7 * differ <= n_a + n_b
 
 
 @F.pandas_udf(BooleanType())
 def _possible(n_a: pd.Series, n_b: pd.Series, sketch_a: pd.Series, sketch_b: pd.Series) -> pd.Series:
-    return pd.Series(_may_link(n_a.to_numpy(), n_b.to_numpy(), _sketches(sketch_a), _sketches(sketch_b)))
+    def possible(a: int, b: int, *sketches: bytes) -> bool:
+        return 4 * min(a, b) >= 3 * max(a, b) and bool(_may_link(a, b, *_folded(sketches)))
+
+    return pd.Series([possible(*pair) for pair in zip(n_a, n_b, sketch_a, sketch_b)], dtype=bool)
 
 
 @F.pandas_udf(BooleanType())
@@ -232,7 +242,7 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
     """Possible links between members of one bucket that are in different groups so far.
 
-    All of them, or only as many as it takes to join the members they connect.
+    All of them, or only one for each two groups that meet in a bucket.
     """
     own_group = groups.select(F.col("node").alias("id"), "component")
     places = buckets.select(F.col("part").alias("of"), F.posexplode("ids").alias("place", "id")).join(own_group, "id", "left")
@@ -253,22 +263,28 @@ def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pa
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, part, own = group["id"].to_numpy(), group["component"].to_numpy().copy(), group["own"].to_numpy()
-        n, sketch = group["n"].to_numpy(), _sketches(group["sketch"])
-        a, b = [], []
-        for i in range(len(ids)):
-            rest = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
-            if group["x"].iat[0] != group["y"].iat[0]:
-                rest = rest[own[rest] != own[i]]
-            rest = rest[_may_link(n[rest], n[i], sketch[rest], sketch[i])]
-            if not every_pair and len(rest):
-                rest = rest[np.unique(part[rest], return_index=True)[1]]
-                part[np.isin(part, part[rest])] = part[i]
-            a += [ids[i]] * len(rest)
-            b += ids[rest].tolist()
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}) if a else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-
-    return spread.groupBy("bucket", "x", "y").applyInPandas(compare, "a long, b long").distinct()
+        group = group.sort_values("bucket")
+        within = group["x"].iat[0] == group["y"].iat[0]
+        ids, part, own, n = (group[c].to_numpy() for c in ("id", "component", "own", "n"))
+        first = np.flatnonzero(np.diff(group["bucket"].to_numpy(), prepend=-1))
+        pairs = set()
+        for begin, end in zip(first, [*first[1:], len(group)]):
+            at = np.arange(begin, end)
+            sketch = _folded(group["sketch"].iloc[begin:end].tolist())
+            for block in np.array_split(at, -(-len(at) // 64)):
+                here = block[:, None]
+                apart = (part[here] != part[at]) & (here < at) & (within | (own[here] != own[at]))
+                i, j = np.nonzero(apart & (4 * np.minimum(n[here], n[at]) >= 3 * np.maximum(n[here], n[at])))
+                i, j = block[i], at[j]
+                linked = _may_link(n[i], n[j], sketch[i - begin], sketch[j - begin])
+                i, j = i[linked], j[linked]
+                if not every_pair and len(i):  # one pair for each two groups
+                    _, once = np.unique(np.stack([np.minimum(part[i], part[j]), np.maximum(part[i], part[j])]), axis=1, return_index=True)
+                    i, j = i[once], j[once]
+                pairs.update(zip(np.minimum(ids[i], ids[j]).tolist(), np.maximum(ids[i], ids[j]).tolist()))
+        return pd.DataFrame(list(pairs), columns=["a", "b"], dtype="int64")
+
+    return spread.groupBy(F.shiftright("bucket", 32), "x", "y").applyInPandas(compare, "a long, b long").distinct()
 
 
 def linked_sets(described: DataFrame) -> DataFrame:
@@ -289,15 +305,15 @@ def linked_sets(described: DataFrame) -> DataFrame:
     # pair for each text comes first, then one for each two groups, then all.
     links = _checked(possible.groupBy("b").agg(F.min("a").alias("a")), sets, described)
     groups = components(links)
-    steps = [
-        lambda: _between_groups(possible, groups).groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"),
-        lambda: _between_groups(possible, groups).select("a", "b"),
-        lambda: _left_apart(buckets, groups, sets, every_pair=False),
-        lambda: _left_apart(buckets, groups, sets, every_pair=True),
-    ]
-    for step in steps:
-        more = stored(step(), "candidates")
-        if not more.isEmpty():
+    def between(every_pair: bool) -> DataFrame:
+        pairs = _between_groups(possible, groups)
+        return pairs.select("a", "b") if every_pair else pairs.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+
+    for left in (between, lambda every_pair: _left_apart(buckets, groups, sets, every_pair)):
+        for every_pair in (False, True):
+            more = stored(left(every_pair), "candidates")
+            if more.isEmpty():
+                break
             new = _checked(more, sets, described)
             if not new.isEmpty():
                 links = links.union(new)
