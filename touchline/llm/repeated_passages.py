@@ -33,6 +33,8 @@ WINDOW = 200
 ANCHOR = 32
 #: Furthest that a window can begin before its anchor.
 BEFORE = WINDOW - ANCHOR
+#: Parts of the suffix array for each shuffle partition; a task holds one part at a time.
+PARTS_PER_PARTITION = 4
 _BLOCK = 1 << 20
 _RUN = "part int, owner array<long>, at array<int>, shared binary, lengths binary, tails binary, before binary, before_lengths binary"
 
@@ -206,7 +208,7 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], with_text: bool =
     never cross texts.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @F.pandas_udf("owner long, n_bytes long, sha256 string")
     def identify(texts: pd.Series) -> pd.DataFrame:
