@@ -225,7 +225,7 @@ def _linked(text_a: pd.Series, text_b: pd.Series) -> pd.Series:
 def _checked(pairs: DataFrame, sets: DataFrame, described: DataFrame) -> DataFrame:
     """The `pairs` (a, b) that are linked, compared on their whole texts."""
     rows = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "row"), "id"), "wanted")
-    texts = described.select("row", "text").where(possibly_in(rows.select("row"), F.col("row"))).join(rows, "row")
+    texts = stored(described.select("row", "text").where(possibly_in(rows.select("row"), F.col("row"))).join(rows, "row").select("id", "text"), "texts")
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return stored(with_both.where(_linked("text_a", "text_b")).select("a", "b"), "links")
