@@ -72,9 +72,9 @@ class WordEncoder:
         try:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-                self.parts.clear()
+            for remembered in (known, self.parts):
+                if len(remembered) > REMEMBERED:
+                    remembered.clear()
             for word in words:
                 if word not in known:
                     known[word] = self._word(word)
