@@ -16,6 +16,12 @@ def _towards_least(edges: DataFrame, near: str) -> DataFrame:
     return moved.select("least", far, near)
 
 
+def _only_stars(state: DataFrame) -> bool:
+    """Whether every node links to one other node, which itself links to none."""
+    several = state.groupBy("a").count().where("count > 1")
+    return several.isEmpty() and state.join(state.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges` (a, b); the component is its least node.
 
@@ -26,8 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = stored(pairs, "components")
-    before = None
-    while True:
+    while not _only_stars(state):
         both = state.select("a", "b").union(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _towards_least(both, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = stored(large.where("a <> b").distinct(), "components")
@@ -35,9 +40,5 @@ def components(edges: DataFrame) -> DataFrame:
         state = stored(
             small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", F.col("least").alias("b"))).where("a <> b").distinct(), "components"
         )
-        now = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     least = state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stored(state.select(F.col("a").alias("node"), F.col("b").alias("component")).union(least), "components")

@@ -97,17 +97,18 @@ def estimate_rates(patterns: list[tuple[tuple[int, ...], int]], rules: int, roun
     """Share of good texts, and per rule how often good and bad texts get each vote.
 
     `patterns` holds each combination of votes (1 for, -1 against, 0 abstains)
-    with its number of texts. Expectation-maximisation starts from the guess
-    that texts without a vote against are good. Rules are set so that a good
-    text hardly ever breaks one: at most one in a thousand counts as doing so,
-    which keeps the two classes from changing places.
+    with its number of texts. Two assumptions keep the classes of
+    expectation-maximisation from changing places: texts without a vote against
+    count as good, and a good text hardly ever breaks a rule, at most one in a
+    thousand. Before any vote a text is at least as likely good as bad.
     """
-    guess = [0.02 if min(votes, default=0) < 0 else 0.98 for votes, _ in patterns]
+    spoken_against = [min(votes, default=0) < 0 for votes, _ in patterns]
+    guess = [0.02 if against else 0.98 for against in spoken_against]
     share, rates = 0.8, []
     for _ in range(rounds):
         good = sum(p * n for p, (_, n) in zip(guess, patterns))
         bad = sum((1 - p) * n for p, (_, n) in zip(guess, patterns))
-        share = min(max((good + 1) / (good + bad + 2), 0.1), 0.9)
+        share = min(max((good + 1) / (good + bad + 2), 0.5), 0.9)
         rates = []
         for j in range(rules):
             rate = {}
@@ -117,7 +118,7 @@ def estimate_rates(patterns: list[tuple[tuple[int, ...], int]], rules: int, roun
                 rate[vote] = ((among_good + 1) / (good + 3), (among_bad + 1) / (bad + 3))
             rate[-1] = (min(rate[-1][0], 0.001), max(rate[-1][1], 0.05))
             rates.append(rate)
-        guess = [posterior(votes, share, rates) for votes, _ in patterns]
+        guess = [posterior(votes, share, rates) if against else 0.98 for against, (votes, _) in zip(spoken_against, patterns)]
     return share, rates
 
 
