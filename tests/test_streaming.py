@@ -54,3 +54,10 @@ def test_restart_mid_stream_emits_each_id_once(spark, sf01):
     totals = st.live_totals(f"{base}/stats").agg({"passes": "sum"}).collect()[0][0]
     want_passes = duck_for(sf01).sql(f"SELECT sum(passes) FROM ({st.LIVE_TEAM_MATCH_STATS_SQL})").fetchall()[0][0]
     assert totals == want_passes
+
+
+def test_feed_of_several_part_files(spark, sf01):
+    """A feed stored as a folder of part files gives the rows that one file gives."""
+    root = tempfile.mkdtemp(prefix="touchline-parts-")
+    spark.read.parquet(f"{sf01}/event_feed.parquet").repartition(3).write.parquet(f"{root}/event_feed.parquet")
+    assert_same(st.stream_event_dedup_from_feeds(spark, root), duck_for(sf01), st.STREAM_EVENT_DEDUP_SQL)

@@ -30,7 +30,7 @@ def test_rerun_leaves_same_rows(spark, sf01):
     from touchline.sources.tables import TableStore
 
     root = tempfile.mkdtemp(prefix="touchline-store-")
-    store = TableStore(spark, root, database="rerun_check")
+    store = TableStore(spark, root)
     ts = dt.datetime(2024, 5, 1, 6, 0, 0)
     first = refresh.full_refresh(Feeds(spark, sf01), store, f"{root}/exports", ts).collect()
     snapshot = sorted(store.read("gold_match_summary").collect())
@@ -57,7 +57,7 @@ def test_history_reload_replaces_only_that_batch(spark, sf01):
     from touchline.sources.feeds import Feeds
     from touchline.sources.tables import TableStore
 
-    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-hist-"), database="hist_check")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-hist-"))
     records = Feeds(spark, sf01).events
     total = history.load_history(store, records)
     batch = history.latest_batch(records)
@@ -83,21 +83,21 @@ def test_event_merge_order_does_not_matter(spark, sf01):
     batches = sorted(r[0] for r in records.select(batch_of("source_path")).distinct().collect())
     cols = ["event_id", "match_id", "event_type_name", "shot_xg", "_source_file"]
 
-    one = TableStore(spark, tempfile.mkdtemp(prefix="touchline-merge-"), database="merge_one")
+    one = TableStore(spark, tempfile.mkdtemp(prefix="touchline-merge-"))
     for b in batches[:6]:
-        history.apply_event_batch(one, records.where(batch_of("source_path") == b), buckets=8)
-    history.apply_event_batch(one, records.where(batch_of("source_path") == batches[3]), buckets=8)
+        history.apply_event_batch(one, records.where(batch_of("source_path") == b))
+    history.apply_event_batch(one, records.where(batch_of("source_path") == batches[3]))
 
-    allat = TableStore(spark, tempfile.mkdtemp(prefix="touchline-merge-"), database="merge_all")
-    history.apply_event_batch(allat, records.where(batch_of("source_path").isin(batches[:6])), buckets=8)
+    allat = TableStore(spark, tempfile.mkdtemp(prefix="touchline-merge-"))
+    history.apply_event_batch(allat, records.where(batch_of("source_path").isin(batches[:6])))
 
-    a = sorted(tuple(r) for r in one.read("events_current").select(*cols).collect())
-    b = sorted(tuple(r) for r in allat.read("events_current").select(*cols).collect())
+    a = sorted(tuple(r) for r in history.current_events(one).select(*cols).collect())
+    b = sorted(tuple(r) for r in history.current_events(allat).select(*cols).collect())
     assert a == b and len(a) == len({r[0] for r in a})
 
 
 def test_event_moving_to_another_match_leaves_no_copy(spark):
-    """An id redelivered under another match empties the bucket that held it alone."""
+    """An id redelivered under another match belongs to that match only."""
     from touchline.sources.feeds import EVENT_SCHEMA, with_source_path
     from touchline.sources.tables import TableStore
 
@@ -110,10 +110,10 @@ def test_event_moving_to_another_match_leaves_no_copy(spark):
         ]
         return spark.createDataFrame(data, with_source_path(EVENT_SCHEMA))
 
-    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-move-"), database="merge_move")
-    history.apply_event_batch(store, records([("x", "Shot", 0.1, "landing/20240101T0600/events/1.json")]), buckets=64)
-    history.apply_event_batch(store, records([("x", "Shot", 0.2, "landing/20240201T0600/events/2.json")]), buckets=64)
-    rows = store.read("events_current").collect()
+    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-move-"))
+    history.apply_event_batch(store, records([("x", "Shot", 0.1, "landing/20240101T0600/events/1.json")]))
+    history.apply_event_batch(store, records([("x", "Shot", 0.2, "landing/20240201T0600/events/2.json")]))
+    rows = history.current_events(store).collect()
     assert [(r["event_id"], r["match_id"], r["shot_xg"]) for r in rows] == [("x", 2, 0.2)]
 
 
@@ -123,11 +123,55 @@ def test_failed_check_blocks_publishing(spark, sf01):
     from touchline.sources.feeds import Feeds
     from touchline.sources.tables import TableStore
 
-    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-check-"), database="check_fail")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-check-"))
     feeds = Feeds(spark, sf01)
     store.write(silver_matches(feeds.matches), "silver_matches")
     no_goals = silver_events(feeds.events).where("coalesce(shot_outcome, '') <> 'Goal'")
     store.write(no_goals, "silver_events")
     with pytest.raises(refresh.CheckFailed):
         refresh.gold_refresh(store, f"{store.root}/exports")
-    assert not spark.catalog.tableExists("check_fail.gold_player_summary")
+    assert not store.exists("gold_player_summary")
+
+
+def test_another_process_reloads_one_batch_only(spark, sf01):
+    """A store opened by a new process keeps the batches that it does not write."""
+    import subprocess
+    import sys
+
+    from touchline.sources.feeds import Feeds
+    from touchline.sources.tables import TableStore
+
+    root = tempfile.mkdtemp(prefix="touchline-process-")
+    store = TableStore(spark, root)
+    records = Feeds(spark, sf01).events
+    total = history.load_history(store, records)
+    code = (
+        "import sys; from touchline.session import local_session; from touchline.plans import history\n"
+        "from touchline.sources.feeds import Feeds; from touchline.sources.tables import TableStore\n"
+        "spark = local_session(cores=2); events = Feeds(spark, sys.argv[1]).events\n"
+        "history.load_history(TableStore(spark, sys.argv[2]), events, [history.latest_batch(events)])"
+    )
+    subprocess.run([sys.executable, "-c", code, sf01, root], check=True, timeout=300, capture_output=True)
+    assert store.read("bronze_history").count() == total
+
+
+def test_stopped_write_leaves_the_old_version(spark):
+    from pyspark.sql import functions as F
+    from touchline.sources.tables import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-version-"))
+    store.write(spark.range(3), "numbers")
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        store.write(broken, "numbers")
+    assert store.read("numbers").count() == 3
+    store.write(spark.range(7), "numbers")
+    assert store.read("numbers").count() == 7
+
+
+def test_empty_text_survives_csv(spark):
+    from touchline.sources.tables import export_csv, read_csv_export
+
+    path = tempfile.mkdtemp(prefix="touchline-csv-") + "/t"
+    export_csv(spark.createDataFrame([(1, ""), (2, None)], "id int, name string"), path)
+    assert sorted(tuple(r) for r in read_csv_export(spark, path, "id int, name string").collect()) == [(1, ""), (2, None)]

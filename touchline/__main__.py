@@ -26,7 +26,6 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--feeds", required=True)
     refresh.add_argument("--store", required=True)
     refresh.add_argument("--exports")
-    refresh.add_argument("--database", default="touchline")
     refresh.add_argument("--landed-json", action="store_true", help="feeds are landed JSON files")
 
     run = sub.add_parser("run", help="one job, such as plans.reports.standings_from_feeds")
@@ -42,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         from touchline.sources.feeds import Feeds
         from touchline.sources.tables import TableStore
 
-        store = TableStore(spark, args.store, database=args.database)
+        store = TableStore(spark, args.store)
         exports = args.exports or f"{args.store.rstrip('/')}/exports"
         full_refresh(Feeds(spark, args.feeds, landed_json=args.landed_json), store, exports).show(truncate=False)
     else:

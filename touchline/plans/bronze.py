@@ -65,8 +65,7 @@ def bronze_ingest(
     source_system: str = SOURCE_SYSTEM,
 ) -> DataFrame:
     """Write the four raw tables, replacing earlier contents; one row count per table."""
-    ts = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    store.ensure_database()
+    ts = ingested_at or dt.datetime.now(dt.timezone.utc)
     counts = []
     for table, (feed, with_id) in BRONZE_TABLES.items():
         df = bronze_table(feeds.feed(feed), feed, with_id, source_system, ts)

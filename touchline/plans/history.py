@@ -1,13 +1,11 @@
 """Batch history and incremental merges.
 
 `bronze_history` keeps every raw event load, partitioned by landing batch;
-reloading a batch replaces only that partition (dynamic partition overwrite).
-The upserts merge a batch into a stored table by key with the rule of the
-cleaned tables (latest record wins), so applying batches one by one, all at
-once, or one twice gives the same rows. A merge reads the stored table and
-replaces (part of) it, so the merged result is checkpointed first: the new
-rows never depend on files being overwritten. The event state is partitioned
-by a hash bucket of the match, so a batch rewrites only the buckets it touches.
+reloading a batch replaces only that partition. The upserts merge batches by
+key with the rule of the cleaned tables (latest record wins), so applying
+batches one by one, all at once, or one twice gives the same rows. The match
+state is small and rewritten as a new version; events stay in the partition of
+their batch, and the latest copy of each is found on reading.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import base_name, batch_of, file_match_id
 from touchline.operators.dedup import keep_latest_source
-from touchline.session import work_dir
 from touchline.sources.feeds import Feeds
 from touchline.sources.tables import TableStore, default_store
 
@@ -46,11 +43,6 @@ def latest_batch(event_records: DataFrame) -> str | None:
     return event_records.agg(F.max(batch_of("source_path"))).first()[0]
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 MATCH_STATE_SCHEMA = (
     "match_id bigint, last_updated string, home_score bigint, away_score bigint, match_status string, "
     "source_path string, sources array<string>"
@@ -88,9 +80,9 @@ def merge_matches(current: DataFrame | None, batch_records: DataFrame) -> DataFr
 def apply_match_batch(store: TableStore, batch_records: DataFrame) -> None:
     """Merge one batch of match records into the stored `matches_current` table."""
     name = "matches_current"
-    exists = store.spark.catalog.tableExists(f"{store.database}.{name}")
+    exists = store.exists(name)
     merged = merge_matches(store.read(name) if exists else None, batch_records)
-    store.write(_checkpointed(merged), name)
+    store.write(merged, name)
 
 
 def matches_view(state: DataFrame) -> DataFrame:
@@ -100,61 +92,30 @@ def matches_view(state: DataFrame) -> DataFrame:
     )
 
 
-EVENT_STATE_COLUMNS = ["event_id", "match_id", "event_type_name", "shot_xg", "_source_file", "source_path"]
-EVENT_BUCKETS = 64
+EVENT_ORDER = ["shot_xg", "event_type_name"]
 
 
-def _event_candidates(event_records: DataFrame, buckets: int = EVENT_BUCKETS) -> DataFrame:
-    return event_records.select(
+def apply_event_batch(store: TableStore, batch_records: DataFrame) -> None:
+    """Store the events of whole landing batches, one row per event id and batch.
+
+    Only the partitions of these batches are written, so a batch costs its own
+    size however large the table is, and applying it again changes nothing.
+    """
+    events = batch_records.select(
+        batch_of("source_path").alias("batch_id"),
         F.col("id").alias("event_id"),
         file_match_id("source_path").alias("match_id"),
         F.col("type.name").alias("event_type_name"),
         F.col("shot.statsbomb_xg").alias("shot_xg"),
         base_name("source_path").alias("_source_file"),
         "source_path",
-    ).where(F.col("event_id").isNotNull() & F.col("match_id").isNotNull()).withColumn(
-        "match_bucket", F.pmod(F.xxhash64("match_id"), F.lit(buckets)).cast("int")
-    )
-
+    ).where(F.col("event_id").isNotNull() & F.col("match_id").isNotNull())
+    store.write(keep_latest_source(events, ["batch_id", "event_id"], tiebreak=EVENT_ORDER), "event_batches", partition_by=["batch_id"])
 
-def merge_events(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """One row per event id over the current rows and a batch; the greatest `source_path` wins."""
-    both = incoming if current is None else current.unionByName(incoming)
-    return keep_latest_source(both, ["event_id"], tiebreak=["shot_xg", "event_type_name"])
 
-
-def apply_event_batch(store: TableStore, batch_records: DataFrame, buckets: int = EVENT_BUCKETS) -> None:
-    """Merge one batch of raw events into the stored `events_current` table.
-
-    The table is partitioned by a hash bucket of the match. A batch rewrites
-    only the buckets of its matches and the buckets already holding one of its
-    event ids (found by reading just the id and bucket columns); every other
-    bucket is left untouched. The touched-bucket list has at most `buckets`
-    rows, so it is broadcast.
-    """
-    name = "events_current"
-    incoming = _event_candidates(batch_records, buckets)
-    if not store.spark.catalog.tableExists(f"{store.database}.{name}"):
-        store.write(_checkpointed(merge_events(None, incoming)), name, partition_by=["match_bucket"])
-        return
-    state = store.read(name)
-    holding = state.select("event_id", "match_bucket").join(
-        incoming.select("event_id").distinct(), "event_id", "left_semi"
-    )
-    touched = incoming.select("match_bucket").union(holding.select("match_bucket")).distinct()
-    affected = state.join(F.broadcast(touched), "match_bucket", "left_semi")
-    merged = _checkpointed(merge_events(affected, incoming))
-    store.write(merged, name, partition_by=["match_bucket"])
-    emptied = touched.join(merged.select("match_bucket").distinct(), "match_bucket", "left_anti")
-    no_rows = (
-        "SELECT * FROM (SELECT CAST(NULL AS STRING) AS event_id, CAST(NULL AS BIGINT) AS match_id, "
-        "CAST(NULL AS STRING) AS event_type_name, CAST(NULL AS DOUBLE) AS shot_xg, "
-        "CAST(NULL AS STRING) AS _source_file, CAST(NULL AS STRING) AS source_path) WHERE false"
-    )
-    for row in emptied.collect():
-        store.spark.sql(
-            f"INSERT OVERWRITE {store.database}.{name} PARTITION (match_bucket = {int(row[0])}) {no_rows}"
-        )
+def current_events(store: TableStore) -> DataFrame:
+    """One row per event id over all stored batches; the greatest `source_path` wins."""
+    return keep_latest_source(store.read("event_batches"), ["event_id"], tiebreak=EVENT_ORDER)
 
 
 # Jobs over a feeds root: (spark, root) -> DataFrame.
@@ -164,7 +125,6 @@ def bronze_history_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Load every batch into a new history, load the latest batch again, and read the history."""
     store = default_store(spark)
     records = Feeds(spark, root).events
-    _drop_table(store, "bronze_history")
     load_history(store, records)
     load_history(store, records, [latest_batch(records)])
     return store.read("bronze_history").select(
@@ -173,16 +133,10 @@ def bronze_history_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _drop_table(store: TableStore, name: str) -> None:
-    store.ensure_database()
-    store.spark.sql(f"DROP TABLE IF EXISTS {store.database}.{name}")
-
-
 def matches_upsert_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Merge all match records, then the latest batch again, into the match state table."""
     store = default_store(spark)
     records = Feeds(spark, root).matches
-    _drop_table(store, "matches_current")
     apply_match_batch(store, records)
     apply_match_batch(store, records.where(batch_of("source_path") == latest_batch(records)))
     return matches_view(store.read("matches_current"))
@@ -192,10 +146,9 @@ def events_upsert_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Merge all event batches, then the latest batch again, into the event state table."""
     store = default_store(spark)
     records = Feeds(spark, root).events
-    _drop_table(store, "events_current")
     apply_event_batch(store, records)
     apply_event_batch(store, records.where(batch_of("source_path") == latest_batch(records)))
-    return store.read("events_current").select("event_id", "match_id", "event_type_name", "shot_xg", "_source_file")
+    return current_events(store).select("event_id", "match_id", "event_type_name", "shot_xg", "_source_file")
 
 
 # SQL of the expected result (DuckDB dialect) over the feed tables.

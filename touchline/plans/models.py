@@ -146,7 +146,7 @@ def _elo_wave(state: DataFrame) -> DataFrame:
     return _as_state(new_pending, "match").unionByName(_as_state(new_ratings, "team"))
 
 
-def team_elo(matches: DataFrame, max_waves: int | None = None) -> DataFrame:
+def team_elo(matches: DataFrame) -> DataFrame:
     """Elo rating of every team after its last rated match, matches rated and peak rating."""
     spark = matches.sparkSession
     base = fresh_dir(spark, "elo")
@@ -159,7 +159,7 @@ def team_elo(matches: DataFrame, max_waves: int | None = None) -> DataFrame:
     state = stash(_as_state(_ordered_matches(matches), "match"), 0)
     left = state.where(F.col("kind") == "match").count()
     waves = 0
-    while left and (max_waves is None or waves < max_waves):
+    while left:
         waves += 1
         state = stash(_elo_wave(state), waves)
         now = state.where(F.col("kind") == "match").count()

@@ -2,16 +2,14 @@
 
 Each layer reads the tables the previous layer wrote, so a stop part way is
 repaired by running again: every table is fully replaced, never appended to.
-Each cleaned and summary table is computed once and kept (memory, then local
-disk) while its checks run; only a table that passes is written. A lost
-executor's cached blocks are recomputed from the stored layer below.
+Each cleaned and summary table is written once, checked as written, and only
+published if it passes; until then readers see the version before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,28 +34,19 @@ from touchline.plans.silver import (
     silver_teams,
 )
 from touchline.sources.feeds import Feeds
-from touchline.sources.tables import TableStore, default_store, export_csv
+from touchline.sources.tables import CheckFailed, TableStore, default_store, export_csv
 
 
-class CheckFailed(RuntimeError):
-    """A table failed a check; it was not published."""
+__all__ = ["CheckFailed", "full_refresh", "gold_refresh", "silver_refresh"]
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _publish(store: TableStore, df: DataFrame, name: str, checks: list, expect) -> int:
-    """Keep `df` while `checks` (aggregate columns) run; write it only if `expect` accepts them."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        observed = kept.agg(*checks).first() if checks else None
-        problem = expect(observed) if checks else None
-        if problem:
-            raise CheckFailed(f"{name}: {problem}")
-        return store.write(kept, name)
-    finally:
-        kept.unpersist()
+    """Write `df` and publish it only if `expect` accepts its `checks` (aggregate columns)."""
+    return store.write(df, name, check=(lambda written: expect(written.agg(*checks).first())) if checks else None)
 
 
 def silver_refresh(store: TableStore, processed_at: dt.datetime | None = None) -> DataFrame:

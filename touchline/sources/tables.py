@@ -1,83 +1,90 @@
 """Stored tables and CSV export.
 
-`TableStore` keeps each table in its own folder under one root and registers it
-in the session catalog under a database. Writes replace a table's rows and
-schema; the row count is read back from the written files, which for Parquet
-comes from the footers rather than a scan.
+`TableStore` keeps each table in its own folder under one root. What storage
+holds decides everything, so any process that opens the same root sees the same
+tables. Every write of a whole table goes to a new version folder, is checked
+there and then published by an empty marker file; readers keep the version
+they began with, and a write that stops part way changes nothing. Partitioned
+tables are written in place, one partition at a time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import fresh_dir
+
+PUBLISHED = "_published"
+
+
+class CheckFailed(RuntimeError):
+    """A table failed a check; it was not published."""
+
 
 @dataclass(frozen=True)
 class TableStore:
     spark: SparkSession
     root: str
-    database: str = "touchline"
     fmt: str = "parquet"
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def ensure_database(self) -> None:
-        """Create the target database (schema) if it does not exist."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root.rstrip('/')}'")
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+    def _files(self, path: str):
+        """Hadoop's file system and path object for `path`."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), hadoop
+
+    def _version(self, name: str) -> str | None:
+        """The version of a table published last, or None."""
+        files, folder = self._files(f"{self.path(name)}/{PUBLISHED}")
+        if not files.exists(folder):
+            return None
+        return max(status.getPath().getName() for status in files.listStatus(folder))
+
+    def exists(self, name: str) -> bool:
+        files, folder = self._files(self.path(name))
+        return files.exists(folder) and (self._version(name) is not None or files.exists(self._files(f"{self.path(name)}/_SUCCESS")[1]))
+
+    def write(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, check: Callable[[DataFrame], str | None] | None = None
+    ) -> int:
         """Replace table `name` with `df`; returns the rows written.
 
-        With `partition_by` and an existing table, only the partitions present
-        in `df` are replaced (dynamic partition overwrite), so reloading one
-        batch leaves the others. A new table replaces whatever its path held.
+        `check` gets the written rows and returns a problem or None; with a
+        problem the old version stays and `CheckFailed` is raised. With
+        `partition_by` only the partitions present in `df` are replaced, so
+        reloading one batch leaves the others.
         """
-        self.ensure_database()
-        full = f"{self.database}.{name}"
-        exists = self.spark.catalog.tableExists(full)
         if partition_by:
-            mode = "dynamic" if exists else "static"
-            (
-                df.write.format(self.fmt).mode("overwrite")
-                .option("partitionOverwriteMode", mode)
-                .partitionBy(*partition_by)
-                .save(self.path(name))
-            )
-            if not exists:
-                self.spark.sql(f"CREATE TABLE {full} USING {self.fmt} LOCATION '{self.path(name)}'")
-            self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-            self.spark.catalog.refreshTable(full)
-            return self._written(name, df, partition_by)
-        (
-            df.write.format(self.fmt).mode("overwrite")
-            .option("path", self.path(name))
-            .saveAsTable(full)
-        )
-        return self._written(name, df, partition_by)
-
-    def _written(self, name: str, df: DataFrame, partition_by: list[str] | None) -> int:
-        """Rows of `df` now stored: the whole table, or its partitions present in `df`."""
-        table = self.read(name)
-        if not partition_by:
-            return table.count()
-        keys = df.select(*partition_by).distinct()
-        return table.join(keys, partition_by, "left_semi").count()
+            writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*partition_by).save(self.path(name))
+            keys = df.select(*partition_by).distinct()
+            return self.read(name).join(keys, partition_by, "left_semi").count()
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).save(f"{self.path(name)}/{version}")
+        written = self.spark.read.format(self.fmt).load(f"{self.path(name)}/{version}")
+        problem = check(written) if check else None
+        if problem:
+            raise CheckFailed(f"{name}: {problem}")
+        files, marker = self._files(f"{self.path(name)}/{PUBLISHED}/{version}")
+        files.create(marker).close()
+        return written.count()
 
     def read(self, name: str) -> DataFrame:
-        """A stored table, by catalog name when registered, else by path."""
-        full = f"{self.database}.{name}"
-        if self.spark.catalog.tableExists(full):
-            self.spark.catalog.refreshTable(full)
-            return self.spark.table(full)
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        """The published version of a table."""
+        version = self._version(name)
+        return self.spark.read.format(self.fmt).load(self.path(name) if version is None else f"{self.path(name)}/{version}")
 
 
-def default_store(spark: SparkSession, database: str = "touchline") -> TableStore:
-    """Tables under the session's warehouse directory."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return TableStore(spark, f"{warehouse}/{database}.db", database)
+def default_store(spark: SparkSession) -> TableStore:
+    """A store of its own for one run, in the shared work folder."""
+    return TableStore(spark, fresh_dir(spark, "tables"))
 
 
 CSV_OPTIONS = {
@@ -107,5 +114,5 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export back with its schema and the same options."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read an export back with its schema; empty texts stay apart from nulls."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0"}).csv(path)

@@ -1,7 +1,7 @@
 """Event files as a stream: raw ingest, first-copy deduplication and live team stats.
 
-Sources are file streams with an explicit schema, one landed file per
-trigger at most `max_files` at a time. Progress lives in a checkpoint folder
+Sources are file streams with an explicit schema, all files that have landed
+at a time unless `max_files` says otherwise. Progress lives in a checkpoint folder
 on shared storage, so a stopped stream restarts where it stopped.
 
 * Raw ingest appends to a Parquet file sink; the sink's own log makes the
@@ -28,14 +28,23 @@ from touchline.session import work_dir
 from touchline.sources.feeds import EVENT_SCHEMA, with_source_path
 
 
-def event_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream of event records (with `source_path`) from Parquet files landing in `folder`."""
-    return (
-        spark.readStream.schema(with_source_path(EVENT_SCHEMA))
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(with_source_path(EVENT_SCHEMA))
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def feed_stream(spark: SparkSession, root: str, feed: str = "event_feed.parquet") -> DataFrame:
+    """Stream of the event feed under `root`, stored as one file or as a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{feed}")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return event_stream(spark, f"{root}/{feed}")
+    return event_stream(spark, root, feed)
 
 
 def raw_event_rows(records: DataFrame) -> DataFrame:
@@ -155,7 +164,7 @@ def _state(spark: SparkSession, root: str, job: str) -> str:
 def event_stream_ingest_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event feed into the raw events sink; the sink holds each row exactly once."""
     state = _state(spark, root, "event_stream_ingest")
-    ingest_stream(event_stream(spark, root, "event_feed.parquet"), f"{state}/sink", f"{state}/checkpoint")
+    ingest_stream(feed_stream(spark, root), f"{state}/sink", f"{state}/checkpoint")
     return spark.read.parquet(f"{state}/sink").select(
         "_source_file", "match_id", F.col("id").alias("event_id"), F.col("index").alias("event_index")
     )
@@ -165,7 +174,7 @@ def stream_event_dedup_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Stream the event feed, emitting each event id once."""
     state = _state(spark, root, "stream_event_dedup")
     handler = EventDeduplicator(spark, f"{state}/dedup")
-    run_dedup(event_stream(spark, root, "event_feed.parquet"), handler, f"{state}/checkpoint")
+    run_dedup(feed_stream(spark, root), handler, f"{state}/checkpoint")
     return spark.read.parquet(f"{state}/dedup").select("event_id", "match_id", "_source_file")
 
 
@@ -173,7 +182,7 @@ def live_team_match_stats_from_feeds(spark: SparkSession, root: str) -> DataFram
     """Stream the event feed, keeping per match and team passes, shots and xG current."""
     state = _state(spark, root, "live_team_match_stats")
     handler = EventDeduplicator(spark, f"{state}/dedup", f"{state}/stats")
-    run_dedup(event_stream(spark, root, "event_feed.parquet"), handler, f"{state}/checkpoint")
+    run_dedup(feed_stream(spark, root), handler, f"{state}/checkpoint")
     return live_totals(f"{state}/stats")
 
 
