@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +42,25 @@ def spaced_words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def possibly_in(ids: DataFrame, column: Column, most: int = 1 << 24) -> Column:
-    """Whether `column` may be among the 64-bit `ids`: true for all of them and few others.
+def membership_marks(ids: DataFrame, most: int = 1 << 24) -> Broadcast:
+    """A shared array that is true at `id % len(array)` for each of the 64-bit `ids`.
 
-    Tasks get a table of at most `most` bytes that marks where the ids fall.
-    With more ids than it can tell apart it lets more of the others pass.
+    It has at most `most` places. With more ids than it can tell apart it marks
+    more of the others too, but never misses one of its own.
     """
-    spark = ids.sparkSession
     size = min(most, max(1 << 12, 1 << (16 * max(1, ids.count()) - 1).bit_length()))
     marks = np.zeros(size, bool)
     for row in ids.select(F.pmod(F.col(ids.columns[0]), F.lit(size)).alias("slot")).distinct().toLocalIterator():
         marks[row[0]] = True
-    shared = spark.sparkContext.broadcast(marks)
+    return ids.sparkSession.sparkContext.broadcast(marks)
+
+
+def possibly_in(ids: DataFrame, column: Column) -> Column:
+    """Whether `column` may be among the 64-bit `ids`: true for all of them and few others."""
+    marks = membership_marks(ids)
 
     @F.pandas_udf("boolean")
     def marked(numbers: pd.Series) -> pd.Series:
-        return pd.Series(shared.value[numbers.to_numpy() % len(shared.value)])
+        return pd.Series(marks.value[numbers.to_numpy() % len(marks.value)])
 
     return marked(column)

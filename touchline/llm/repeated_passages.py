@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import possibly_in, stored, table
+from touchline.llm.common import membership_marks, stored, table
 from touchline.llm.suffix_runs import common_prefix, merge_runs, prefix_classes, read_run, write_run
 from touchline.llm.word_hashes import mix
 
@@ -80,6 +80,18 @@ def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, l
         yield batch, new
 
 
+def _texts_of(texts: DataFrame, owners: DataFrame) -> DataFrame:
+    """(owner, text) of the distinct texts that may be among `owners`; the join with them settles it."""
+    marks = membership_marks(owners.select("owner"))
+
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, new in _distinct(batches):
+            rows = [(identity, batch["text"].iat[i]) for i, identity, _ in new if marks.value[identity % len(marks.value)]]
+            yield pd.DataFrame(rows, columns=["owner", "text"])
+
+    return texts.mapInPandas(marked, "owner long, text string")
+
+
 def _anchor_blocks(parts: int):
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, new in _distinct(batches):
@@ -222,15 +234,14 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], with_text: bool =
     blocks = texts.mapInPandas(_anchor_blocks(parts), "part int, keys binary, around binary, owners binary, places binary")
     found = stored(blocks.groupBy("part").applyInPandas(_repeated_anchors, "owner long, at int, settled boolean, compared boolean"), "anchors")
 
-    identified = texts.withColumn("owner", identify("text")["owner"])
     compared = stored(found.where("compared").groupBy("owner").agg(F.collect_list("at").alias("compared")), "anchors")
-    to_compare = identified.where(possibly_in(compared.select("owner"), F.col("owner"))).join(compared, "owner")
+    to_compare = _texts_of(texts, compared).join(compared, "owner")
     runs = to_compare.select("text", "compared").mapInPandas(_runs(parts), _RUN)
     equal = runs.groupBy("part").applyInPandas(_equal_windows, "owner long, begin long, end long")
     settled = found.where("settled").select("owner", (F.col("at").cast("long") - BEFORE).alias("begin"), (F.col("at").cast("long") + WINDOW).alias("end"))
     spans = stored(equal.union(settled).groupBy("owner").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")), "spans")
 
-    to_cut = identified.where(possibly_in(spans.select("owner"), F.col("owner"))).join(spans, "owner")
+    to_cut = _texts_of(texts, spans).join(spans, "owner")
     cut = to_cut.select("text", "begins", "ends").mapInPandas(_cut, "owner long, n_removed long, n_spans long, kept binary")
     cut = cut.withColumn("kept_sha256", F.sha2("kept", 256))
     cut = (cut if with_text else cut.drop("kept")).dropDuplicates(["owner"])
