@@ -60,7 +60,7 @@ def fit(texts: list[np.ndarray], good: np.ndarray, epochs: int = 12, cost: float
         return np.zeros(FEATURES + 1)
     counts = [np.bincount(np.concatenate([t for t, g in zip(texts, good) if g == side]), minlength=FEATURES) + smoothing for side in (True, False)]
     ratios = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
-    values = [ratios[t] / np.sqrt(len(t)) for t in texts]
+    values = [(ratios[t] / np.sqrt(len(t))).astype(np.float32) for t in texts]
     norms = np.array([v @ v + 1 for v in values])
     side = np.where(good, 1.0, -1.0)
     most = cost * len(good) / 2 / np.where(good, good.sum(), (~good).sum())
@@ -84,14 +84,18 @@ def score(weights: np.ndarray, features: np.ndarray) -> float:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Fit on the columns `text` and `good` (boolean) of at most `rows` rows."""
+    """Fit on the columns `text` and `good` (boolean) of at most `rows` rows.
 
-    @F.pandas_udf("array<int>")
+    Feature numbers travel as bytes, four for each; as lists of numbers they
+    would take many times the memory.
+    """
+
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(text_features)
+        return pd.Series([text_features(t).tobytes() for t in texts], dtype=object)
 
     sample = labelled.where("good IS NOT NULL").select(features("text").alias("features"), "good").limit(rows).toPandas()
-    return fit([np.asarray(f) for f in sample["features"]], sample["good"].to_numpy(bool))
+    return fit([np.frombuffer(f, np.int32) for f in sample["features"]], sample["good"].to_numpy(bool))
 
 
 def quality_score(weights: np.ndarray, text: Column) -> Column:
