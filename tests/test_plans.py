@@ -3,16 +3,33 @@
 import pytest
 
 from touchline.plans import gold, insights, quality, reports, silver
+from touchline.sources.feeds import Feeds
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def cleaned_events(spark, root):
+    return silver.silver_events(Feeds(spark, root).events)
+
+
+def player_summary(spark, root):
+    return gold.gold_player_summary(cleaned_events(spark, root))
+
+
+def match_summary(spark, root):
+    return gold.gold_match_summary(silver.silver_matches(Feeds(spark, root).matches), cleaned_events(spark, root))
+
+
+def rejected_events(spark, root):
+    return quality.quarantine_events(Feeds(spark, root).events)[1]
+
+
 JOBS = [
-    silver.silver_events_from_feeds, gold.gold_player_summary_from_feeds, gold.gold_match_summary_from_feeds,
+    cleaned_events, player_summary, match_summary,
     reports.standings_from_feeds, reports.report_totals_from_feeds, reports.team_sheets_from_feeds,
-    quality.quality_report_from_feeds, quality.quarantine_events_from_feeds,
+    quality.quality_report_from_feeds, rejected_events,
     insights.outcome_drivers_from_feeds, insights.frame_coverage_from_feeds, insights.team_form_from_feeds,
 ]
 
@@ -35,7 +52,7 @@ def test_summary_scan_reads_only_needed_leaves(spark, sf01):
 
 
 def test_filters_reach_the_scan(spark, sf01):
-    plan = _plan(silver.silver_matches_from_feeds(spark, sf01))
+    plan = _plan(silver.silver_matches(Feeds(spark, sf01).matches))
     assert "PushedFilters: [IsNotNull(match_id)]" in plan
 
 

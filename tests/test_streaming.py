@@ -1,10 +1,11 @@
 """Streaming jobs: exactly-once results, also when the stream stops and restarts."""
 
-import os
-import shutil
+import subprocess
+import sys
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -23,37 +24,27 @@ def test_matches_expected_sql_and_rerun_adds_nothing(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck_for(sf01), sql, tol=1e-6)
 
 
-def _split_feed(spark, src, folder, parts):
-    """Write the event feed as several landed files, split by landing batch."""
-    from pyspark.sql import functions as F
-
-    df = spark.read.parquet(f"{src}/event_feed.parquet").withColumn(
-        "_part", F.abs(F.hash(F.split("source_path", "/")[1])) % parts
-    )
-    for p in range(parts):
-        df.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part{p}")
-        for name in os.listdir(f"{folder}/part{p}"):
-            if name.endswith(".parquet"):
-                shutil.copy(f"{folder}/part{p}/{name}", f"{folder}/landed/events_{p}.parquet")
-
-
-def test_restart_mid_stream_emits_each_id_once(spark, sf01):
-    base = tempfile.mkdtemp(prefix="touchline-stream-")
-    os.makedirs(f"{base}/landed")
-    _split_feed(spark, sf01, base, 4)
-    handler = st.EventDeduplicator(spark, f"{base}/dedup", f"{base}/stats")
-    ckpt = f"{base}/ckpt"
-    # first run sees two files, then the stream stops; the rest land later
-    stream = st.event_stream(spark, f"{base}/landed", "events_[01].parquet")
-    st.run_dedup(stream, handler, ckpt)
-    st.run_dedup(st.event_stream(spark, f"{base}/landed", "events_*.parquet"), handler, ckpt)
-    out = spark.read.parquet(f"{base}/dedup")
-    assert out.count() == out.select("event_id").distinct().count()
-    want = duck_for(sf01).sql(f"SELECT count(*) FROM ({st.STREAM_EVENT_DEDUP_SQL})").fetchall()[0][0]
-    assert out.count() == want
-    totals = st.live_totals(f"{base}/stats").agg({"passes": "sum"}).collect()[0][0]
-    want_passes = duck_for(sf01).sql(f"SELECT sum(passes) FROM ({st.LIVE_TEAM_MATCH_STATS_SQL})").fetchall()[0][0]
-    assert totals == want_passes
+RUN = """
+import sys
+from touchline.session import local_session
+from touchline.streaming import events as st
+spark = local_session(2, 2)
+st.live_team_match_stats_from_feeds(spark, *sys.argv[1:]).count()
+"""
+
+
+def test_restart_in_another_process_with_files_out_of_order(spark, sf01):
+    """Later landing batches arrive first; another process takes them in, this one goes on."""
+    root = tempfile.mkdtemp(prefix="touchline-stream-")
+    feed = spark.read.parquet(f"{sf01}/event_feed.parquet")
+    batch = F.split("source_path", "/")[1]
+    batches = sorted(r[0] for r in feed.select(batch).distinct().collect())
+    late = batch >= batches[len(batches) // 2]
+    feed.where(late).write.parquet(f"{root}/event_feed.parquet")
+    subprocess.run([sys.executable, "-c", RUN, root, f"{root}/state"], check=True, timeout=300)
+    feed.where(~late).write.mode("append").parquet(f"{root}/event_feed.parquet")
+    got = st.live_team_match_stats_from_feeds(spark, root, f"{root}/state")
+    assert_same(got, duck_for(sf01), st.LIVE_TEAM_MATCH_STATS_SQL, tol=1e-6)
 
 
 def test_feed_of_several_part_files(spark, sf01):

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.plans.checks import published
 from touchline.plans.silver import SILVER_EVENTS_SQL, SILVER_MATCHES_SQL, silver_events, silver_matches
 from touchline.sources.feeds import Feeds, run_time
 
@@ -181,13 +182,13 @@ def team_results_from_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_team_summary_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Team summary over all cleaned matches."""
-    return gold_team_summary(silver_matches(Feeds(spark, root).matches))
+    """Write and return the team summary over all cleaned matches."""
+    return published(gold_team_summary(silver_matches(Feeds(spark, root).matches)), "gold_team_summary")
 
 
 def gold_player_summary_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Player summary, shoot-out kicks excluded from shooting figures."""
-    return gold_player_summary(silver_events(Feeds(spark, root).events))
+    """Write, check and return the player summary, shoot-out kicks excluded from shooting figures."""
+    return published(gold_player_summary(silver_events(Feeds(spark, root).events)), "gold_player_summary")
 
 
 def player_summary_with_shootouts_from_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -201,9 +202,9 @@ def team_match_stats_from_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_match_summary_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Match summary: cleaned matches with home and away event figures."""
+    """Write and return the match summary: cleaned matches with home and away event figures."""
     feeds = Feeds(spark, root)
-    return gold_match_summary(silver_matches(feeds.matches), silver_events(feeds.events))
+    return published(gold_match_summary(silver_matches(feeds.matches), silver_events(feeds.events)), "gold_match_summary")
 
 
 # SQL of the expected result (DuckDB dialect) over the feed tables, audit columns left out.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import base_name, file_match_id, iso_date
 from touchline.operators.quarantine import mark_duplicates, split, with_reasons
+from touchline.plans.checks import published
 from touchline.plans.gold import (
     GOLD_MATCH_SUMMARY_SQL,
     GOLD_PLAYER_SUMMARY_SQL,
@@ -305,13 +306,13 @@ def team_names_from_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_events_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected raw events with reasons."""
-    return quarantine_events(Feeds(spark, root).events)[1]
+    """Write and return the quarantine table of raw events, with reasons."""
+    return published(quarantine_events(Feeds(spark, root).events)[1], "quarantine_events")
 
 
 def quarantine_matches_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected raw match records with reasons."""
-    return quarantine_matches(Feeds(spark, root).matches)[1]
+    """Write and return the quarantine table of raw match records, with reasons."""
+    return published(quarantine_matches(Feeds(spark, root).matches)[1], "quarantine_matches")
 
 
 # SQL of the expected result (DuckDB dialect) over the feed tables.

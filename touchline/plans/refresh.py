@@ -11,9 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.plans.bronze import BRONZE_TABLES, as_records, bronze_ingest
+from touchline.plans.checks import publish
 from touchline.plans.gold import (
     GOLD_MATCH_SUMMARY_SQL,
     GOLD_PLAYER_SUMMARY_SQL,
@@ -44,11 +44,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _publish(store: TableStore, df: DataFrame, name: str, checks: list, expect) -> int:
-    """Write `df` and publish it only if `expect` accepts its `checks` (aggregate columns)."""
-    return store.write(df, name, check=(lambda written: expect(written.agg(*checks).first())) if checks else None)
-
-
 def silver_refresh(store: TableStore, processed_at: dt.datetime | None = None) -> DataFrame:
     """Rebuild the four cleaned tables from the raw tables, with their checks; row counts.
 
@@ -60,27 +55,13 @@ def silver_refresh(store: TableStore, processed_at: dt.datetime | None = None) -
     raw_matches = as_records(store.read("bronze_matches"), BRONZE_TABLES["bronze_matches"][1])
     raw_events = as_records(store.read("bronze_events"), BRONZE_TABLES["bronze_events"][1])
     raw_lineups = as_records(store.read("bronze_lineups"), BRONZE_TABLES["bronze_lineups"][1])
-    n = F.count(F.lit(1))
-
-    counts = [
-        ("silver_matches", _publish(
-            store, silver_matches(raw_matches, ts), "silver_matches",
-            [n.alias("rows"), F.count_distinct("match_id").alias("ids")],
-            lambda r: None if r["rows"] == r["ids"] else "match_id is not unique",
-        )),
-        ("silver_events", _publish(
-            store, silver_events(raw_events, ts), "silver_events",
-            [n.alias("rows"), F.count_distinct("event_id").alias("ids"),
-             F.count_if(F.col("match_id").isNull()).alias("orphans")],
-            lambda r: "event_id is not unique" if r["rows"] != r["ids"]
-            else ("events without a match" if r["orphans"] else None),
-        )),
-        ("silver_lineups", _publish(
-            store, silver_lineups(raw_lineups, ts), "silver_lineups",
-            [n.alias("rows")], lambda r: None if r["rows"] > 0 else "no lineup rows",
-        )),
-        ("silver_teams", _publish(store, silver_teams(raw_matches, ts), "silver_teams", [], None)),
-    ]
+    tables = {
+        "silver_matches": silver_matches(raw_matches, ts),
+        "silver_events": silver_events(raw_events, ts),
+        "silver_lineups": silver_lineups(raw_lineups, ts),
+        "silver_teams": silver_teams(raw_matches, ts),
+    }
+    counts = [(name, publish(store, df, name)) for name, df in tables.items()]
     store.write(quarantine_events(raw_events)[1], "quarantine_events")
     store.write(quarantine_matches(raw_matches)[1], "quarantine_matches")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -93,18 +74,12 @@ def gold_refresh(store: TableStore, export_root: str, created_at: dt.datetime |
     """Rebuild the three summary tables from the cleaned tables, check, write and export them."""
     ts = created_at or _now()
     matches, events = store.read("silver_matches"), store.read("silver_events")
-    n = F.count(F.lit(1))
-    counts = [
-        ("gold_team_summary", _publish(store, gold_team_summary(matches, ts), "gold_team_summary", [], None)),
-        ("gold_player_summary", _publish(
-            store, gold_player_summary(events, ts), "gold_player_summary",
-            [n.alias("rows"), F.sum("goals").alias("goals")],
-            lambda r: None if r["rows"] > 0 and (r["goals"] or 0) > 0 else "no players or no goals",
-        )),
-        ("gold_match_summary", _publish(
-            store, gold_match_summary(matches, events, ts), "gold_match_summary", [], None
-        )),
-    ]
+    tables = {
+        "gold_team_summary": gold_team_summary(matches, ts),
+        "gold_player_summary": gold_player_summary(events, ts),
+        "gold_match_summary": gold_match_summary(matches, events, ts),
+    }
+    counts = [(name, publish(store, df, name)) for name, df in tables.items()]
     export_gold(store, export_root)
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import base_name, element, file_match_id, iso_date, name_of
 from touchline.operators.dedup import keep_latest_source
+from touchline.plans.checks import published
 from touchline.sources.feeds import Feeds, run_time
 
 
@@ -228,23 +229,23 @@ def silver_teams(match_records: DataFrame, processed_at: dt.datetime | None = No
 
 
 def silver_matches_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned match table from the landed match feed."""
-    return silver_matches(Feeds(spark, root).matches)
+    """Write, check and return the cleaned match table of the landed match feed."""
+    return published(silver_matches(Feeds(spark, root).matches), "silver_matches")
 
 
 def silver_events_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned event table from the landed event feed."""
-    return silver_events(Feeds(spark, root).events)
+    """Write, check and return the cleaned event table of the landed event feed."""
+    return published(silver_events(Feeds(spark, root).events), "silver_events")
 
 
 def silver_lineups_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned lineup table from the landed lineup feed."""
-    return silver_lineups(Feeds(spark, root).lineups)
+    """Write, check and return the cleaned lineup table of the landed lineup feed."""
+    return published(silver_lineups(Feeds(spark, root).lineups), "silver_lineups")
 
 
 def silver_teams_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Team dimension from the landed match feed."""
-    return silver_teams(Feeds(spark, root).matches)
+    """Write and return the team dimension of the landed match feed."""
+    return published(silver_teams(Feeds(spark, root).matches), "silver_teams")
 
 
 # SQL of the expected result (DuckDB dialect) stating the cleaned tables without audit

@@ -6,18 +6,18 @@ on shared storage, so a stopped stream restarts where it stopped.
 
 * Raw ingest appends to a Parquet file sink; the sink's own log makes the
   output exactly-once across restarts.
-* Deduplication and live stats run per micro-batch (`foreachBatch`). Each
-  batch writes only its own partition `epoch=<batch id>`, replacing it, so a
-  batch replayed after a failure rewrites the same rows instead of adding
-  them. An id is new when no earlier epoch emitted it (anti join), and within
-  a batch its copy from the least `source_path` (earliest landing batch) wins.
+* Deduplication and live stats keep, for each micro-batch (`foreachBatch`), its
+  first copy of every event id. Each batch writes only its own partition
+  `epoch=<batch id>`, replacing it, so a batch replayed after a failure
+  rewrites the same rows instead of adding them. The copy from the least
+  `source_path` (earliest landing batch) of all epochs counts, found on
+  reading: files may land in any order, and a batch costs only its own rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,77 +83,35 @@ def first_copies(batch: DataFrame) -> DataFrame:
     return keep_earliest_source(rows, ["event_id"], tiebreak=["shot_xg", "event_type_name"])
 
 
-class EventDeduplicator:
-    """`foreachBatch` handler: emit each event id once, and per-batch team stats of new ids."""
-
-    def __init__(self, spark: SparkSession, dedup_path: str, stats_path: str | None = None):
-        self.spark = spark
-        self.dedup_path = dedup_path
-        self.stats_path = stats_path
-
-    def _emitted_before(self, epoch: int) -> DataFrame | None:
-        try:
-            seen = self.spark.read.parquet(self.dedup_path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
-        return seen.where(F.col("epoch") < epoch).select("event_id")
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        fresh = first_copies(batch)
-        seen = self._emitted_before(epoch)
-        if seen is not None:
-            fresh = fresh.join(seen, "event_id", "left_anti")
-        fresh = fresh.withColumn("epoch", F.lit(epoch)).persist()
-        try:
-            (
-                fresh.select("event_id", "match_id", "_source_file", "epoch")
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("epoch").parquet(self.dedup_path)
-            )
-            if self.stats_path:
-                (
-                    team_stats_increment(fresh).withColumn("epoch", F.lit(epoch))
-                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("epoch").parquet(self.stats_path)
-                )
-        finally:
-            fresh.unpersist()
-
-
-def team_stats_increment(new_events: DataFrame) -> DataFrame:
-    """Passes, shots and xG per (match_id, team_id) of newly seen events, periods 1-4."""
-    return (
-        new_events.where(F.col("team_id").isNotNull() & in_play())
-        .groupBy("match_id", "team_id")
-        .agg(F.count_if(is_type("Pass")).alias("passes"), F.count_if(is_type("Shot")).alias("shots"),
-             xg_sum().alias("xg"))
-    )
+def collect_first_copies(records: DataFrame, copies: str, checkpoint: str) -> None:
+    """Add the first copies of each micro-batch to the folder `copies` until no input is left."""
 
+    def add(batch: DataFrame, epoch: int) -> None:
+        writer = first_copies(batch).withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(copies)
 
-def run_dedup(records: DataFrame, handler: EventDeduplicator, checkpoint: str) -> None:
-    """Drive the deduplicating handler over all available input."""
-    query = (
-        records.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = records.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def live_totals(stats_path: str) -> DataFrame:
-    """Current per (match_id, team_id) figures: the sum of every batch's increment."""
+def distinct_events(spark: SparkSession, copies: str) -> DataFrame:
+    """One row per event id seen so far, from its copy with the least `source_path`."""
+    return keep_earliest_source(spark.read.parquet(copies), ["event_id"], tiebreak=["shot_xg", "event_type_name"])
+
+
+def live_team_stats(events: DataFrame) -> DataFrame:
+    """Passes, shots and xG per (match_id, team_id) of distinct events, periods 1-4."""
     return (
-        SparkSession.active().read.parquet(stats_path)
+        events.where(F.col("team_id").isNotNull() & in_play())
         .groupBy("match_id", "team_id")
-        .agg(F.sum("passes").alias("passes"), F.sum("shots").alias("shots"), F.sum("xg").alias("xg"))
+        .agg(F.count_if(is_type("Pass")).alias("passes"), F.count_if(is_type("Shot")).alias("shots"),
+             xg_sum().alias("xg"))
     )
 
 
-# Jobs over a feeds root: (spark, root) -> DataFrame. State lives in the shared
-# work folder, keyed by the root, so running a job again resumes its stream.
+# Jobs over a feeds root: (spark, root) -> DataFrame. `state` is the folder that
+# keeps a stream's progress and rows. Name one on shared storage to go on where an
+# earlier application stopped; the default lasts as long as this application.
 
 
 def _state(spark: SparkSession, root: str, job: str) -> str:
@@ -161,29 +119,27 @@ def _state(spark: SparkSession, root: str, job: str) -> str:
     return f"{work_dir(spark)}/streams/{job}-{key}"
 
 
-def event_stream_ingest_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the event feed into the raw events sink; the sink holds each row exactly once."""
-    state = _state(spark, root, "event_stream_ingest")
-    ingest_stream(feed_stream(spark, root), f"{state}/sink", f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/sink").select(
+def event_stream_ingest_from_feeds(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream the event feed into the raw events table, which holds each row exactly once."""
+    state = state or _state(spark, root, "event_stream_ingest")
+    ingest_stream(feed_stream(spark, root), f"{state}/bronze_events", f"{state}/checkpoint")
+    return spark.read.parquet(f"{state}/bronze_events").select(
         "_source_file", "match_id", F.col("id").alias("event_id"), F.col("index").alias("event_index")
     )
 
 
-def stream_event_dedup_from_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the event feed, emitting each event id once."""
-    state = _state(spark, root, "stream_event_dedup")
-    handler = EventDeduplicator(spark, f"{state}/dedup")
-    run_dedup(feed_stream(spark, root), handler, f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/dedup").select("event_id", "match_id", "_source_file")
+def stream_event_dedup_from_feeds(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream the event feed, keeping one row for each event id."""
+    state = state or _state(spark, root, "stream_event_dedup")
+    collect_first_copies(feed_stream(spark, root), f"{state}/copies", f"{state}/checkpoint")
+    return distinct_events(spark, f"{state}/copies").select("event_id", "match_id", "_source_file")
 
 
-def live_team_match_stats_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+def live_team_match_stats_from_feeds(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the event feed, keeping per match and team passes, shots and xG current."""
-    state = _state(spark, root, "live_team_match_stats")
-    handler = EventDeduplicator(spark, f"{state}/dedup", f"{state}/stats")
-    run_dedup(feed_stream(spark, root), handler, f"{state}/checkpoint")
-    return live_totals(f"{state}/stats")
+    state = state or _state(spark, root, "live_team_match_stats")
+    collect_first_copies(feed_stream(spark, root), f"{state}/copies", f"{state}/checkpoint")
+    return live_team_stats(distinct_events(spark, f"{state}/copies"))
 
 
 # SQL of the expected result (DuckDB dialect) over the feed tables.
