@@ -1,7 +1,7 @@
 """Allow or block URLs by rules and a host list, looked up in a sorted array of digests.
 
-The entries (a host, or a host with the start of a path) are stored once in a
-file: their 64-bit xxhash digests in order, then their texts. Spark hands the
+The entries (a host, a site's name under every ending, or a host with the start
+of a path) are stored once in a file: their 64-bit xxhash digests in order, then their texts. Spark hands the
 file to every executor, where tasks map it into memory and so share one copy.
 A batch of URLs is looked up with one binary search over all of its possible
 entries, and a hit counts only if the stored text is equal.
@@ -28,15 +28,8 @@ from touchline.llm.common import table
 ALLOW, BLOCK, LISTED = 1, 2, 3
 #: Host (with its subdomains) and start of the path -> what to do; the longest entry that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Hosts of adverts, betting, pills, spam and adult content, blocked where no rule fits.
-BLOCKED_HOSTS = [
-    "ads-track.example.com",
-    "adult-x.example.com",
-    "casino-win.example.net",
-    "cheap-pills.example.net",
-    "free-bets.example.net",
-    "spam-farm.example.org",
-]
+#: Sites of adverts, betting, pills, spam and adult content under every ending, blocked where no rule fits.
+BLOCKED_HOSTS = ["ads-track.*", "adult-x.*", "casino-win.*", "cheap-pills.*", "free-bets.*", "spam-farm.*"]
 RESULT = "host string, path string, rule string, verdict string"
 _folders: list[tempfile.TemporaryDirectory] = []
 
@@ -84,6 +77,7 @@ def look_up(urls: Iterable[str | None], path: str) -> pd.DataFrame:
     for i, (host, rest) in enumerate(parts):
         suffixes = [host] + [host[m.end() :] for m in re.finditer(r"\.", host)]
         possible = {s + rest[:n] for s in suffixes if s for n in lengths if n <= len(rest)}
+        possible |= {f"{name}.*" for name in host.split(".")[:-1] if name}
         keys += [k.encode("utf-8", "surrogatepass") for k in possible]
         owners += [i] * len(possible)
     wanted = np.fromiter((xxhash.xxh64_intdigest(k) for k in keys), np.uint64, len(keys))
@@ -115,7 +109,8 @@ def url_verdict(spark: SparkSession, url: Column, rules: dict[str, str], blocked
 
     A rule fits its host and all subdomains when the path starts with the
     rule's; the longest one wins. Without one, `rule` is null and the URL is
-    blocked only if its host, or a domain above it, is in `blocked_hosts`. Null
+    blocked only if its host, or a domain above it, is in `blocked_hosts`, where
+    `name.*` stands for the site `name` under every ending. Null
     and malformed URLs have an empty host and path and are allowed; a host that
     is both a rule and on the list counts as the rule.
     """
