@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import stored, table
-from touchline.llm.decontamination import find_contamination
+from touchline.llm.decontamination import WINDOW, find_contamination, plain_words
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack
 from touchline.llm.personal_data import mask_personal_data
@@ -31,8 +31,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark."""
-    return find_contamination(docs, table(spark, sf_dir, "benchmark")).where("contamination.n_hit = 0").select(*docs.columns)
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Shorter items drop nothing: a document can hold "Yes, it is" without having it from a benchmark.
+    """
+    items = table(spark, sf_dir, "benchmark").where(F.size(plain_words(F.col("text"))) >= WINDOW)
+    return find_contamination(docs, items).where("contamination.n_hit = 0").select(*docs.columns)
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
