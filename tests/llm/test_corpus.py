@@ -118,3 +118,19 @@ def test_main_text():
     <article><h1>A  title</h1><p>First &amp; <b>bo</b>ld.<p>Second, longer paragraph.</article><div id=comments><p>Nice post!</p></div><footer>(c)</footer>"""
     assert html_extraction.main_text(page) == "A title First & bold. Second, longer paragraph."
     assert html_extraction.main_text(None) == html_extraction.main_text("<p></p>") == ""
+
+
+def test_main_text_inside_wrappers():
+    article = "<h1>A title</h1><p>First, and then some.</p><p>Second, longer paragraph.</p>"
+    text = "A title First, and then some. Second, longer paragraph."
+    comments = "<div id=comments><article><p>Nice post, I have read all of it, and twice!</p></article></div>"
+    for page in (
+        f'<div class="page has-sidebar"><article>{article}</article>{comments}</div>',
+        f'<div class="layout sidebar-right"><main>{article}{comments}</main></div>',
+        f'<a href="#a">Skip</a><div class="comments-open"><article>{article}</article></div>',
+        f"<form action=x><nav>Home</nav><article>{article}</article><p>Log in</p></form>",
+        f"<form action=x><nav>Home</nav><div>{article}</div></form>",
+        f"<article>{article}<form>Your name, please: <input></form></article>{comments}",
+    ):
+        assert html_extraction.main_text(f"<html><body>{page}</body></html>") == text
+    assert html_extraction.main_text(f"<nav><article>{article}</article></nav>") == ""

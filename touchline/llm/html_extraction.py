@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,18 +29,24 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text.
-_APART = set("head nav footer aside form button select option menu dialog fieldset object audio video canvas".split())
+_APART = set("head nav footer aside button select option menu dialog fieldset object audio video canvas".split())
 #: Words in class, id or role that mark such parts in other elements.
 _APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|menu|modal|nav|navbar|navigation|newsletter"
     r"|notice|popup|promo|promotion|related|replies|search|share|sharing|sidebar|social|sponsored?|subscribe|toolbar|widget)(?:$|[\s_-]|\d)",
     re.I,
 )
+#: Names that tell what else is on the page, as in "page has-sidebar".
+_MENTIONS = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.I)
+#: Names of parts whose articles are not the page's own.
+_OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|comments?|promo|promotion|related|replies|sidebar|sponsored?|widget)(?:$|[\s_-]|\d)", re.I)
+#: How far an element is left out: not at all, until an article or <main> begins, until <main> begins, or with all it holds.
+SHOWN, WRAPPED, OTHERS, APART = range(4)
 #: An open element of the first kind ends when one of the second begins.
 _ENDED_BY = {
     "p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()),
@@ -55,34 +62,64 @@ _CONTAINERS = ("article", "main")
 _POINTS = re.compile(r"[.,;:!?…。、，]")
 
 
-def _apart(tag: str, attributes: str, path: list[tuple[str, bool]]) -> bool:
-    if path and path[-1][1] or tag in _APART:
-        return True
-    if tag == "header":
-        return not any(t in _CONTAINERS for t, _ in path)
-    if tag in ("html", "body", *_CONTAINERS) or not attributes:
-        return False
-    return bool(_HIDDEN.search(attributes)) or any(_APART_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+class Element(NamedTuple):
+    """An open element: its tag, how far it is left out, and the place of the form around it or 0."""
 
+    tag: str
+    left_out: int
+    form: int
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path of tags, text) of each block outside menus, adverts and the like, in page order."""
-    path: list[tuple[str, bool]] = []
-    blocks: list[tuple[tuple[str, ...], str]] = []
+
+class Block(NamedTuple):
+    """A piece of text with the tags around it, and the place of the form around it or 0."""
+
+    path: tuple[str, ...]
+    text: str
+    form: int
+
+
+def _left_out(tag: str, attributes: str, path: list[Element], every_article: bool) -> int:
+    outer = path[-1].left_out if path else SHOWN
+    if tag == "main" or tag == "article" and every_article:
+        return APART if outer == APART else SHOWN
+    if tag == "article":
+        return SHOWN if outer == WRAPPED else outer
+    if outer == APART or tag in _APART or tag == "header" and not any(e.tag in _CONTAINERS for e in path):
+        return APART
+    if tag in ("html", "body", "header") or not attributes:
+        return outer
+    if _HIDDEN.search(attributes):
+        return APART
+    for kind, *values in _NAMES.findall(attributes):
+        names = _MENTIONS.sub("", "".join(values))
+        if _APART_NAMES.search(names):
+            outer = max(outer, APART if kind.lower() in ("role", "aria-label") else OTHERS if _OTHERS_NAMES.search(names) else WRAPPED)
+    return outer
+
+
+def text_blocks(page: str, every_article: bool = False) -> list[Block]:
+    """The blocks of text outside menus, adverts and the like, in page order.
+
+    An article or <main> counts although a form or an element named like such a
+    part lies around it. Articles among comments, adverts or related pages do so
+    only with `every_article`. A form counts if it holds most of the text.
+    """
+    path: list[Element] = []
+    blocks: list[Block] = []
     pending: list[str] = []
-    where: tuple[str, ...] = ()
+    where: list[Element] = []
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
         if text:
-            blocks.append((where, text))
+            blocks.append(Block(tuple(e.tag for e in where), text, where[-1].form if where else 0))
         pending.clear()
 
     def read(text: str) -> None:
         nonlocal where
-        if text and not (path and path[-1][1]):
+        if text and not (path and path[-1].left_out):
             if not "".join(pending).strip():
-                where = tuple(t for t, _ in path if t not in _INLINE)
+                where = [e for e in path if e.tag not in _INLINE]
             pending.append(text)
 
     at = 0
@@ -99,31 +136,37 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             close()
         if m[2]:
             for i in range(len(path) - 1, -1, -1):
-                if path[i][0] == tag:
+                if path[i].tag == tag:
                     del path[i:]
                     break
         elif tag not in _VOID:
             if tag not in _INLINE:
                 for i in range(len(path) - 1, -1, -1):
-                    if tag in _ENDED_BY.get(path[i][0], ()):
+                    if tag in _ENDED_BY.get(path[i].tag, ()):
                         del path[i:]
                         break
-                    if path[i][0] not in _INLINE:
+                    if path[i].tag not in _INLINE:
                         break
             if not m[4].rstrip().endswith("/"):
-                path.append((tag, _apart(tag, m[4], path)))
+                form = at if tag == "form" else 0 if tag in _CONTAINERS or not path else path[-1].form
+                path.append(Element(tag, _left_out(tag, m[4], path, every_article), form))
     read(page[at:])
     close()
-    return blocks
+    held: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        held[block.form] += len(block.text)
+    return [b for b in blocks if not b.form or 2 * held[b.form] > sum(held.values())]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page as one line; empty for null, and for pages without text."""
     blocks = text_blocks(page or "")
-    within = [b for b in blocks if any(t in _CONTAINERS for t in b[0])]
+    within = [b for b in blocks if any(t in _CONTAINERS for t in b.path)]
+    if not within and not any(_POINTS.search(b.text) for b in blocks):
+        within = [b for b in text_blocks(page or "", every_article=True) if any(t in _CONTAINERS for t in b.path)]
     blocks = within or blocks
     length, points, number = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         for part in {path, path[:-1]}:
             length[part] += len(text)
             points[part] += len(_POINTS.findall(text))
@@ -132,9 +175,9 @@ def main_text(page: str | None) -> str:
     def ratio(part: tuple[str, ...]) -> float:
         return length[part] / number[part] * (1 + points[part] / number[part])
 
-    scores = {path: (ratio(path) + ratio(path[:-1])) / 2 for path in {p for p, _ in blocks}}
+    scores = {path: (ratio(path) + ratio(path[:-1])) / 2 for path in {b.path for b in blocks}}
     least = THRESHOLD * max(scores.values(), default=0)
-    return " ".join(text for path, text in blocks if scores[path] >= least)
+    return " ".join(b.text for b in blocks if scores[b.path] >= least)
 
 
 def extract_text(page: Column) -> Column:
