@@ -134,3 +134,13 @@ def test_main_text_inside_wrappers():
     ):
         assert html_extraction.main_text(f"<html><body>{page}</body></html>") == text
     assert html_extraction.main_text(f"<nav><article>{article}</article></nav>") == ""
+
+
+def test_main_text_keeps_lists_tables_and_captions():
+    paragraph = "Some words, and more of them, that make a long paragraph. " * 7
+    short = "<ul><li>Flour<li>Sugar</ul><table><tr><td>Oven<td>180</table><figure><img src=x><figcaption>The cake</figcaption></figure>"
+    text = f"Cake {paragraph}Flour Sugar Oven 180 The cake {paragraph}".strip()
+    article = f"<h1>Cake</h1><p>{paragraph}</p>{short}<p>{paragraph}</p>"
+    menu = "<div><ul><li>Home<li>About</ul></div>"
+    for page in (f"{menu}<article>{article}</article>", f"{menu}<main>{article}</main>", f"<div>{menu}<div>{article}</div>{menu}</div>", f"{menu}{article}{menu}"):
+        assert html_extraction.main_text(f"<html><body>{page}</body></html>") == text

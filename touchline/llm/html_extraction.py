@@ -4,7 +4,8 @@ Every piece of text belongs to a path of tags from the root. Article text
 shares paths that hold long, punctuated text, while menus, adverts and footers
 sit on paths of short, plain fragments. Text length and punctuation are summed
 per path, smoothed over the paths of the same container, fused, and compared
-with the best path of the page.
+with the best path of the page. The paths that pass select the elements that hold
+the article, and all text in these is kept: lists, tables and captions too.
 """
 
 from __future__ import annotations
@@ -59,23 +60,29 @@ _ENDED_BY = {
     "option": {"option"},
 }
 _CONTAINERS = ("article", "main")
+#: Elements that hold whole pages.
+_PAGE = ("html", "body", "form")
+#: Elements that hold other blocks even where text stands right in them.
+_AREAS = ("div", "section", "td")
 _POINTS = re.compile(r"[.,;:!?…。、，]")
 
 
 class Element(NamedTuple):
-    """An open element: its tag, how far it is left out, and the place of the form around it or 0."""
+    """An open element: its tag, how far it is left out, the place of the form around it or 0, and its own place."""
 
     tag: str
     left_out: int
     form: int
+    place: int
 
 
 class Block(NamedTuple):
-    """A piece of text with the tags around it, and the place of the form around it or 0."""
+    """A piece of text with the tags around it, the place of the form around it or 0, and the places of the tags."""
 
     path: tuple[str, ...]
     text: str
     form: int
+    places: tuple[int, ...]
 
 
 def _left_out(tag: str, attributes: str, path: list[Element], every_article: bool) -> int:
@@ -112,7 +119,7 @@ def text_blocks(page: str, every_article: bool = False) -> list[Block]:
     def close() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
         if text:
-            blocks.append(Block(tuple(e.tag for e in where), text, where[-1].form if where else 0))
+            blocks.append(Block(tuple(e.tag for e in where), text, where[-1].form if where else 0, tuple(e.place for e in where)))
         pending.clear()
 
     def read(text: str) -> None:
@@ -149,7 +156,7 @@ def text_blocks(page: str, every_article: bool = False) -> list[Block]:
                         break
             if not m[4].rstrip().endswith("/"):
                 form = at if tag == "form" else 0 if tag in _CONTAINERS or not path else path[-1].form
-                path.append(Element(tag, _left_out(tag, m[4], path, every_article), form))
+                path.append(Element(tag, _left_out(tag, m[4], path, every_article), form, at))
     read(page[at:])
     close()
     held: dict[int, int] = defaultdict(int)
@@ -158,6 +165,36 @@ def text_blocks(page: str, every_article: bool = False) -> list[Block]:
     return [b for b in blocks if not b.form or 2 * held[b.form] > sum(held.values())]
 
 
+def _in_article(blocks: list[Block], good: list[bool]) -> list[bool]:
+    """Which blocks are in the article, given those that surely are.
+
+    The article is all that the outermost <article>, or else <main>, around a
+    sure block holds. On pages without either it is what the elements right
+    around sure blocks hold, and the smallest one with more than half of their
+    text. Where only the page is around them, it reaches from the first of them
+    to the last.
+    """
+    chosen: set[int] = set()
+    loose: list[int] = []
+    held: dict[int, int] = defaultdict(int)
+    for i, (block, is_good) in enumerate(zip(blocks, good)):
+        if not is_good:
+            continue
+        container = next((block.path.index(t) for t in _CONTAINERS if t in block.path), None)
+        if container is not None:
+            chosen.add(block.places[container])
+            continue
+        outer = block.path if block.path and block.path[-1] in _AREAS else block.path[:-1]
+        around = [place for tag, place in zip(outer, block.places) if tag not in _PAGE]
+        chosen.update(around[-1:])
+        loose += [] if around else [i]
+        for place in around:
+            held[place] += len(block.text)
+    most = [place for place, n in held.items() if 2 * n > sum(len(b.text) for b, g in zip(blocks, good) if g)]
+    chosen.update([max(most)] if most else [])
+    return [g or not chosen.isdisjoint(b.places) or bool(loose) and loose[0] < i < loose[-1] for i, (b, g) in enumerate(zip(blocks, good))]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as one line; empty for null, and for pages without text."""
     blocks = text_blocks(page or "")
@@ -166,7 +203,7 @@ def main_text(page: str | None) -> str:
         within = [b for b in text_blocks(page or "", every_article=True) if any(t in _CONTAINERS for t in b.path)]
     blocks = within or blocks
     length, points, number = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text, _ in blocks:
+    for path, text, *_ in blocks:
         for part in {path, path[:-1]}:
             length[part] += len(text)
             points[part] += len(_POINTS.findall(text))
@@ -177,7 +214,8 @@ def main_text(page: str | None) -> str:
 
     scores = {path: (ratio(path) + ratio(path[:-1])) / 2 for path in {b.path for b in blocks}}
     least = THRESHOLD * max(scores.values(), default=0)
-    return " ".join(b.text for b in blocks if scores[b.path] >= least)
+    inside = _in_article(blocks, [scores[b.path] >= least for b in blocks])
+    return " ".join(b.text for b, is_inside in zip(blocks, inside) if is_inside)
 
 
 def extract_text(page: Column) -> Column:
