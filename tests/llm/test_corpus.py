@@ -55,7 +55,8 @@ def test_similar_sets_share_a_signature():
                 assert np.intersect1d(near_duplicates.signatures(a), near_duplicates.signatures(np.sort(b))).size
 
 
-def test_repeated_passages_equal_looking_up_every_window(spark, texts):
+@pytest.mark.parametrize("common", [repeated_passages.COMMON, 12, 1])
+def test_repeated_passages_equal_looking_up_every_window(spark, texts, common):
     data = [(t or "").encode() for t in texts]
     count: dict[bytes, int] = {}
     for d in data:
@@ -68,7 +69,7 @@ def test_repeated_passages_equal_looking_up_every_window(spark, texts):
             gone[i : i + 200] |= count[d[i : i + 200]] > 1
         expected[k] = (int(gone.sum()), hashlib.sha256(bytes(b for b, g in zip(d, gone) if not g)).hexdigest())
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = repeated_passages.remove_repeated_passages(docs, ["doc_id"]).collect()
+    found = repeated_passages.remove_repeated_passages(docs, ["doc_id"], common=common).collect()
     assert {r["doc_id"]: (r["repeats"]["n_removed"], r["repeats"]["kept_sha256"]) for r in found} == expected
     assert all(hashlib.sha256(r["repeats"]["kept"]).hexdigest() == r["repeats"]["kept_sha256"] for r in found)
 

@@ -12,6 +12,11 @@ front-coded runs; each receiver merges its runs with a loser tree that never
 compares known prefixes again. The prefixes shared by neighbours, of the
 suffixes and of the reversed texts before the anchors, then tell which windows
 are equal.
+
+Strings with very many anchors, as in a license line, would fill one task. Their
+windows are found by counting hashes instead, which every task does for its own
+texts first: of the 188 bytes that 13 neighbouring windows share, of the 212
+bytes that they cover, and only where these differ of each window.
 """
 
 from __future__ import annotations
@@ -35,6 +40,12 @@ ANCHOR = 32
 BEFORE = WINDOW - ANCHOR
 #: Parts of the suffix array for each shuffle partition; a task holds one part at a time.
 PARTS_PER_PARTITION = 4
+#: Most bytes of text for each part, so that tasks don't grow with the corpus.
+PART_BYTES = 1 << 26
+#: Anchors with one string from which on windows are counted instead of compared in one task.
+COMMON = 1 << 12
+#: Neighbouring windows counted together.
+TOGETHER = 13
 _BLOCK = 1 << 20
 _RUN = "part int, owner array<long>, at array<int>, shared binary, lengths binary, tails binary, before binary, before_lengths binary"
 
@@ -140,6 +151,91 @@ def _repeated_anchors(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"owner": owner[kept], "at": place[kept].astype(np.int32), "settled": settled[kept], "compared": compared[kept]})
 
 
+def _anchors_of(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, surroundings, owners and places of a row of anchors."""
+    return tuple(np.frombuffer(x, kind) for x, kind in ((row.keys, np.int64), (row.around, np.int64), (row.owners, np.int64), (row.places, np.uint32)))
+
+
+def _common_keys(blocks: DataFrame, common: int) -> np.ndarray:
+    """Keys of the strings with about `common` anchors or more, judged by a sample of the anchors."""
+    every = max(1, common // 256)
+
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                key, _, owner, place = _anchors_of(row)
+                yield pd.DataFrame({"key": key[(owner + place) % every == 0]})
+
+    counts = blocks.mapInPandas(sample, "key long").groupBy("key").count()
+    return np.array([r["key"] for r in counts.where(F.col("count") * every >= common).select("key").toLocalIterator()], np.int64)
+
+
+def _split_common(blocks: DataFrame, keys: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """The blocks without anchors that have one of `keys`, and a row for each of these."""
+    shared = blocks.sparkSession.sparkContext.broadcast(keys)
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples():
+                columns = _anchors_of(row)
+                kept = ~np.isin(columns[0], shared.value)
+                if kept.any():
+                    rows.append((row.part, *(x[kept].tobytes() for x in columns)))
+            yield pd.DataFrame(rows, columns=list(batch.columns))
+
+    def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                columns = _anchors_of(row)
+                found = np.isin(columns[0], shared.value)
+                yield pd.DataFrame({n: x[found].astype(np.int64) for n, x in zip(("key", "around", "owner", "at"), columns)})
+
+    return blocks.mapInPandas(others, blocks.schema), blocks.mapInPandas(common, "key long, around long, owner long, at long")
+
+
+def _repeated_pieces(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """(owner, begin, first) of the pieces of `length` bytes at `places` that also stand at another of these.
+
+    `first` is true for one of each set of equal pieces. Places outside the text are left out.
+    """
+
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, new in _distinct(batches):
+            rows = []
+            for i, identity, data in new:
+                for b in batch["begins"].iat[i].tolist():
+                    if 0 <= b <= len(data) - length:
+                        rows.append((identity, b, xxhash.xxh3_128_digest(data[b : b + length])))
+            yield pd.DataFrame(rows, columns=["owner", "begin", "hash"])
+
+    wanted = stored(places.groupBy("owner").agg(F.collect_set("begin").alias("begins")), "places")
+    pieces = _texts_of(texts, wanted).join(wanted, "owner").select("text", "begins").mapInPandas(hashes, "owner long, begin long, hash binary")
+    pieces, place = stored(pieces, "pieces"), F.struct("owner", "begin")
+    equal = pieces.groupBy("hash").agg(F.min(place).alias("least"), F.max(place).alias("most")).where("least <> most")
+    return stored(pieces.join(equal, "hash").select("owner", "begin", (place == F.col("least")).alias("first")).distinct(), "pieces")
+
+
+def _common_spans(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(owner, begin, end) of the repeated text around anchors with common strings."""
+    anchors, place = stored(anchors, "anchors"), F.struct("owner", "at")
+    around = stored(anchors.groupBy("key", "around").agg(F.min(place).alias("least"), F.max(place).alias("most")), "anchors")
+    settled = anchors.join(around.where("least <> most"), ["key", "around"])
+
+    steps = F.explode(F.sequence(F.lit(0), F.lit(BEFORE), F.lit(TOGETHER))).alias("step")
+    inner = around.select("least.*", steps).select("owner", (F.col("at") - F.col("step")).alias("begin"))
+    inner = _repeated_pieces(texts, inner, WINDOW - TOGETHER + 1).select("owner", (F.col("begin") - TOGETHER + 1).alias("begin"))
+    covered = _repeated_pieces(texts, inner, WINDOW + TOGETHER - 1)
+    # One of each set of equal covered texts stays, as others may share some of its windows.
+    windows = inner.join(covered.where("NOT first"), ["owner", "begin"], "left_anti")
+    windows = windows.select("owner", F.explode(F.sequence("begin", F.col("begin") + TOGETHER - 1)).alias("begin"))
+    return (
+        settled.select("owner", (F.col("at") - BEFORE).alias("begin"), (F.col("at") + WINDOW).alias("end"))
+        .union(covered.select("owner", "begin", F.col("begin") + WINDOW + TOGETHER - 1))
+        .union(_repeated_pieces(texts, windows, WINDOW).select("owner", "begin", F.col("begin") + WINDOW))
+    )
+
+
 def _runs(parts: int):
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch, new in _distinct(batches):
@@ -209,7 +305,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["owner", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, keep: list[str], with_text: bool = True) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, keep: list[str], with_text: bool = True, common: int = COMMON) -> DataFrame:
     """The columns `keep` of `docs`, and a struct column `repeats`.
 
     `docs` needs a string column `text`. `repeats` holds n_bytes (of the text in
@@ -217,10 +313,10 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], with_text: bool =
     remaining bytes. Every byte inside a 200-byte string that also begins
     anywhere else is removed, all copies alike, so texts of 200 bytes or more
     that occur twice are removed whole. Null and empty texts stay empty; matches
-    never cross texts.
+    never cross texts. Strings with about `common` anchors or more are counted
+    instead of compared; this changes the work, not the result.
     """
     spark = docs.sparkSession
-    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @F.pandas_udf("owner long, n_bytes long, sha256 string")
     def identify(texts: pd.Series) -> pd.DataFrame:
@@ -231,7 +327,13 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], with_text: bool =
     extra = ["text"] if with_text else []
     named = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), *extra, identify("text").alias("own")).select("doc", *extra, "own.*"), "texts")
 
-    blocks = texts.mapInPandas(_anchor_blocks(parts), "part int, keys binary, around binary, owners binary, places binary")
+    n_bytes = named.agg(F.sum("n_bytes")).first()[0] or 0
+    parts = max(PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // PART_BYTES))
+    blocks = stored(texts.mapInPandas(_anchor_blocks(parts), "part int, keys binary, around binary, owners binary, places binary"), "anchors")
+    keys, common_spans = _common_keys(blocks, common), None
+    if len(keys):
+        blocks, common_anchors = _split_common(blocks, keys)
+        common_spans = _common_spans(texts, common_anchors)
     found = stored(blocks.groupBy("part").applyInPandas(_repeated_anchors, "owner long, at int, settled boolean, compared boolean"), "anchors")
 
     compared = stored(found.where("compared").groupBy("owner").agg(F.collect_list("at").alias("compared")), "anchors")
@@ -239,6 +341,7 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], with_text: bool =
     runs = to_compare.select("text", "compared").mapInPandas(_runs(parts), _RUN)
     equal = runs.groupBy("part").applyInPandas(_equal_windows, "owner long, begin long, end long")
     settled = found.where("settled").select("owner", (F.col("at").cast("long") - BEFORE).alias("begin"), (F.col("at").cast("long") + WINDOW).alias("end"))
+    equal = equal if common_spans is None else equal.union(common_spans)
     spans = stored(equal.union(settled).groupBy("owner").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")), "spans")
 
     to_cut = _texts_of(texts, spans).join(spans, "owner")
