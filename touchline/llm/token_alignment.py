@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.common import stored, table
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -50,6 +50,9 @@ class Tokenizers:
             self.bytes_a[rank] = token
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
         self.length_a, self.length_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        self.numbers = max(len(self.bytes_a), len(self.bytes_b))
+        #: every id with what can follow it: another token of its side, the other side, the next group
+        self.written = [f"{i}{end}" for end in ",|;" for i in range(self.numbers)]
         #: whether no piece goes on after a blank, so that words can be encoded one by one
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in names)
 
@@ -58,13 +61,14 @@ class Tokenizers:
         return _WORD_BREAK.split(text) if self.by_word else [text]
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Ids of both tokenizers for each word with a blank before it, and whether both give back its bytes."""
-        a, b = [self.ranks.encode_ordinary(" " + w) for w in words], self.pieces.encode(words, num_threads=1)
-        same = [
-            b"".join(map(self.bytes_b.__getitem__, y)) == (expected := b" " + w.encode()) == b"".join(map(self.bytes_a.__getitem__, x))
-            for w, x, y in zip(words, a, b)
-        ]
-        return a, b, np.array(same, bool)
+        """Ids of both tokenizers for each word with a blank before it, and whether both give back its bytes.
+
+        The byte-level one always does.
+        """
+        words = [" " + w for w in words]
+        b = self.pieces.encode([w[1:] for w in words], num_threads=1)
+        same = [b"".join(map(self.bytes_b.__getitem__, ids)) == w.encode() for w, ids in zip(words, b)]
+        return list(map(self.ranks.encode_ordinary, words)), b, np.array(same, bool)
 
 
 def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +98,7 @@ def _align_words(tokenizers: Tokenizers, words: list[str]) -> tuple[np.ndarray,
     """Encode and align each word.
 
     Returns whether each word can be aligned, its numbers of tokens of A and B,
-    groups and links, its groups as text, and for each link its word and the two
+    groups and links, its groups as text with `;` after each, and for each link its word and the two
     ids as one number.
     """
     a, b, same = tokenizers.encode(words)
@@ -104,24 +108,21 @@ def _align_words(tokenizers: Tokenizers, words: list[str]) -> tuple[np.ndarray,
     )
     groups_a, groups_b, link_a, link_b = align(np.cumsum(tokenizers.length_a[ids_a]), np.cumsum(tokenizers.length_b[ids_b]))
     # both tokenizers end a token where a word ends, so that no group or link reaches over two words
-    ends = np.flatnonzero(np.diff(groups_a, append=-1))
-    n = np.stack([np.bincount(w, minlength=len(words)) for w in (word_a, word_b, word_a[ends], word_a[link_a])], axis=1)
-    sides: list[list[str]] = []
-    for ids, groups in ((ids_a, groups_a), (ids_b, groups_b)):
-        sides.append([])
-        before = -1
-        for i, group in zip(map(str, ids.tolist()), groups.tolist()):
-            if group == before:
-                sides[-1][-1] += "," + i
-            else:
-                sides[-1].append(i)
-            before = group
-    written = [f"{x}|{y}" for x, y in zip(*sides)]
-    at = np.cumsum(n[:, 2]).tolist()
-    texts = [";".join(written[x:y]) for x, y in zip([0, *at], at)]
+    ends_a, ends_b = (np.diff(g, append=-1) != 0 for g in (groups_a, groups_b))
+    n = np.stack([np.bincount(w, minlength=len(words)) for w in (word_a, word_b, word_a[ends_a], word_a[link_a])], axis=1)
+    numbers = np.empty(len(ids_a) + len(ids_b), np.int32)  # group by group, first its tokens of A, then those of B
+    numbers[np.arange(len(ids_a)) + np.searchsorted(groups_b, groups_a)] = ids_a + tokenizers.numbers * ends_a
+    numbers[np.arange(len(ids_b)) + np.searchsorted(groups_a, groups_b, "right")] = ids_b + 2 * tokenizers.numbers * ends_b
+    written, at = list(map(tokenizers.written.__getitem__, numbers.tolist())), np.cumsum(n[:, 0] + n[:, 1]).tolist()
+    texts = ["".join(written[x:y]) for x, y in zip([0, *at], at)]
     return same, n, texts, word_a[link_a], ids_a[link_a] * len(tokenizers.bytes_b) + ids_b[link_b]
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) != 0]
+
+
 def _align_block(tokenizers: Tokenizers, texts: list[str | None], written_as: Callable[[str], str]) -> tuple[dict[str, list], dict[str, pa.Array]]:
     """Columns of the texts and of the distinct links of a block."""
     split = [tokenizers.words(t) if t else [] for t in texts]
@@ -132,7 +133,7 @@ def _align_block(tokenizers: Tokenizers, texts: list[str | None], written_as: Ca
     whole = np.bincount(doc[~same[codes]], minlength=len(texts)) == 0
     codes, doc = codes[whole[doc]], doc[whole[doc]]
     offsets = np.concatenate([[0], np.cumsum(size * whole)])
-    groups = [written_as(";".join([written[c] for c in codes[x:y].tolist()])) if y > x else "" for x, y in zip(offsets, offsets[1:])]
+    groups = [written_as("".join(map(written.__getitem__, codes[x:y].tolist()))[:-1]) if y > x else "" for x, y in zip(offsets, offsets[1:])]
     totals = [np.bincount(doc, n[codes, k], len(texts)).astype(np.int64) for k in range(4)]
     documents = {"totals": [dict(zip(("n_a", "n_b", "n_groups", "n_links"), t)) for t in zip(*map(np.ndarray.tolist, totals))], "groups": groups}
     documents["words"] = pa.ListArray.from_arrays(offsets.astype(np.int32), codes.astype(np.int32))
@@ -140,10 +141,10 @@ def _align_block(tokenizers: Tokenizers, texts: list[str | None], written_as: Ca
     pairs, pair = np.unique(link, return_inverse=True)
     order = np.argsort(link_word, kind="stable")
     first = np.concatenate([[0], np.cumsum(n[:, 3])])
-    in_doc = np.unique(doc << 32 | codes)  # each word of a text once
+    in_doc = _distinct(doc << 32 | codes)  # each word of a text once
     word, spans = in_doc & 0xFFFFFFFF, n[in_doc & 0xFFFFFFFF, 3]
     at = np.arange(spans.sum()) + np.repeat(first[word] - np.cumsum(spans) + spans, spans)
-    in_doc = np.unique(np.repeat(in_doc >> 32, spans) << 32 | pair[order[at]])
+    in_doc = _distinct(np.repeat(in_doc >> 32, spans) << 32 | pair[order[at]])
     by_pair = np.argsort(pair, kind="stable")
     ends = np.concatenate([[0], np.cumsum(np.bincount(pair, minlength=len(pairs)))])
     links = {
