@@ -114,6 +114,16 @@ def sorted_suffixes(texts: pa.Array, borders: list[list[str]]) -> Iterator[tuple
                 yield int(ranges[a]), vocabulary.take(pa.array(used[used > 0] - 1)), local.reshape(LONGEST, -1) + int(used[0] > 0), counts[a:b]
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their high and low bytes apart."""
+    return pa.compress(np.ascontiguousarray(numbers, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Buffer, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view(np.int32).reshape(n)
+
+
 def count_phrases(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[tuple[int, ...], int]]:
     """Phrases at the start of at least `least` suffixes, with their counts, by multikey three-way quicksort.
 
@@ -199,7 +209,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, range_bytes: int = RANGE_BY
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     borders = docs.sparkSession.sparkContext.broadcast(range_borders(texts, range_bytes))
     block = pa.schema(
-        [("lang", pa.string()), ("range", pa.int32()), ("vocabulary", pa.list_(pa.string())), ("suffixes", pa.binary()), ("counts", pa.binary()), ("n", pa.int32())]
+        [("lang", pa.string()), ("range", pa.int32()), ("vocabulary", pa.binary()), ("suffixes", pa.binary()), ("counts", pa.binary()), ("letters", pa.int32()), ("n", pa.int32())]
     )
     phrase = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
 
@@ -208,22 +218,22 @@ def phrase_counts(docs: DataFrame, least: int = 100, range_bytes: int = RANGE_BY
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch.filter(pc.equal(batch["lang"], lang))["text"]
                 for number, vocabulary, rows, counts in sorted_suffixes(texts, borders.value.get(lang, [])):
-                    packed = [pa.compress(np.ascontiguousarray(a, np.uint32).tobytes(), "zstd", asbytes=True) for a in (rows, counts)]
-                    values = [pa.scalar(v, t) for v, t in zip((lang, number, vocabulary.cast(pa.string()), *packed, len(counts)), block.types)]
-                    yield pa.RecordBatch.from_arrays([pa.array([v], v.type) for v in values], schema=block)
+                    words = " ".join(vocabulary.to_pylist()).encode()
+                    row = (lang, number, pa.compress(words, "zstd", asbytes=True), _pack(rows), _pack(counts), len(words), len(counts))
+                    yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], block.names).cast(block)
 
     def counted(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
         lang, number = key[0].as_py(), key[1].as_py()
         cuts = borders.value.get(lang, [])
-        rows, counts = [], []
-        for suffix, count, n in zip(blocks["suffixes"], blocks["counts"], blocks["n"].to_pylist()):
-            rows.append(np.frombuffer(pa.decompress(suffix.as_buffer(), 4 * LONGEST * n, "zstd"), np.int32).reshape(LONGEST, n))
-            counts.append(np.frombuffer(pa.decompress(count.as_buffer(), 4 * n, "zstd"), np.int32))
-        vocabularies = [v.values for v in blocks["vocabulary"]]
+        vocabularies, rows, counts = [], [], []
+        for words, suffix, count, letters, n in zip(*(blocks[c] for c in block.names[2:5]), *(blocks[c].to_pylist() for c in block.names[5:])):
+            vocabularies.append(split_words(pa.decompress(words.as_buffer(), letters, "zstd", asbytes=True))[0])
+            rows.append(_unpack(suffix.as_buffer(), LONGEST * n).reshape(LONGEST, n))
+            counts.append(_unpack(count.as_buffer(), n))
         found = _count_range(vocabularies, rows, np.concatenate(counts), cuts[max(0, number - 1) : number + 1], least)
         return pa.Table.from_pylist([{"lang": lang, "phrase": " ".join(p), "size": len(p), "n": n} for p, n in found.items()], phrase)
 
-    blocks = texts.mapInArrow(suffixes, "lang string, range int, vocabulary array<string>, suffixes binary, counts binary, n int")
+    blocks = texts.mapInArrow(suffixes, "lang string, range int, vocabulary binary, suffixes binary, counts binary, letters int, n int")
     parts = blocks.groupBy("lang", "range").applyInArrow(counted, "lang string, phrase string, size int, n long")
     return parts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
