@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import stored, table
+from touchline.llm.common import pack_numbers, stored, table, unpack_numbers
 
 #: Words of the longest phrase.
 LONGEST = 5
@@ -114,16 +114,6 @@ def sorted_suffixes(texts: pa.Array, borders: list[list[str]]) -> Iterator[tuple
                 yield int(ranges[a]), vocabulary.take(pa.array(used[used > 0] - 1)), local.reshape(LONGEST, -1) + int(used[0] > 0), counts[a:b]
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed with their high and low bytes apart."""
-    return pa.compress(np.ascontiguousarray(numbers, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.Buffer, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view(np.int32).reshape(n)
-
-
 def count_phrases(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[tuple[int, ...], int]]:
     """Phrases at the start of at least `least` suffixes, with their counts, by multikey three-way quicksort.
 
@@ -219,7 +209,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, range_bytes: int = RANGE_BY
                 texts = batch.filter(pc.equal(batch["lang"], lang))["text"]
                 for number, vocabulary, rows, counts in sorted_suffixes(texts, borders.value.get(lang, [])):
                     words = " ".join(vocabulary.to_pylist()).encode()
-                    row = (lang, number, pa.compress(words, "zstd", asbytes=True), _pack(rows), _pack(counts), len(words), len(counts))
+                    row = (lang, number, pa.compress(words, "zstd", asbytes=True), pack_numbers(rows), pack_numbers(counts), len(words), len(counts))
                     yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], block.names).cast(block)
 
     def counted(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
@@ -228,8 +218,8 @@ def phrase_counts(docs: DataFrame, least: int = 100, range_bytes: int = RANGE_BY
         vocabularies, rows, counts = [], [], []
         for words, suffix, count, letters, n in zip(*(blocks[c] for c in block.names[2:5]), *(blocks[c].to_pylist() for c in block.names[5:])):
             vocabularies.append(split_words(pa.decompress(words.as_buffer(), letters, "zstd", asbytes=True))[0])
-            rows.append(_unpack(suffix.as_buffer(), LONGEST * n).reshape(LONGEST, n))
-            counts.append(_unpack(count.as_buffer(), n))
+            rows.append(unpack_numbers(suffix.as_buffer(), LONGEST * n).reshape(LONGEST, n))
+            counts.append(unpack_numbers(count.as_buffer(), n))
         found = _count_range(vocabularies, rows, np.concatenate(counts), cuts[max(0, number - 1) : number + 1], least)
         return pa.Table.from_pylist([{"lang": lang, "phrase": " ".join(p), "size": len(p), "n": n} for p, n in found.items()], phrase)
 

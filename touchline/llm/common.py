@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,3 +65,14 @@ def possibly_in(ids: DataFrame, column: Column) -> Column:
         return pd.Series(marks.value[numbers.to_numpy() % len(marks.value)])
 
     return marked(column)
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their high and low bytes apart."""
+    return pa.compress(np.ascontiguousarray(numbers, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: pa.Buffer, n: int) -> np.ndarray:
+    """The `n` numbers that `pack_numbers` packed."""
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view(np.int32).reshape(n)

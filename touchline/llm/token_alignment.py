@@ -28,9 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import stored, table
+from touchline.llm.common import pack_numbers, stored, table, unpack_numbers
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -136,7 +136,8 @@ def _align_block(tokenizers: Tokenizers, texts: list[str | None], written_as: Ca
     groups = [written_as("".join(map(written.__getitem__, codes[x:y].tolist()))[:-1]) if y > x else "" for x, y in zip(offsets, offsets[1:])]
     totals = [np.bincount(doc, n[codes, k], len(texts)).astype(np.int64) for k in range(4)]
     documents = {"totals": [dict(zip(("n_a", "n_b", "n_groups", "n_links"), t)) for t in zip(*map(np.ndarray.tolist, totals))], "groups": groups}
-    documents["words"] = pa.ListArray.from_arrays(offsets.astype(np.int32), codes.astype(np.int32))
+    documents["words"] = [pack_numbers(codes[x:y]) if y > x else b"" for x, y in zip(offsets, offsets[1:])]
+    documents["n"] = size * whole
 
     pairs, pair = np.unique(link, return_inverse=True)
     order = np.argsort(link_word, kind="stable")
@@ -183,25 +184,21 @@ def align_tokenizers(docs: DataFrame, ranks: str, pieces: str, keep: list[str] |
         if (ranks, pieces) not in _tokenizers:
             _tokenizers[ranks, pieces] = Tokenizers(ranks, pieces)
         block = TaskContext.get().partitionId() << 32
-        none = pa.nulls
         for batch in batches:
             sizes = np.cumsum(pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
             cuts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES, prepend=-1, append=-1))
             for begin, end in zip(cuts, cuts[1:]):
                 part = batch.slice(begin, end - begin)
                 d, k = _align_block(_tokenizers[ranks, pieces], part["text"].to_pylist(), written_as)
-                n = len(k["link"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(part)), part["doc"], pa.array(d["totals"]), pa.array(d["groups"], pa.string()), none(len(part), pa.int64()), none(len(part), pa.int64()), d["words"]],
-                    names,
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * n, pa.int64()), none(n, part["doc"].type), none(n, pa.array(d["totals"]).type), none(n, pa.string()), k["link"], k["n"], k["words"]], names
-                )
+                columns = {"doc": part["doc"], "totals": pa.array(d["totals"]), "groups": pa.array(d["groups"], pa.string()), "packed": pa.array(d["words"], pa.binary()), "n": pa.array(d["n"])}
+                for some, others in ((columns, k), (k, columns)):
+                    n = len(some["n"])
+                    arrays = [some[c] if c in some else pa.nulls(n, others[c].type) for c in names]
+                    yield pa.RecordBatch.from_arrays([pa.array([block] * n, pa.int64()), *arrays], ["block", *names])
                 block += 1
 
-    names = ["block", "doc", "totals", "groups", "link", "n", "words"]
-    found = stored(rows.mapInArrow(blocks, f"block long, doc {kept}, totals {totals}, groups string, link long, n long, words array<int>"), "aligned")
+    names = ["doc", "totals", "groups", "packed", "n", "link", "words"]
+    found = stored(rows.mapInArrow(blocks, f"block long, doc {kept}, totals {totals}, groups string, packed binary, n long, link long, words array<int>"), "aligned")
     links = found.where("link IS NOT NULL")
     width = sentencepiece.SentencePieceProcessor(model_file=pieces).get_piece_size()
     same_a = Window.partitionBy(F.expr(f"link div {width}"))
@@ -210,19 +207,18 @@ def align_tokenizers(docs: DataFrame, ranks: str, pieces: str, keep: list[str] |
 
     def add_up(texts: pa.Table, links: pa.Table) -> pa.Table:
         """Sums over the links of each text, by way of the sums over each word's links."""
-        texts, links = texts.combine_chunks(), links.combine_chunks()
-        words = [texts["words"].combine_chunks(), links["holders"].combine_chunks()]
-        codes, link_words = (w.flatten().to_numpy() for w in words)
+        holders, sizes = links["holders"].combine_chunks(), texts["n"].to_numpy()
+        codes = [unpack_numbers(packed.as_buffer(), n) for packed, n in zip(texts["packed"], sizes.tolist()) if n]
+        codes, link_words = np.concatenate([np.empty(0, np.int32), *codes]), holders.flatten().to_numpy()
         n = max(codes.max(initial=-1), link_words.max(initial=-1)) + 1
-        spans = np.diff(words[1].offsets.to_numpy())
-        doc = np.repeat(np.arange(len(texts)), np.diff(words[0].offsets.to_numpy()))
+        spans, doc = np.diff(holders.offsets.to_numpy()), np.repeat(np.arange(len(texts)), sizes)
         sums = []
         for name in ("best", "count"):
             per_word = np.bincount(link_words, np.repeat(links[name].to_numpy().astype(np.float64), spans), n)
             sums.append(pa.array(np.bincount(doc, per_word[codes], len(texts)).astype(np.int64)))
         return pa.table([texts["doc"], texts["totals"], texts["groups"], *sums], ["doc", "totals", "groups", "n_best", "count_sum"])
 
-    texts = found.where("link IS NULL").select("block", "doc", "totals", "groups", "words")
+    texts = found.where("link IS NULL").select("block", "doc", "totals", "groups", "packed", "n")
     summed = texts.groupBy("block").cogroup(back.groupBy("home")).applyInArrow(add_up, f"doc {kept}, totals {totals}, groups string, n_best long, count_sum long")
     return summed.select("doc.*", F.struct("totals.*", "groups", "n_best", "count_sum").alias("alignment"))
 
