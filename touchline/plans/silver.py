@@ -34,9 +34,12 @@ def match_outcome(df: DataFrame) -> DataFrame:
     return df.withColumns({"winner": winner, "total_goals": home + away})
 
 
-def silver_matches(match_records: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
-    """One typed, flattened row per non-null `match_id` with winner and total goals."""
-    flat = match_records.where(F.col("match_id").isNotNull()).select(
+def flatten_matches(match_records: DataFrame) -> DataFrame:
+    """Typed, flattened match records with a `match_id`, before deduplication.
+
+    Keeps `source_path` and `_last_updated` for the choice between records.
+    """
+    return match_records.where(F.col("match_id").isNotNull()).select(
         "match_id",
         iso_date("match_date").alias("match_date"),
         "kick_off",
@@ -61,10 +64,17 @@ def silver_matches(match_records: DataFrame, processed_at: dt.datetime | None =
         "source_path",
         F.col("last_updated").alias("_last_updated"),
     )
-    one = keep_latest_source(flat, ["match_id"], tiebreak=["_last_updated", "home_score", "away_score"])
-    return match_outcome(
-        one.drop("source_path", "_last_updated").withColumn("_processed_at", run_time(processed_at))
-    ).select(*SILVER_MATCH_COLUMNS)
+
+
+def latest_matches(flat: DataFrame) -> DataFrame:
+    """One of the flattened records of each match: that of the latest landing batch."""
+    return keep_latest_source(flat, ["match_id"], tiebreak=["_last_updated", "home_score", "away_score"])
+
+
+def silver_matches(match_records: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
+    """One typed, flattened row per non-null `match_id` with winner and total goals."""
+    one = latest_matches(flatten_matches(match_records)).withColumn("_processed_at", run_time(processed_at))
+    return match_outcome(one).select(*SILVER_MATCH_COLUMNS)
 
 
 SILVER_MATCH_COLUMNS = [
@@ -136,6 +146,12 @@ SILVER_EVENT_COLUMNS = [
 ]
 
 
+def latest_events(flat: DataFrame) -> DataFrame:
+    """One of the flattened rows of each event id: that of the latest landing batch."""
+    known = flat.where(F.col("event_id").isNotNull() & F.col("match_id").isNotNull())
+    return keep_latest_source(known, ["event_id"], tiebreak=["event_index", "shot_xg"])
+
+
 def silver_events(event_records: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
     """One typed row per event id (across matches), events of unnamed files dropped.
 
@@ -143,10 +159,7 @@ def silver_events(event_records: DataFrame, processed_at: dt.datetime | None = N
     the greatest `source_path`; the event index and xG break remaining ties so
     reruns agree.
     """
-    flat = flatten_events(event_records).where(
-        F.col("event_id").isNotNull() & F.col("match_id").isNotNull()
-    )
-    one = keep_latest_source(flat, ["event_id"], tiebreak=["event_index", "shot_xg"])
+    one = latest_events(flatten_events(event_records))
     return one.drop("source_path").withColumn("_processed_at", run_time(processed_at)).select(
         *SILVER_EVENT_COLUMNS
     )

@@ -10,7 +10,6 @@ destination), so a retried task does no harm.
 
 from __future__ import annotations
 
-import shutil
 import urllib.error
 import urllib.request
 from collections.abc import Iterable, Iterator
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import base_name, batch_of, file_match_id
 from touchline.sources.feeds import Feeds
+from touchline.sources.files import CHUNK, put_file, storage
 
 REQUIRED_MATCH_FEEDS = ("events", "lineups")
 OPTIONAL_MATCH_FEEDS = ("three-sixty",)
@@ -112,7 +112,7 @@ def list_landed_files(spark: SparkSession, landing_root: str) -> DataFrame:
 def _landed_match_files(landed_files: DataFrame) -> DataFrame:
     return landed_files.select(
         "feed",
-        F.when(base_name("source_path").rlike(r"^\d+\.json$"), file_match_id("source_path")).alias("match_id"),
+        F.when(base_name("source_path").rlike(r"^(0|[1-9]\d*)\.json$"), file_match_id("source_path")).alias("match_id"),
         "size_bytes",
         "landed_at",
         batch_of("source_path").alias("batch_id"),
@@ -203,24 +203,16 @@ FETCH_STATUS_SCHEMA = (
 )
 
 
-def _copy_one(source_url: str, dest_path: str, timeout: float) -> int:
+def _copy_one(source_url: str, destination: str, timeout: float) -> int:
     """Copy one file byte for byte; returns the bytes written."""
-    import os
-
-    parsed = urlparse(source_url)
-    if dest_path.startswith("file:"):
-        dest_path = urlparse(dest_path).path
-    os.makedirs(os.path.dirname(dest_path), exist_ok=True)
-    tmp = f"{dest_path}.part"
-    if parsed.scheme in ("http", "https"):
-        with urllib.request.urlopen(source_url, timeout=timeout) as src, open(tmp, "wb") as out:
-            shutil.copyfileobj(src, out, 1 << 20)
+    files, path = storage(destination)
+    if urlparse(source_url).scheme in ("http", "https"):
+        source = urllib.request.urlopen(source_url, timeout=timeout)
     else:
-        local = parsed.path if parsed.scheme == "file" else source_url
-        with open(local, "rb") as src, open(tmp, "wb") as out:
-            shutil.copyfileobj(src, out, 1 << 20)
-    os.replace(tmp, dest_path)
-    return os.path.getsize(dest_path)
+        source_files, source_path = storage(source_url)
+        source = source_files.open_input_stream(source_path)
+    with source:
+        return put_file(files, path, iter(lambda: source.read(CHUNK), b""))[0]
 
 
 def _copier(source_base: str, landing_root: str, timeout: float):
@@ -238,7 +230,7 @@ def _copier(source_base: str, landing_root: str, timeout: float):
                 except urllib.error.HTTPError as e:
                     status = "missing" if e.code == 404 else "failed"
                     out.append((rec.feed, rec.source, rec.destination, rec.required, 0, status, str(e)))
-                except OSError as e:
+                except (OSError, ValueError) as e:
                     out.append((rec.feed, rec.source, rec.destination, rec.required, 0, "failed", str(e)))
             yield pd.DataFrame(
                 out, columns=["feed", "source", "destination", "required", "bytes", "status", "error"]
@@ -335,7 +327,7 @@ FROM landed_files GROUP BY feed
 
 _LANDED_MATCH_FILES_SQL = r"""
 SELECT feed, size_bytes, landed_at, split_part(source_path, '/', 2) AS batch_id,
-       CASE WHEN regexp_matches(regexp_extract(source_path, '([^/]*)$', 1), '^\d+\.json$')
+       CASE WHEN regexp_matches(regexp_extract(source_path, '([^/]*)$', 1), '^(0|[1-9]\d*)\.json$')
             THEN TRY_CAST(regexp_extract(source_path, '(\d+)\.json$', 1) AS BIGINT) END AS match_id
 FROM landed_files
 """

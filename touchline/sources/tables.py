@@ -87,6 +87,13 @@ def default_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, fresh_dir(spark, "tables"))
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to a new folder of the shared work folder and read it back, so that several steps share one computation."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
