@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 from itertools import combinations
 
 import numpy as np
@@ -145,3 +146,22 @@ def test_main_text_keeps_lists_tables_and_captions():
     menu = "<div><ul><li>Home<li>About</ul></div>"
     for page in (f"{menu}<article>{article}</article>", f"{menu}<main>{article}</main>", f"<div>{menu}<div>{article}</div>{menu}</div>", f"{menu}{article}{menu}"):
         assert html_extraction.main_text(f"<html><body>{page}</body></html>") == text
+
+
+def test_main_text_of_broken_markup():
+    article = "<article><p>First, and then some.</p></article>"
+    for page, text in (
+        (article + "<script>var x = 1", "First, and then some."),
+        (article + "<!-- the rest > is hidden", "First, and then some."),
+        (article + "<!-- and so is this", "First, and then some."),
+        ('<article><p title="a > b">First<p title=">Second</article>', "First Second"),
+        ("<p>1 < 2, and 3 < 4", "1 < 2, and 3 < 4"),
+    ):
+        assert html_extraction.main_text(page) == text, page
+
+
+@pytest.mark.parametrize("part", ["x <y ", '<y a="b ', "<b>x</b>", "< ", "<!"])
+def test_long_broken_pages_take_linear_time(part):
+    begin = time.process_time()
+    html_extraction.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - begin < 5

@@ -23,10 +23,12 @@ from touchline.llm.common import table
 
 #: Share of the best path's score that a path needs.
 THRESHOLD = 0.1
+#: Attributes up to the end of a tag; a quote that never closes counts as a letter.
+_ATTRIBUTES = r"(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"<!--.*?(?P<comment_end>-->|\Z)"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b{_ATTRIBUTES}>.*?(?P<raw_end></(?P=raw)\s*>|\Z)"
+    rf"|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -115,25 +117,32 @@ def text_blocks(page: str, every_article: bool = False) -> list[Block]:
     blocks: list[Block] = []
     pending: list[str] = []
     where: list[Element] = []
+    blank = True
 
     def close() -> None:
+        nonlocal blank
         text = " ".join(html.unescape("".join(pending)).split())
         if text:
             blocks.append(Block(tuple(e.tag for e in where), text, where[-1].form if where else 0, tuple(e.place for e in where)))
         pending.clear()
+        blank = True
 
     def read(text: str) -> None:
-        nonlocal where
+        nonlocal where, blank
         if text and not (path and path[-1].left_out):
-            if not "".join(pending).strip():
+            if blank:
                 where = [e for e in path if e.tag not in _INLINE]
+            blank = blank and text.isspace()
             pending.append(text)
 
-    at = 0
-    for m in _MARKUP.finditer(page):
+    at, last = 0, page.rfind(">") + 1  # no tag begins after the last one has ended
+    page = page[:last] + page[last:].partition("<!--")[0]
+    for m in _MARKUP.finditer(page, 0, last):
         read(page[at : m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
+        if "" in (m["comment_end"], m["raw_end"]):  # never closed: it hides the rest of the page
+            at = len(page)
+        tag = (m["tag"] or "").lower()
         if not tag:
             continue
         if tag == "br":
@@ -141,7 +150,7 @@ def text_blocks(page: str, every_article: bool = False) -> list[Block]:
             continue
         if tag not in _INLINE:
             close()
-        if m[2]:
+        if m["closing"]:
             for i in range(len(path) - 1, -1, -1):
                 if path[i].tag == tag:
                     del path[i:]
@@ -154,9 +163,9 @@ def text_blocks(page: str, every_article: bool = False) -> list[Block]:
                         break
                     if path[i].tag not in _INLINE:
                         break
-            if not m[4].rstrip().endswith("/"):
+            if not m["attributes"].rstrip().endswith("/"):
                 form = at if tag == "form" else 0 if tag in _CONTAINERS or not path else path[-1].form
-                path.append(Element(tag, _left_out(tag, m[4], path, every_article), form, at))
+                path.append(Element(tag, _left_out(tag, m["attributes"], path, every_article), form, at))
     read(page[at:])
     close()
     held: dict[int, int] = defaultdict(int)
