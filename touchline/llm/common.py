@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pandas as pd
@@ -28,10 +30,34 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     costs a file read instead of the work behind it.
     """
     path = fresh_dir(df.sparkSession, purpose)
+    folders = _folders.get()
+    if folders is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)
+
+
+@contextmanager
+def noting_folders(folders: list[str]) -> Iterator[None]:
+    """Add the folders that `stored` makes meanwhile to `folders`, for `remove_folders`."""
+    token = _folders.set(folders)
+    try:
+        yield
+    finally:
+        _folders.reset(token)
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that `stored` made and nothing reads any more, and empty the list."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    folders.clear()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
