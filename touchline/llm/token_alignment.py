@@ -123,8 +123,8 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
     return numbers[np.diff(numbers, prepend=-1) != 0]
 
 
-def _align_block(tokenizers: Tokenizers, texts: list[str | None], written_as: Callable[[str], str]) -> tuple[dict[str, list], dict[str, pa.Array]]:
-    """Columns of the texts and of the distinct links of a block."""
+def _align_block(tokenizers: Tokenizers, texts: list[str | None], written_as: Callable[[str], str]) -> tuple[dict[str, list], dict[str, np.ndarray], np.ndarray]:
+    """Columns of the texts and of the distinct links of a block, and the words that hold each link in turn."""
     split = [tokenizers.words(t) if t else [] for t in texts]
     size = np.array([len(words) for words in split])
     coded = pa.array([w for words in split for w in words], pa.large_string()).dictionary_encode()
@@ -147,13 +147,8 @@ def _align_block(tokenizers: Tokenizers, texts: list[str | None], written_as: Ca
     at = np.arange(spans.sum()) + np.repeat(first[word] - np.cumsum(spans) + spans, spans)
     in_doc = _distinct(np.repeat(in_doc >> 32, spans) << 32 | pair[order[at]])
     by_pair = np.argsort(pair, kind="stable")
-    ends = np.concatenate([[0], np.cumsum(np.bincount(pair, minlength=len(pairs)))])
-    links = {
-        "link": pa.array(pairs),
-        "n": pa.array(np.bincount(in_doc & 0xFFFFFFFF, minlength=len(pairs))),
-        "words": pa.ListArray.from_arrays(ends.astype(np.int32), link_word[by_pair].astype(np.int32)),
-    }
-    return documents, links
+    links = {"link": pairs, "n": np.bincount(in_doc & 0xFFFFFFFF, minlength=len(pairs)), "held": np.bincount(pair, minlength=len(pairs))}
+    return documents, links, link_word[by_pair]
 
 
 _tokenizers: dict[tuple[str, str], Tokenizers] = {}
@@ -189,29 +184,37 @@ def align_tokenizers(docs: DataFrame, ranks: str, pieces: str, keep: list[str] |
             cuts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES, prepend=-1, append=-1))
             for begin, end in zip(cuts, cuts[1:]):
                 part = batch.slice(begin, end - begin)
-                d, k = _align_block(_tokenizers[ranks, pieces], part["text"].to_pylist(), written_as)
-                columns = {"doc": part["doc"], "totals": pa.array(d["totals"]), "groups": pa.array(d["groups"], pa.string()), "packed": pa.array(d["words"], pa.binary()), "n": pa.array(d["n"])}
-                for some, others in ((columns, k), (k, columns)):
+                documents, links, holders = _align_block(_tokenizers[ranks, pieces], part["text"].to_pylist(), written_as)
+                texts = {
+                    "doc": part["doc"], "totals": pa.array(documents["totals"]), "groups": pa.array(documents["groups"], pa.string()),
+                    "packed": pa.array(documents["words"], pa.binary()), "n": pa.array(documents["n"]),
+                }
+                words = {"packed": pa.array([pack_numbers(holders)]), "n": pa.array([len(holders)])}
+                links = {c: pa.array(v) for c, v in links.items()}
+                for some in (texts, words, links):
                     n = len(some["n"])
-                    arrays = [some[c] if c in some else pa.nulls(n, others[c].type) for c in names]
+                    arrays = [some[c] if c in some else pa.nulls(n, (texts | links)[c].type) for c in names]
                     yield pa.RecordBatch.from_arrays([pa.array([block] * n, pa.int64()), *arrays], ["block", *names])
                 block += 1
 
-    names = ["doc", "totals", "groups", "packed", "n", "link", "words"]
-    found = stored(rows.mapInArrow(blocks, f"block long, doc {kept}, totals {totals}, groups string, packed binary, n long, link long, words array<int>"), "aligned")
+    names = ["doc", "totals", "groups", "packed", "n", "link", "held"]
+    found = stored(rows.mapInArrow(blocks, f"block long, doc {kept}, totals {totals}, groups string, packed binary, n long, link long, held long"), "aligned")
     links = found.where("link IS NOT NULL")
     width = sentencepiece.SentencePieceProcessor(model_file=pieces).get_piece_size()
     same_a = Window.partitionBy(F.expr(f"link div {width}"))
     counts = links.groupBy("link").agg(F.sum("n").alias("count")).withColumn("best", F.col("count") == F.max("count").over(same_a))
-    back = links.select("block", "link", "words").join(counts, "link").select(F.col("block").alias("home"), F.col("words").alias("holders"), "count", "best")
+    back = links.select("block", "link", "held").join(counts, "link").select(F.col("block").alias("home"), F.col("link").alias("pair"), F.col("held").alias("words"), "count", "best")
 
     def add_up(texts: pa.Table, links: pa.Table) -> pa.Table:
         """Sums over the links of each text, by way of the sums over each word's links."""
-        holders, sizes = links["holders"].combine_chunks(), texts["n"].to_numpy()
-        codes = [unpack_numbers(packed.as_buffer(), n) for packed, n in zip(texts["packed"], sizes.tolist()) if n]
-        codes, link_words = np.concatenate([np.empty(0, np.int32), *codes]), holders.flatten().to_numpy()
+        is_text = texts["totals"].is_valid()
+        words, texts = texts.filter(pa.compute.invert(is_text)), texts.filter(is_text)
+        links, sizes = links.sort_by("pair"), texts["n"].to_numpy()
+        codes, link_words = (
+            np.concatenate([np.empty(0, np.int32), *[unpack_numbers(p.as_buffer(), n) for p, n in zip(rows["packed"], rows["n"].to_pylist()) if n]]) for rows in (texts, words)
+        )
         n = max(codes.max(initial=-1), link_words.max(initial=-1)) + 1
-        spans, doc = np.diff(holders.offsets.to_numpy()), np.repeat(np.arange(len(texts)), sizes)
+        spans, doc = links["words"].to_numpy(), np.repeat(np.arange(len(texts)), sizes)
         sums = []
         for name in ("best", "count"):
             per_word = np.bincount(link_words, np.repeat(links[name].to_numpy().astype(np.float64), spans), n)
