@@ -58,9 +58,11 @@ def parity_sketch(members: np.ndarray) -> bytes:
     """Bits that tell for each of as many classes of shingles whether the set has an odd number of them.
 
     Two sets differ in at least as many shingles as their sketches do in bits.
-    There are about as many bits as shingles, in a power of two.
+    There are four to eight bits for each shingle, in a power of two, so that few
+    differences share a bit: sets that differ by 7% more than links allow are told
+    apart.
     """
-    bits = max(SKETCH_BITS, 1 << len(members).bit_length())
+    bits = max(SKETCH_BITS, 4 << len(members).bit_length())
     odd = np.bincount((mix(members) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -199,16 +201,18 @@ def _folded(sketches: list[bytes]) -> np.ndarray:
     return rows
 
 
-def _may_link(n_a: np.ndarray, n_b: np.ndarray, sketch_a: np.ndarray, sketch_b: np.ndarray) -> np.ndarray:
-    """Pairs whose sizes and sketches do not rule out a link."""
-    differ = np.maximum(np.bitwise_count(sketch_a ^ sketch_b).sum(-1, dtype=np.int64), np.abs(n_a - n_b))
-    return 7 * differ <= n_a + n_b
+def _may_link(n_a: np.ndarray, n_b: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Pairs whose sizes and number of different bits in their sketches do not rule out a link."""
+    return 7 * np.maximum(differ, np.abs(n_a - n_b)) <= n_a + n_b
 
 
 @F.pandas_udf(BooleanType())
 def _possible(n_a: pd.Series, n_b: pd.Series, sketch_a: pd.Series, sketch_b: pd.Series) -> pd.Series:
     def possible(a: int, b: int, *sketches: bytes) -> bool:
-        return 4 * min(a, b) >= 3 * max(a, b) and bool(_may_link(a, b, *_folded(sketches)))
+        if 4 * min(a, b) < 3 * max(a, b):
+            return False
+        one, other = _folded(sketches)
+        return bool(_may_link(a, b, np.bitwise_count(one ^ other).sum(dtype=np.int64)))
 
     return pd.Series([possible(*pair) for pair in zip(n_a, n_b, sketch_a, sketch_b)], dtype=bool)
 
@@ -242,7 +246,7 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
     """Possible links between members of one bucket that are in different groups so far.
 
-    All of them, or only one for each two groups that meet in a bucket.
+    All of them, or only as many as would join all groups that meet in a task.
     """
     own_group = groups.select(F.col("node").alias("id"), "component")
     places = buckets.select(F.col("part").alias("of"), F.posexplode("ids").alias("place", "id")).join(own_group, "id", "left")
@@ -265,24 +269,24 @@ def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pa
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("bucket")
         within = group["x"].iat[0] == group["y"].iat[0]
-        ids, part, own, n = (group[c].to_numpy() for c in ("id", "component", "own", "n"))
+        ids, own, n = (group[c].to_numpy() for c in ("id", "own", "n"))
+        part = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
         first = np.flatnonzero(np.diff(group["bucket"].to_numpy(), prepend=-1))
-        pairs = set()
+        pairs = []
         for begin, end in zip(first, [*first[1:], len(group)]):
-            at = np.arange(begin, end)
             sketch = _folded(group["sketch"].iloc[begin:end].tolist())
-            for block in np.array_split(at, -(-len(at) // 64)):
-                here = block[:, None]
-                apart = (part[here] != part[at]) & (here < at) & (within | (own[here] != own[at]))
-                i, j = np.nonzero(apart & (4 * np.minimum(n[here], n[at]) >= 3 * np.maximum(n[here], n[at])))
-                i, j = block[i], at[j]
-                linked = _may_link(n[i], n[j], sketch[i - begin], sketch[j - begin])
-                i, j = i[linked], j[linked]
-                if not every_pair and len(i):  # one pair for each two groups
-                    _, once = np.unique(np.stack([np.minimum(part[i], part[j]), np.maximum(part[i], part[j])]), axis=1, return_index=True)
-                    i, j = i[once], j[once]
-                pairs.update(zip(np.minimum(ids[i], ids[j]).tolist(), np.maximum(ids[i], ids[j]).tolist()))
-        return pd.DataFrame(list(pairs), columns=["a", "b"], dtype="int64")
+            for i in range(begin + 1, end):
+                at = np.arange(begin, i)
+                at = at[(part[at] != part[i]) & (within | (own[at] != own[i])) & (4 * np.minimum(n[i], n[at]) >= 3 * np.maximum(n[i], n[at]))]
+                differ = np.bitwise_count(sketch[i - begin] ^ sketch[at - begin]).sum(-1, dtype=np.int64)
+                possible = _may_link(n[i], n[at], differ)
+                at, differ = at[possible], differ[possible]
+                if not every_pair and len(at):  # the nearest of each group, which then counts as joined
+                    at = at[np.argsort(differ, kind="stable")]
+                    at = at[np.unique(part[at], return_index=True)[1]]
+                    part[np.isin(part, part[at])] = part[i]
+                pairs.append(np.stack([np.minimum(ids[i], ids[at]), np.maximum(ids[i], ids[at])], 1))
+        return pd.DataFrame(np.concatenate([np.empty((0, 2), np.int64), *pairs]), columns=["a", "b"])
 
     return spread.groupBy(F.shiftright("bucket", 32), "x", "y").applyInPandas(compare, "a long, b long").distinct()
 
@@ -302,7 +306,7 @@ def linked_sets(described: DataFrame) -> DataFrame:
     buckets = found.where("members IS NOT NULL")
 
     # Most pairs of a group need no comparison once others have joined it: one
-    # pair for each text comes first, then one for each two groups, then all.
+    # pair for each text comes first, then as many as could join the groups, then all.
     links = _checked(possible.groupBy("b").agg(F.min("a").alias("a")), sets, described)
     groups = components(links)
     def between(every_pair: bool) -> DataFrame:
