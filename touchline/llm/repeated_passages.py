@@ -46,7 +46,9 @@ PART_BYTES = 1 << 26
 COMMON = 1 << 12
 #: Neighbouring windows counted together.
 TOGETHER = 13
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
+#: Bytes of text whose anchors a task holds before it passes them on.
+_HELD = 1 << 22
 _RUN = "part int, owner array<long>, at array<int>, shared binary, lengths binary, tails binary, before binary, before_lengths binary"
 
 
@@ -104,27 +106,31 @@ def _texts_of(texts: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _anchor_blocks(parts: int):
+    def cut(owners: list[np.ndarray], places: list[np.ndarray], keys: list[np.ndarray], around: list[np.ndarray]) -> pd.DataFrame:
+        columns = [np.concatenate(x) for x in (keys, around, owners, places)]
+        part = (columns[0] % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        filled, first = np.unique(part[order], return_index=True)
+        rows = [(p, *(x[at].tobytes() for x in columns)) for p, at in zip(filled.tolist(), np.split(order, first[1:]))]
+        return pd.DataFrame(rows, columns=["part", "keys", "around", "owners", "places"])
+
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, new in _distinct(batches):
-            owners, places, keys, around = [], [], [], []
+            held, found = 0, ([], [], [], [])
             for _, identity, data in new:
                 at = anchors(data)
-                owners.append(np.full(len(at), identity, np.int64))
-                places.append(at)
-                keys += [xxhash.xxh3_64_intdigest(data[p : p + ANCHOR]) for p in at.tolist()]
                 # Texts that end within a window's reach are told apart from longer ones by their lengths.
-                around += [xxhash.xxh3_64_intdigest(data[max(0, p - BEFORE) : p + WINDOW], min(p, BEFORE)) for p in at.tolist()]
-            if not keys:
-                continue
-            key, around = np.array(keys, np.uint64), np.array(around, np.uint64)
-            owner, place = np.concatenate(owners), np.concatenate(places).astype(np.uint32)
-            part = (key % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            ends = np.cumsum(np.bincount(part, minlength=parts))
-            cut = [(p, order[b:e]) for p, (b, e) in enumerate(zip(np.append(0, ends[:-1]), ends)) if e > b]
-            yield pd.DataFrame(
-                [(p, *(x[at].tobytes() for x in (key, around, owner, place))) for p, at in cut], columns=["part", "keys", "around", "owners", "places"]
-            )
+                key = (xxhash.xxh3_64_intdigest(data[p : p + ANCHOR]) for p in at.tolist())
+                around = (xxhash.xxh3_64_intdigest(data[max(0, p - BEFORE) : p + WINDOW], min(p, BEFORE)) for p in at.tolist())
+                columns = np.full(len(at), identity, np.int64), at.astype(np.uint32), np.fromiter(key, np.uint64, len(at)), np.fromiter(around, np.uint64, len(at))
+                for column, values in zip(found, columns):
+                    column.append(values)
+                held += len(data)
+                if held >= _HELD:
+                    yield cut(*found)
+                    held, found = 0, ([], [], [], [])
+            if held:
+                yield cut(*found)
 
     return blocks
 
