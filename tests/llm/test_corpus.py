@@ -45,6 +45,27 @@ def test_groups_equal_comparing_all_pairs(spark, texts):
     assert sum(r["duplicates"]["first"] for r in found) == len(set(group))
 
 
+def test_chains_of_near_copies_in_one_bucket(spark):
+    """Four chains of texts that share most words but are linked only to the next two of their chain."""
+    base = prose(3, 150).split()
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for k in range(i // 4, i // 4 + 5):
+            words[7 * k + 3] = f"chain{i % 4}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j]):
+            least, other = sorted((group[i], group[j]))
+            group = [least if g == other else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, "doc_id").collect()
+    assert len(set(group)) == 4
+    assert {r["doc_id"]: r["duplicates"]["component"] for r in found} == dict(enumerate(group))
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(0)
     for n in (3, 4, 7, 20, 63, 64, 65, 300, 1000):

@@ -176,20 +176,22 @@ def _bucket_links(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _mixed_buckets(buckets: pd.DataFrame, grouped: pd.DataFrame) -> pd.DataFrame:
-    """Members of those large buckets of one part that are in more than one group."""
-    columns = ["bucket", "id", "component"]
+    """Members of those large buckets of one part that are in more than one group.
+
+    A bucket is named by its least member. Texts that share a passage meet in many
+    buckets, most of which have the same least member and so count as one.
+    """
     if not len(buckets) or not len(grouped):
-        return pd.DataFrame({c: [] for c in columns}, dtype="int64")
+        return pd.DataFrame({"bucket": [], "id": []}, dtype="int64")
     row = buckets.iloc[0]
     grouped = grouped.sort_values("place")
     sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
     own = np.frombuffer(row["members"], np.uint32)
-    component = grouped["component"].to_numpy()[own]
+    component, ids = grouped["component"].to_numpy()[own], grouped["id"].to_numpy()[own]
     first = np.cumsum(sizes) - sizes
-    mixed = np.minimum.reduceat(component, first) != np.maximum.reduceat(component, first)
-    bucket = np.repeat(np.arange(len(sizes)) + (int(row["part"]) << 32), sizes)
-    kept = np.repeat(mixed, sizes)
-    return pd.DataFrame({"bucket": bucket[kept], "id": grouped["id"].to_numpy()[own[kept]], "component": component[kept]})
+    kept = np.repeat(np.minimum.reduceat(component, first) != np.maximum.reduceat(component, first), sizes)
+    bucket = np.repeat(np.minimum.reduceat(ids, first), sizes)
+    return pd.DataFrame({"bucket": bucket[kept], "id": ids[kept]}).drop_duplicates()
 
 
 def _folded(sketches: list[bytes]) -> np.ndarray:
@@ -243,27 +245,30 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("group_a <> group_b")
 
 
-def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
-    """Possible links between members of one bucket that are in different groups so far.
-
-    All of them, or only as many as would join all groups that meet in a task.
-    """
+def _large_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(bucket, id) of the members of large buckets that are in more than one group so far."""
     own_group = groups.select(F.col("node").alias("id"), "component")
     places = buckets.select(F.col("part").alias("of"), F.posexplode("ids").alias("place", "id")).join(own_group, "id", "left")
     places = places.withColumn("component", F.coalesce("component", "id"))
-    grouped = stored(
-        buckets.select("part", "sizes", "members").groupBy("part").cogroup(places.groupBy("of")).applyInPandas(_mixed_buckets, "bucket long, id long, component long"),
-        "mixed-buckets",
-    )
-    mixed = grouped.groupBy("bucket").agg(F.count("*").alias("size"))
+    narrow = buckets.select("part", "sizes", "members")
+    mixed = narrow.groupBy("part").cogroup(places.groupBy("of")).applyInPandas(_mixed_buckets, "bucket long, id long")
+    return stored(mixed.distinct(), "mixed-buckets")
+
+
+def _left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, parts: int, every_pair: bool) -> DataFrame:
+    """Possible links between `members` (bucket, id) of one bucket that are in different groups so far.
+
+    All of them, or only as many as would join all groups that meet in a task.
+    """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket", blocks.alias("blocks"))
     spread = (
-        grouped.join(mixed.select("bucket", blocks.alias("blocks"), "size"), "bucket")
+        members.join(mixed, "bucket")
+        .join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
         .join(sets, "id")
-        .select("*", own.alias("own"))
+        .withColumns({"component": F.coalesce("component", "id"), "own": F.pmod(F.xxhash64("id"), "blocks").cast("int")})
         .select("bucket", "id", "component", "n", "sketch", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+        .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other"), "part": F.pmod(F.xxhash64("bucket"), F.lit(parts))})
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -271,7 +276,7 @@ def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pa
         within = group["x"].iat[0] == group["y"].iat[0]
         ids, own, n = (group[c].to_numpy() for c in ("id", "own", "n"))
         part = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
-        first = np.flatnonzero(np.diff(group["bucket"].to_numpy(), prepend=-1))
+        first = np.unique(group["bucket"].to_numpy(), return_index=True)[1]
         pairs = []
         for begin, end in zip(first, [*first[1:], len(group)]):
             sketch = _folded(group["sketch"].iloc[begin:end].tolist())
@@ -288,7 +293,7 @@ def _left_apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, every_pa
                 pairs.append(np.stack([np.minimum(ids[i], ids[at]), np.maximum(ids[i], ids[at])], 1))
         return pd.DataFrame(np.concatenate([np.empty((0, 2), np.int64), *pairs]), columns=["a", "b"])
 
-    return spread.groupBy(F.shiftright("bucket", 32), "x", "y").applyInPandas(compare, "a long, b long").distinct()
+    return spread.groupBy("part", "x", "y").applyInPandas(compare, "a long, b long").distinct()
 
 
 def linked_sets(described: DataFrame) -> DataFrame:
@@ -313,15 +318,29 @@ def linked_sets(described: DataFrame) -> DataFrame:
         pairs = _between_groups(possible, groups)
         return pairs.select("a", "b") if every_pair else pairs.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
 
-    for left in (between, lambda every_pair: _left_apart(buckets, groups, sets, every_pair)):
-        for every_pair in (False, True):
-            more = stored(left(every_pair), "candidates")
-            if more.isEmpty():
-                break
-            new = _checked(more, sets, described)
-            if not new.isEmpty():
-                links = links.union(new)
-                groups = components(links)
+    for every_pair in (False, True):
+        more = stored(between(every_pair), "candidates")
+        if more.isEmpty():
+            break
+        links = links.union(_checked(more, sets, described))
+        groups = components(links)
+
+    members = _large_buckets(buckets, groups)
+    more = stored(_left_apart(members, groups, sets, parts, every_pair=False), "candidates")
+    if more.isEmpty():
+        return groups
+    new = _checked(more, sets, described)
+    refuted = stored(more.join(new, ["a", "b"], "left_anti").select(F.col("a").alias("node")), "refuted")
+    if not refuted.isEmpty():  # only texts that a refuted pair seemed to join can have links left
+        joined = components(links.union(more))
+        doubtful = joined.join(joined.join(refuted, "node", "left_semi").select("component").distinct(), "component", "left_semi")
+        members = members.join(doubtful.select(F.col("node").alias("id")), "id", "left_semi")
+    links = links.union(new)
+    groups = components(links)
+    if not refuted.isEmpty():
+        more = stored(_left_apart(members, groups, sets, parts, every_pair=True), "candidates")
+        if not more.isEmpty():
+            groups = components(links.union(_checked(more, sets, described)))
     return groups
 
 
