@@ -133,6 +133,17 @@ def test_failed_check_blocks_publishing(spark, sf01):
     assert not store.exists("gold_player_summary")
 
 
+def test_wrong_row_count_keeps_the_old_table(spark):
+    from touchline.plans.checks import publish
+    from touchline.sources.tables import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="touchline-check-"))
+    assert publish(store, spark.range(3), "silver_teams", expected_rows=3) == 3
+    with pytest.raises(refresh.CheckFailed, match="not the 3 rows expected"):
+        publish(store, spark.range(2), "silver_teams", expected_rows=3)
+    assert store.read("silver_teams").count() == 3
+
+
 def test_another_process_reloads_one_batch_only(spark, sf01):
     """A store opened by a new process keeps the batches that it does not write."""
     import subprocess

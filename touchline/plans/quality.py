@@ -35,6 +35,7 @@ from touchline.plans.silver import (
     team_sides,
 )
 from touchline.sources.feeds import Feeds
+from touchline.sources.tables import stage
 
 
 def _distinct_with_null(c: str) -> Column:
@@ -253,7 +254,7 @@ def quality_report_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     records = feeds.matches
     m, t = expected_counts(records)
-    matches, events = silver_matches(records), silver_events(feeds.events)
+    matches, events = stage(silver_matches(records), "silver-matches"), stage(silver_events(feeds.events), "silver-events")
     return quality_report(
         matches, events, silver_lineups(feeds.lineups), silver_teams(records),
         gold_team_summary(matches), gold_player_summary(events), gold_match_summary(matches, events), m, t,

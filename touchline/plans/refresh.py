@@ -22,7 +22,7 @@ from touchline.plans.gold import (
     gold_player_summary,
     gold_team_summary,
 )
-from touchline.plans.quality import quarantine_events, quarantine_matches
+from touchline.plans.quality import expected_counts, quarantine_events, quarantine_matches
 from touchline.plans.silver import (
     SILVER_EVENTS_SQL,
     SILVER_LINEUPS_SQL,
@@ -48,7 +48,7 @@ def silver_refresh(store: TableStore, processed_at: dt.datetime | None = None) -
     """Rebuild the four cleaned tables from the raw tables, with their checks; row counts.
 
     Checks: match and event ids unique, no event without a match, lineups not
-    empty. Rejected raw events and match records go to quarantine tables.
+    empty, and as many matches and teams as the raw match records name. Rejected raw events and match records go to quarantine tables.
     """
     ts = processed_at or _now()
     spark = store.spark
@@ -61,7 +61,9 @@ def silver_refresh(store: TableStore, processed_at: dt.datetime | None = None) -
         "silver_lineups": silver_lineups(raw_lineups, ts),
         "silver_teams": silver_teams(raw_matches, ts),
     }
-    counts = [(name, publish(store, df, name)) for name, df in tables.items()]
+    n_matches, n_teams = expected_counts(raw_matches)
+    expected = {"silver_matches": n_matches, "silver_teams": n_teams}
+    counts = [(name, publish(store, df, name, expected.get(name))) for name, df in tables.items()]
     store.write(quarantine_events(raw_events)[1], "quarantine_events")
     store.write(quarantine_matches(raw_matches)[1], "quarantine_matches")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -71,7 +73,10 @@ GOLD_TABLES = ("gold_team_summary", "gold_player_summary", "gold_match_summary")
 
 
 def gold_refresh(store: TableStore, export_root: str, created_at: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the three summary tables from the cleaned tables, check, write and export them."""
+    """Rebuild the three summary tables from the cleaned tables, check, write and export them.
+
+    The match summary must have a row for every cleaned match.
+    """
     ts = created_at or _now()
     matches, events = store.read("silver_matches"), store.read("silver_events")
     tables = {
@@ -79,7 +84,8 @@ def gold_refresh(store: TableStore, export_root: str, created_at: dt.datetime |
         "gold_player_summary": gold_player_summary(events, ts),
         "gold_match_summary": gold_match_summary(matches, events, ts),
     }
-    counts = [(name, publish(store, df, name)) for name, df in tables.items()]
+    expected = {"gold_match_summary": matches.count()}
+    counts = [(name, publish(store, df, name, expected.get(name))) for name, df in tables.items()]
     export_gold(store, export_root)
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
