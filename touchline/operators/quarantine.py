@@ -7,7 +7,8 @@ Duplicates are decided without gathering a key's copies in one place: the
 winning copy of each key is found by an aggregate (`max` of the ordering
 struct), which combines map-side, and joined back to the rows; a key with a
 huge number of copies is a skewed join key that adaptive execution splits.
-Rows with a null key never take part.
+Rows with a null key never take part. The rows are numbered once and stored, so
+both sides of the join see the same numbers and the source is read once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources.tables import stage
+
 
 def with_reasons(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Add `reasons`: the names of the rules whose condition is true, in rule order."""
@@ -32,7 +35,7 @@ def mark_duplicates(
     The kept copy has the greatest `order` columns (nulls lowest); exact ties
     fall to the greatest row id, so exactly one copy per key is kept.
     """
-    tagged = df.withColumn("_uid", F.monotonically_increasing_id())
+    tagged = stage(df.withColumn("_uid", F.monotonically_increasing_id()), "numbered")
     rank = F.struct(*[F.col(c) for c in order], F.col("_uid"))
     keyed = tagged.where(present).withColumn("_rank_key", rank)
     winners = keyed.groupBy(*keys).agg(F.max("_rank_key").alias("_best"))

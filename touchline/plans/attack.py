@@ -190,6 +190,39 @@ def expected_points(matches: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def opponents_bypassed(events: DataFrame, frames: DataFrame) -> DataFrame:
+    """Complete passes with a freeze frame, by passer and receiver, and the opponents they took out of play.
+
+    A pass bypasses the opponents who stand between its start and its end along
+    the pitch, keepers included. Of several frames of one pass, that with most
+    opponents bypassed counts.
+    """
+    passes = events.where(is_type("Pass") & F.col("pass_outcome").isNull() & F.col("location_x").isNotNull() & F.col("pass_end_x").isNotNull())
+    opponents = F.transform(F.filter("freeze_frame", lambda p: ~p["teammate"]), lambda p: F.get(p["location"], 0))
+    standing = frames.select(F.col("event_uuid").alias("event_id"), opponents.alias("opponents"))
+    between = F.filter("opponents", lambda x: (x > F.col("location_x")) & (x < F.col("pass_end_x")))
+    bypassed = (
+        passes.select("event_id", "player_id", "pass_recipient_id", "location_x", "pass_end_x")
+        .join(standing, "event_id")
+        .groupBy("event_id", "player_id", "pass_recipient_id")
+        .agg(F.max(F.coalesce(F.size(between), F.lit(0))).alias("n"))
+    )
+    none = F.lit(0)
+    roles = F.array(
+        F.struct(F.col("player_id").alias("player"), F.lit(1).alias("made"), F.col("n").alias("by_made"), none.alias("received"), none.alias("by_received")),
+        F.struct(F.col("pass_recipient_id").alias("player"), none.alias("made"), none.alias("by_made"), F.lit(1).alias("received"), F.col("n").alias("by_received")),
+    )
+    return (
+        bypassed.select(F.inline(roles))
+        .where("player IS NOT NULL")
+        .groupBy(F.col("player").alias("player_id"))
+        .agg(
+            F.sum("made").alias("passes"), F.sum("by_made").alias("bypassed"),
+            F.sum("received").alias("receptions"), F.sum("by_received").alias("bypassed_receiving"),
+        )
+    )
+
+
 # Jobs over a feeds root: (spark, root) -> DataFrame.
 
 
@@ -213,3 +246,9 @@ def expected_points_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Points won and deserved, per competition season and team."""
     feeds = Feeds(spark, root)
     return expected_points(silver_matches(feeds.matches), silver_events(feeds.events))
+
+
+def opponents_bypassed_from_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Opponents taken out of play by the passes of every player."""
+    feeds = Feeds(spark, root)
+    return opponents_bypassed(silver_events(feeds.events), feeds.frames)

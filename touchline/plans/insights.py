@@ -114,23 +114,24 @@ def team_match_factors(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Team-match rows with win flag, possession share, shots and xG (periods 1-4).
 
     Only matches with both scores and at least one cleaned event in periods 1-4.
+    The events are read once; what is kept of a match grows with its possessions.
     """
-    play = events.where(in_play())
-    per_match = play.groupBy("match_id").agg(F.count_distinct("possession").alias("_all"))
-    owned = play.where(F.col("possession_team_id").isNotNull()).groupBy(
-        "match_id", F.col("possession_team_id").alias("team_id")
-    ).agg(F.count_distinct("possession").alias("_own"))
-    shots = play.where(F.col("team_id").isNotNull() & is_type("Shot")).groupBy("match_id", "team_id").agg(
-        F.count(F.lit(1)).alias("shots"), xg_sum().alias("xg")
+    per_possession = events.where(in_play()).groupBy("match_id", "possession", "possession_team_id", "team_id").agg(
+        F.count_if(is_type("Shot")).alias("shots"), xg_sum(is_type("Shot")).alias("xg")
+    )
+    per_match = per_possession.groupBy("match_id").agg(
+        F.collect_set("possession").alias("_all"),
+        F.collect_set(F.when(F.col("possession").isNotNull(), F.struct("possession_team_id", "possession"))).alias("_owned"),
+        F.collect_list(F.when(F.col("shots") > 0, F.struct("team_id", "shots", "xg"))).alias("_shots"),
     )
     scored = matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-    rows = team_results(scored).join(per_match, "match_id")
-    rows = rows.join(owned, ["match_id", "team_id"], "left").join(shots, ["match_id", "team_id"], "left")
-    return rows.select(
+    own = F.size(F.filter("_owned", lambda p: p["possession_team_id"] == F.col("team_id")))
+    taken = F.filter("_shots", lambda s: s["team_id"] == F.col("team_id"))
+    return team_results(scored).join(per_match, "match_id").select(
         "match_id", "team_id", "win",
-        safe_ratio(F.coalesce("_own", F.lit(0)), "_all").alias("possession_share"),
-        F.coalesce("shots", F.lit(0)).alias("shots"),
-        F.coalesce("xg", F.lit(0.0)).alias("xg"),
+        safe_ratio(own, F.size("_all")).alias("possession_share"),
+        F.aggregate(taken, F.lit(0).cast("bigint"), lambda n, s: n + s["shots"]).alias("shots"),
+        F.aggregate(taken, F.lit(0.0), lambda xg, s: xg + s["xg"]).alias("xg"),
     )
 
 

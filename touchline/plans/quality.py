@@ -40,7 +40,7 @@ from touchline.sources.tables import stage
 
 def _distinct_with_null(c: str) -> Column:
     """Distinct values of `c`, a null counting as one value."""
-    return F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
+    return F.count_distinct(c) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def _check(table: str, name: str, observed: Column, expected: int, rule: str) -> Column:
@@ -139,14 +139,8 @@ def attributed_goals(player_summary: DataFrame) -> DataFrame:
 
 def season_check(competitions: DataFrame, competition_id: int, season_id: int) -> DataFrame:
     """Whether competition C, season S is listed exactly once in the competitions feed."""
-    rows = competitions.where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id))
-    return rows.agg(
-        F.lit(competition_id).cast("bigint").alias("competition_id"),
-        F.lit(season_id).cast("bigint").alias("season_id"),
-        F.max("competition_name").alias("competition_name"),
-        F.max("season_name").alias("season_name"),
-        F.count(F.lit(1)).alias("listings"),
-    ).withColumn("passed", F.col("listings") == 1)
+    pair = competitions.sparkSession.createDataFrame([(competition_id, season_id)], "competition_id long, season_id long")
+    return season_checks(competitions, pair)
 
 
 def latest_competition_names(competitions: DataFrame) -> DataFrame:
