@@ -186,3 +186,43 @@ def test_long_broken_pages_take_linear_time(part):
     begin = time.process_time()
     html_extraction.main_text(part * (1_000_000 // len(part)))
     assert time.process_time() - begin < 5
+
+
+def fewest_sequences(pieces: tuple[int, ...], size: int) -> int:
+    """By trying every place of every piece."""
+    best = len(pieces)
+
+    def place(at: int, rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(pieces):
+            best = len(rooms)
+            return
+        for i, room in enumerate(rooms):
+            if pieces[at] <= room:
+                place(at + 1, rooms[:i] + [room - pieces[at]] + rooms[i + 1 :])
+        place(at + 1, [*rooms, size - pieces[at]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_take_the_fewest_sequences():
+    rng = np.random.default_rng(5)
+    cases = [(51, 46, 44, 36, 30, 29, 29, 14, 12)] + [tuple(rng.integers(8, 70, rng.integers(1, 10)).tolist()) for _ in range(300)]
+    for pieces in cases:
+        plan = packing.plan_sequences({n: pieces.count(n) for n in pieces}, 100)
+        assert sorted(n for filling, k in plan for n in filling * k) == sorted(pieces)
+        assert all(sum(filling) <= 100 for filling, _ in plan)
+        assert sum(k for _, k in plan) == fewest_sequences(pieces, 100), pieces
+
+
+def test_plans_of_many_pieces_end_soon():
+    rng = np.random.default_rng(6)
+    start = time.perf_counter()
+    for low, high in ((1400, 2100), (2049, 4000), (1, 4096), (1000, 1100)):
+        lengths, counts = np.unique(rng.integers(low, high, 20_000), return_counts=True)
+        plan = packing.plan_sequences(dict(zip(lengths.tolist(), counts.tolist())))
+        assert sum(len(filling) * k for filling, k in plan) == 20_000
+    assert time.perf_counter() - start < 60

@@ -4,8 +4,11 @@ Only documents longer than a sequence are cut. What is packed is a histogram:
 how many pieces there are of each length, at most one number per length however
 large the corpus. Bin completion works on it: around the largest piece left, it
 enumerates the fillings that no other one dominates, stops at one without
-waste, and repeats the filling found as often as the histogram allows. Every
-piece then finds its sequence from its length and its rank among equal lengths.
+waste, and repeats the filling found as often as the histogram allows. If that
+takes more sequences than the tokens need, a branch-and-bound search packs the
+pieces of the most wasteful ones anew and takes earlier fillings back, within
+the waste that one sequence less allows. Every piece then finds its sequence
+from its length and its rank among equal lengths.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import os
 import re
 import zlib
 from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +34,9 @@ END = 1
 REMEMBERED = 700_000
 #: Fillings tried for one sequence before the best one found is taken.
 TRIES = 3000
+#: Sequences packed anew together, and steps of that search. Packing is NP-hard: beyond them the plan in hand stays, in which every piece has its place.
+REPACKED = 40
+STEPS = 200_000
 
 # Words of these letters need no normalisation but lower case, and their parts
 # are found by the vocabulary's own pattern; all others go through the library whole.
@@ -124,9 +132,70 @@ def _fill(room: int, lengths: list[int], left: dict[int, int]) -> list[int]:
     return best
 
 
+def _undominated(left: Counter, room: int, allowed: int) -> Iterator[tuple[list[int], int]]:
+    """Fillings of `room` that waste at most `allowed`, with their waste, fuller pieces first.
+
+    Left out are fillings in which a piece left over would still fit, beside the
+    others or in place of a smaller one: the larger piece can always go there.
+    """
+    lengths = sorted((n for n in left if left[n]), reverse=True)
+    sums = [0]
+    for n in reversed(lengths):
+        sums.append(sums[-1] + n * left[n])
+
+    def choose(at: int, room: int, chosen: list[int]) -> Iterator[tuple[list[int], int]]:
+        if room - sums[len(lengths) - at] > allowed:
+            return
+        if at == len(lengths):
+            spare = [n for n in lengths if left[n] > chosen.count(n)]
+            if not any(n <= room or any(p < n <= room + p for p in chosen) for n in spare):
+                yield chosen, room
+            return
+        n = lengths[at]
+        for k in range(min(left[n], room // n), -1, -1):
+            yield from choose(at + 1, room - k * n, chosen + [n] * k)
+
+    return choose(0, room, [])
+
+
+def repack(fillings: list[list[int]], size: int) -> list[list[int]]:
+    """The same pieces in the fewest sequences that the search finds; `fillings` itself if it finds none better."""
+    left = Counter(n for filling in fillings for n in filling)
+    total, steps = sum(n * k for n, k in left.items()), STEPS
+
+    def search(allowed: int) -> list[list[int]] | None:
+        nonlocal steps
+        if not +left:
+            return []
+        largest = max(+left)
+        left[largest] -= 1
+        for filling, waste in _undominated(left, size - largest, allowed):
+            steps -= 1 + len(filling)
+            left.subtract(filling)
+            rest = search(allowed - waste)
+            left.update(filling)
+            if rest is not None or steps <= 0:
+                break
+        else:
+            rest = None
+        left[largest] += 1
+        return None if rest is None else [[largest, *filling], *rest]
+
+    best = fillings
+    # no two pieces over half a sequence share one
+    least = max(-(-total // size), sum(k for n, k in left.items() if 2 * n > size))
+    while len(best) > least and steps > 0:
+        better = search((len(best) - 1) * size - total)
+        if better is None:
+            break
+        best = better
+    return best
+
+
 def plan_sequences(histogram: dict[int, int], size: int = SEQUENCE) -> list[tuple[list[int], int]]:
     """Fillings and how many sequences get each; `histogram` has the number of pieces of each length."""
     left = {n: k for n, k in histogram.items() if k}
+    needed = -(-sum(n * k for n, k in left.items()) // size)
     plan = []
     while left:
         lengths = sorted(left)
@@ -140,7 +209,15 @@ def plan_sequences(histogram: dict[int, int], size: int = SEQUENCE) -> list[tupl
             left[n] -= copies * filling.count(n)
             if not left[n]:
                 del left[n]
-    return plan
+    if sum(copies for _, copies in plan) == needed:
+        return plan
+    kept, again = [], []
+    for filling, copies in sorted(plan, key=lambda p: sum(p[0])):
+        taken = min(copies, REPACKED - len(again))
+        again += [filling] * taken
+        if copies > taken:
+            kept.append((filling, copies - taken))
+    return kept + [(filling, 1) for filling in repack(again, size)]
 
 
 def _places(plan: list[tuple[list[int], int]]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:

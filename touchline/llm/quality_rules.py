@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from touchline.llm.common import SPACES, let, spaced_words, stored, table
 
+# Symbols are held against the words and against the characters, so that a few too many cost one vote and a garbled text two.
 #: name, measure of a text, values that speak against it, values that speak for it (SQL over the measures)
 RULES = [
     ("length", "n_words < 50", "n_words >= 100"),
     ("word_length", "word_chars < 3 * n_words OR word_chars > 12 * n_words", "word_chars BETWEEN 4 * n_words AND 9 * n_words"),
     ("symbols", "10 * n_symbols > n_words", "50 * n_symbols <= n_words"),
+    ("symbol_share", "20 * n_symbols > word_chars", "100 * n_symbols <= word_chars"),
     ("repeated_lines", "2 * n_dup_lines > n_lines", "4 * n_dup_lines <= n_lines"),
     ("repeated_words", "5 * n_repeat_words > 2 * n_words", "4 * n_repeat_words <= n_words"),
     ("capitals", "10 * n_capitals > 3 * word_chars", "10 * n_capitals <= word_chars"),
@@ -97,13 +99,12 @@ def estimate_rates(patterns: list[tuple[tuple[int, ...], int]], rules: int, roun
     """Share of good texts, and per rule how often good and bad texts get each vote.
 
     `patterns` holds each combination of votes (1 for, -1 against, 0 abstains)
-    with its number of texts. Two assumptions keep the classes of
-    expectation-maximisation from changing places: texts without a vote against
-    count as good, and a good text hardly ever breaks a rule, at most one in a
-    thousand. Before any vote a text is at least as likely good as bad.
+    with its number of texts. Expectation-maximisation starts from texts that
+    two or more rules speak against as the bad ones, and from there the rates
+    are free: a rule that is often broken alone turns out unreliable and costs
+    little. Before any vote a text is at least as likely good as bad.
     """
-    spoken_against = [min(votes, default=0) < 0 for votes, _ in patterns]
-    guess = [0.02 if against else 0.98 for against in spoken_against]
+    guess = [0.02 if votes.count(-1) > 1 else 0.98 for votes, _ in patterns]
     share, rates = 0.8, []
     for _ in range(rounds):
         good = sum(p * n for p, (_, n) in zip(guess, patterns))
@@ -116,16 +117,15 @@ def estimate_rates(patterns: list[tuple[tuple[int, ...], int]], rules: int, roun
                 among_good = sum(p * n for p, (votes, n) in zip(guess, patterns) if votes[j] == vote)
                 among_bad = sum((1 - p) * n for p, (votes, n) in zip(guess, patterns) if votes[j] == vote)
                 rate[vote] = ((among_good + 1) / (good + 3), (among_bad + 1) / (bad + 3))
-            rate[-1] = (min(rate[-1][0], 0.001), max(rate[-1][1], 0.05))
             rates.append(rate)
-        guess = [posterior(votes, share, rates) if against else 0.98 for against, (votes, _) in zip(spoken_against, patterns)]
+        guess = [posterior(votes, share, rates) for votes, _ in patterns]
     return share, rates
 
 
 def vote_weight(rate: Rates, vote: int) -> float:
-    """What a vote adds to the log-odds of a good text; a rule that abstains adds nothing."""
+    """What a vote adds to the log-odds of a good text: nothing if the rule abstains, and never the opposite of what it says."""
     good, bad = rate[vote]
-    return math.log(good / bad) if vote else 0.0
+    return vote * max(vote * math.log(good / bad), 0.0)
 
 
 def posterior(votes: tuple[int, ...], share: float, rates: list[Rates]) -> float:
