@@ -9,9 +9,8 @@ from touchline.plans.silver import silver_events, silver_matches
 from touchline.sources.feeds import Feeds
 
 
-@pytest.mark.parametrize("which", ["sf01", "sf1"])
-def test_elo_matches_sequential_replay(spark, request, which):
-    matches = silver_matches(Feeds(spark, request.getfixturevalue(which)).matches)
+def check_elo(matches):
+    """Compare the ratings with a replay of all matches in order."""
     got = {r["team_id"]: r for r in models.team_elo(matches).collect()}
     rows = [
         r for r in matches.collect()
@@ -35,6 +34,23 @@ def test_elo_matches_sequential_replay(spark, request, which):
         assert abs(r["peak"] - peak[t]) < 1e-9
 
 
+@pytest.mark.parametrize("which", ["sf01", "sf1"])
+def test_elo_matches_sequential_replay(spark, request, which):
+    check_elo(silver_matches(Feeds(spark, request.getfixturevalue(which)).matches))
+
+
+def test_elo_rounds_stay_few_where_one_team_plays_every_match(spark, monkeypatch):
+    rounds = []
+    step = models._elo_round
+    monkeypatch.setattr(models, "_elo_round", lambda state: rounds.append(1) or step(state))
+    check_elo(spark.range(300).selectExpr(
+        "id AS match_id", "date_add(DATE'2020-01-01', int(id)) AS match_date", "string(null) AS kick_off",
+        "if(id % 2 = 0, 1, 2 + id % 7) AS home_team_id", "if(id % 2 = 0, 2 + id % 5, 1) AS away_team_id",
+        "int(id % 3) AS home_score", "int(id % 4) AS away_score",
+    ))
+    assert len(rounds) < 60
+
+
 def test_pass_influence_matches_power_iteration(spark, sf01):
     feeds = Feeds(spark, sf01)
     matches, events = silver_matches(feeds.matches), silver_events(feeds.events)

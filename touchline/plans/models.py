@@ -6,13 +6,14 @@
   edges however many passes were made; each group's fixed point is then solved
   exactly with a small linear system.
 * Elo ratings are a sequence of updates, but two matches only depend on each
-  other through a shared team. The matches are applied in waves: a wave holds
-  every pending match that is the next one for both of its teams, so its
-  matches share no team and are updated together by joins. Each wave's state
-  (pending matches and ratings in one table) is written once to a fresh
-  folder of the shared work folder and read back, so every wave plans from a
-  stored table rather than from the lineage of all earlier waves. Two folders
-  are used in turn, so storage stays bounded by one wave's state.
+  other through a shared team. So every team replays its own matches, all teams
+  at once, against the ratings its opponents had in the round before. Rounds
+  repeat until no rating changes; then each match was priced with the right
+  ratings of both sides, as in one replay in order. A changed rating moves an
+  opponent's by less than 3 % of the change, so this takes a few dozen rounds
+  where a team has a thousand matches. A round holds the matches of one team,
+  with five numbers each, in one task. Its state is written to one of two
+  folders used in turn, so storage stays bounded by two rounds' states.
 * The win model is a logistic regression (Spark ML) on possession share,
   shots and xG per team-match.
 """
@@ -21,9 +22,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.ordering import with_position
 from touchline.plans.gold import is_type
 from touchline.plans.insights import team_match_factors
 from touchline.plans.silver import silver_events, silver_matches
@@ -75,75 +77,48 @@ ELO_START = 1500.0
 ELO_K = 20.0
 
 
-def _ordered_matches(matches: DataFrame) -> DataFrame:
+def _match_sides(matches: DataFrame) -> DataFrame:
+    """Both sides of every rated match: its place in the order of matches, the team and its result (1, 0.5 or 0).
+
+    A match of a team against itself has one side, a draw.
+    """
     rated = matches.where(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull() & F.col("home_team_id").isNotNull()
         & F.col("away_team_id").isNotNull() & F.col("match_date").isNotNull()
     )
     result = (
-        F.when(F.col("home_score") > F.col("away_score"), 1.0)
+        F.when(F.col("home_team_id") == F.col("away_team_id"), 0.5)
+        .when(F.col("home_score") > F.col("away_score"), 1.0)
         .when(F.col("home_score") < F.col("away_score"), 0.0)
         .otherwise(0.5)
     )
-    # Nulls sort first in an ascending struct comparison, as the order asks for kick-off.
-    order = F.struct("match_date", "kick_off", "match_id")
-    return rated.select(
-        "match_id", "home_team_id", "away_team_id", result.alias("result"), order.alias("ok")
+    order = [F.col(c).asc_nulls_first() for c in ("match_date", "kick_off", "match_id")]
+    placed = with_position(
+        rated.select("match_date", "kick_off", "match_id", "home_team_id", "away_team_id", result.alias("result")), order, "place"
     )
+    home = F.struct(F.col("home_team_id").alias("team_id"), F.col("result"))
+    away = F.struct(F.col("away_team_id").alias("team_id"), (1.0 - F.col("result")).alias("result"))
+    return placed.select("place", F.inline(F.array_distinct(F.array(home, away))))
 
 
-_MATCH_COLS = ["match_id", "home_team_id", "away_team_id", "result", "ok"]
-_TEAM_COLS = ["team_id", "rating", "matches", "peak"]
-_STATE_TYPES = {
-    "match_id": "bigint", "home_team_id": "bigint", "away_team_id": "bigint", "result": "double",
-    "ok": "struct<match_date:date,kick_off:string,match_id:bigint>",
-    "team_id": "bigint", "rating": "double", "matches": "bigint", "peak": "double",
-}
-
-
-def _as_state(df: DataFrame, kind: str) -> DataFrame:
-    """Rows of one kind in the combined Elo state layout (other kind's columns null)."""
-    cols = [F.lit(kind).alias("kind")]
-    for c, t in _STATE_TYPES.items():
-        cols.append((F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c))
-    return df.select(*cols)
-
-
-def _elo_wave(state: DataFrame) -> DataFrame:
-    """One wave: apply every pending match that is the next one for both of its teams."""
-    pending = state.where(F.col("kind") == "match").select(*_MATCH_COLS)
-    ratings = state.where(F.col("kind") == "team").select(*_TEAM_COLS)
-    sides = pending.select("match_id", "ok", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
-    nxt = sides.groupBy("team_id").agg(F.min("ok").alias("ok"))
-    ready_ids = (
-        sides.join(nxt, ["team_id", "ok"]).groupBy("match_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where("_n = 2").select("match_id")
-    )
-    ready = pending.join(ready_ids, "match_id")
-    home = ratings.select(F.col("team_id").alias("home_team_id"), F.col("rating").alias("rh"))
-    away = ratings.select(F.col("team_id").alias("away_team_id"), F.col("rating").alias("ra"))
-    priced = ready.join(home, "home_team_id", "left").join(away, "away_team_id", "left").select(
-        "home_team_id", "away_team_id", "result",
-        F.coalesce("rh", F.lit(ELO_START)).alias("rh"), F.coalesce("ra", F.lit(ELO_START)).alias("ra"),
-    )
-    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("ra") - F.col("rh")) / 400.0))
-    delta = F.lit(ELO_K) * (F.col("result") - expected)
-    moved = priced.select(
-        F.inline(F.array(
-            F.struct(F.col("home_team_id").alias("team_id"), (F.col("rh") + delta).alias("rating")),
-            F.struct(F.col("away_team_id").alias("team_id"), (F.col("ra") - delta).alias("rating")),
-        ))
-    )
-    before = ratings.select("team_id", F.col("matches").alias("_m"), F.col("peak").alias("_p"))
-    updated = moved.join(before, "team_id", "left").select(
-        "team_id",
-        "rating",
-        (F.coalesce("_m", F.lit(0)) + 1).alias("matches"),
-        F.greatest(F.coalesce("_p", "rating"), "rating").alias("peak"),
+def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One team's ratings before and after each of its matches, given those of its opponents."""
+    pdf = pdf.sort_values("place")
+    ratings = [ELO_START]
+    for result, opponent in zip(pdf["result"].tolist(), pdf["opponent"].tolist()):
+        expected = 1.0 / (1.0 + 10.0 ** ((opponent - ratings[-1]) / 400.0))
+        ratings.append(ratings[-1] + ELO_K * (result - expected))
+    return pdf.assign(before=ratings[:-1], after=ratings[1:])
+
+
+def _elo_round(sides: DataFrame) -> DataFrame:
+    """Replay every team against the `opponent` ratings; they become `assumed`, and `opponent` those that came out."""
+    replayed = sides.select("place", "team_id", "result", "opponent").groupBy("team_id").applyInPandas(
+        _replay, "place int, team_id bigint, result double, opponent double, before double, after double"
     )
-    new_ratings = ratings.join(moved.select("team_id"), "team_id", "left_anti").unionByName(updated)
-    new_pending = pending.join(ready_ids, "match_id", "left_anti")
-    return _as_state(new_pending, "match").unionByName(_as_state(new_ratings, "team"))
+    match = Window.partitionBy("place").orderBy("team_id")
+    other = F.coalesce(F.lag("before").over(match), F.lead("before").over(match), F.col("before"))
+    return replayed.withColumnRenamed("opponent", "assumed").withColumn("opponent", other).drop("before")
 
 
 def team_elo(matches: DataFrame) -> DataFrame:
@@ -151,22 +126,21 @@ def team_elo(matches: DataFrame) -> DataFrame:
     spark = matches.sparkSession
     base = fresh_dir(spark, "elo")
 
-    def stash(df: DataFrame, wave: int) -> DataFrame:
-        path = f"{base}/state-{wave % 2}"
+    def stash(df: DataFrame, turn: int) -> DataFrame:
+        path = f"{base}/state-{turn % 2}"
         df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    state = stash(_as_state(_ordered_matches(matches), "match"), 0)
-    left = state.where(F.col("kind") == "match").count()
-    waves = 0
-    while left:
-        waves += 1
-        state = stash(_elo_wave(state), waves)
-        now = state.where(F.col("kind") == "match").count()
-        if now == left:
-            raise RuntimeError("no pending match could be applied; the match order is not total")
-        left = now
-    return state.where(F.col("kind") == "team").select(*_TEAM_COLS)
+        return spark.read.schema(df.schema).parquet(path)
+
+    turn = 0
+    state = stash(_match_sides(matches).withColumn("opponent", F.lit(ELO_START)), turn)
+    moved = True
+    while moved:
+        turn += 1
+        state = stash(_elo_round(state), turn)
+        moved = not state.where("opponent != assumed").isEmpty()
+    return state.groupBy("team_id").agg(
+        F.max_by("after", "place").alias("rating"), F.count(F.lit(1)).alias("matches"), F.max("after").alias("peak")
+    )
 
 
 def win_model_rows(matches: DataFrame, events: DataFrame) -> DataFrame:
