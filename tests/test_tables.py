@@ -186,3 +186,15 @@ def test_empty_text_survives_csv(spark):
     path = tempfile.mkdtemp(prefix="touchline-csv-") + "/t"
     export_csv(spark.createDataFrame([(1, ""), (2, None)], "id int, name string"), path)
     assert sorted(tuple(r) for r in read_csv_export(spark, path, "id int, name string").collect()) == [(1, ""), (2, None)]
+
+
+def test_partitions_get_few_files_however_many_tasks_write(spark, tmp_path):
+    from touchline.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "id % 20 AS batch")
+    assert store.write(rows, "t", partition_by=["batch"]) == 400
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == 20
+    assert store.write(rows.where("batch = 3"), "t", partition_by=["batch"]) == 20
+    assert store.write(rows.where("batch = 99"), "t", partition_by=["batch"]) == 0
+    assert store.read("t").count() == 400
