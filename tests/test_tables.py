@@ -198,3 +198,18 @@ def test_partitions_get_few_files_however_many_tasks_write(spark, tmp_path):
     assert store.write(rows.where("batch = 3"), "t", partition_by=["batch"]) == 20
     assert store.write(rows.where("batch = 99"), "t", partition_by=["batch"]) == 0
     assert store.read("t").count() == 400
+
+
+def test_stored_tables_are_shuffled_in_small_tasks(spark):
+    from touchline.operators.dedup import keep_first
+    from touchline.sources.tables import stage
+
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = spark.range(200_000).selectExpr("id", "sha2(string(id), 512) AS text")
+        stored = stage(keep_first(rows, ["text"], [rows.id]), "small-tasks")
+        assert len(stored.inputFiles()) > 1 and stored.count() == 200_000
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
