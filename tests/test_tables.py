@@ -200,6 +200,29 @@ def test_partitions_get_few_files_however_many_tasks_write(spark, tmp_path):
     assert store.read("t").count() == 400
 
 
+def test_many_small_batches_share_files(spark, tmp_path):
+    """The number of files follows the rows written, not the number of batches."""
+    from touchline.sources.feeds import EVENT_SCHEMA, with_source_path
+    from touchline.sources.tables import TableStore
+
+    def files():
+        return list((tmp_path / "bronze_history").rglob("*.parquet"))
+
+    # made-up events: two in each of 300 batches, and two whose path names no batch
+    paths = [f"landing/{b:04d}/events/{b}.json" for b in range(300)] + ["events.json"]
+    data = [{"id": f"{p}-{i}", "index": i, "source_path": p} for p in paths for i in range(2)]
+    records = spark.createDataFrame(data, with_source_path(EVENT_SCHEMA)).repartition(4)
+    store = TableStore(spark, str(tmp_path))
+    assert history.load_history(store, records) == 602
+    assert len(files()) < 50
+    revised = records.where("source_path LIKE '%/0007/%'").selectExpr("* EXCEPT (index)", "index + 10 AS index")
+    assert history.load_history(store, revised.where("index = 10"), ["0007"]) == 1
+    assert history.load_history(store, records, ["none"]) == 0
+    rows = {(r["batch_id"], r["index"]) for r in store.read("bronze_history").collect()}
+    assert store.read("bronze_history").count() == 601 and len(rows) == 601
+    assert {i for b, i in rows if b == "0007"} == {10} and {i for b, i in rows if b is None} == {0, 1}
+
+
 def test_stored_tables_are_shuffled_in_small_tasks(spark):
     from touchline.operators.dedup import keep_first
     from touchline.sources.tables import stage

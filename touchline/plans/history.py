@@ -1,10 +1,10 @@
 """Batch history and incremental merges.
 
-`bronze_history` keeps every raw event load, partitioned by landing batch;
-reloading a batch replaces only that partition. The upserts merge batches by
+`bronze_history` keeps every raw event load by landing batch; reloading a batch
+replaces only the rows of that batch. The upserts merge batches by
 key with the rule of the cleaned tables (latest record wins), so applying
 batches one by one, all at once, or one twice gives the same rows. The match
-state is small and rewritten as a new version; events stay in the partition of
+state is small and rewritten as a new version; events stay with
 their batch, and the latest copy of each is found on reading.
 """
 
@@ -35,7 +35,7 @@ def load_history(store: TableStore, event_records: DataFrame, batches: list[str]
     rows = history_rows(event_records)
     if batches is not None:
         rows = rows.where(F.col("batch_id").isin(batches))
-    return store.write(rows, "bronze_history", partition_by=["batch_id"])
+    return store.replace(rows, "bronze_history", "batch_id")
 
 
 def latest_batch(event_records: DataFrame) -> str | None:
@@ -98,7 +98,7 @@ EVENT_ORDER = ["shot_xg", "event_type_name"]
 def apply_event_batch(store: TableStore, batch_records: DataFrame) -> None:
     """Store the events of whole landing batches, one row per event id and batch.
 
-    Only the partitions of these batches are written, so a batch costs its own
+    Only the rows of these batches are written, so a batch costs its own
     size however large the table is, and applying it again changes nothing.
     """
     events = batch_records.select(
@@ -110,7 +110,7 @@ def apply_event_batch(store: TableStore, batch_records: DataFrame) -> None:
         base_name("source_path").alias("_source_file"),
         "source_path",
     ).where(F.col("event_id").isNotNull() & F.col("match_id").isNotNull())
-    store.write(keep_latest_source(events, ["batch_id", "event_id"], tiebreak=EVENT_ORDER), "event_batches", partition_by=["batch_id"])
+    store.replace(keep_latest_source(events, ["batch_id", "event_id"], tiebreak=EVENT_ORDER), "event_batches", "batch_id")
 
 
 def current_events(store: TableStore) -> DataFrame:
