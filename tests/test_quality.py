@@ -46,3 +46,27 @@ def test_season_check_single_pair(spark, sf01):
     assert out["listings"] >= 1
     missing = q.season_check(comps, -1, -1).first()
     assert missing["listings"] == 0 and missing["passed"] is False and missing["competition_name"] is None
+
+
+def test_checks_count_keys_in_small_tasks(spark):
+    """A session with one shuffle partition does not hold all distinct keys in one task."""
+    from pyspark.sql import functions as F
+
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        tasks.add(1)
+        yield from batches
+
+    try:
+        keys = spark.range(0, 200_000, 1, 4).selectExpr("sha2(string(id % 150000), 512) AS key")
+        # What follows the grouping runs once for each task that groups keys.
+        groups = keys.groupBy("key").count().mapInPandas(counted, "key string, count long")
+        n = F.count(F.lit(1)) - F.count_distinct("key")
+        report = q.check_report([(groups, [q._check("t", "duplicate_ids", n, 0, "equals")])])
+        assert [tuple(r) for r in report.collect()] == [("t", "duplicate_ids", 0, 0, "equals", True)]
+        assert tasks.value > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
