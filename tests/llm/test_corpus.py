@@ -3,9 +3,11 @@
 import hashlib
 import os
 import time
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.test_filters import prose
@@ -96,6 +98,16 @@ def test_repeated_passages_equal_looking_up_every_window(spark, texts, common):
     assert all(hashlib.sha256(r["repeats"]["kept"]).hexdigest() == r["repeats"]["kept_sha256"] for r in found)
 
 
+def test_texts_of_a_batch_are_encoded_one_at_a_time():
+    batch = pd.DataFrame({"text": [f"{i} " * 100_000 for i in range(40)]})
+    tracemalloc.start()
+    found = [len(data) for _, new in repeated_passages._distinct(iter([batch, batch])) for _, _, data in new]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [len(t) for t in batch["text"]]
+    assert most < 5 * max(found)
+
+
 def test_merged_runs_are_sorted():
     rng = np.random.default_rng(1)
     strings = [bytes(rng.integers(97, 99, rng.integers(0, 9)).astype(np.uint8)) for _ in range(200)]

@@ -70,25 +70,33 @@ def spaced_words(text: Column) -> Column:
 
 
 def membership_marks(ids: DataFrame, most: int = 1 << 24) -> Broadcast:
-    """A shared array that is true at `id % len(array)` for each of the 64-bit `ids`.
+    """A shared set of bits for `is_marked`, made from a column of 64-bit `ids`.
 
-    It has at most `most` places. With more ids than it can tell apart it marks
-    more of the others too, but never misses one of its own.
+    It has at most `most` bits, which tasks gather in words of 64. With more ids
+    than it can tell apart it marks more of the others too, but never misses one
+    of its own.
     """
     size = min(most, max(1 << 12, 1 << (16 * max(1, ids.count()) - 1).bit_length()))
-    marks = np.zeros(size, bool)
-    for row in ids.select(F.pmod(F.col(ids.columns[0]), F.lit(size)).alias("slot")).distinct().toLocalIterator():
-        marks[row[0]] = True
+    slots = ids.select(F.pmod(F.col(ids.columns[0]), F.lit(size)).alias("slot"))
+    words = slots.groupBy(F.expr("slot DIV 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")).toArrow()
+    marks = np.zeros(size // 64, np.uint64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return ids.sparkSession.sparkContext.broadcast(marks)
 
 
+def is_marked(marks: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of `ids` may be among those that `marks` were made from."""
+    slots = ids % (64 * len(marks))
+    return (marks[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
 def possibly_in(ids: DataFrame, column: Column) -> Column:
     """Whether `column` may be among the 64-bit `ids`: true for all of them and few others."""
     marks = membership_marks(ids)
 
     @F.pandas_udf("boolean")
     def marked(numbers: pd.Series) -> pd.Series:
-        return pd.Series(marks.value[numbers.to_numpy() % len(marks.value)])
+        return pd.Series(is_marked(marks.value, numbers.to_numpy()))
 
     return marked(column)
 

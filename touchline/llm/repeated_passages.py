@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import membership_marks, stored, table
+from touchline.llm.common import is_marked, membership_marks, stored, table
 from touchline.llm.suffix_runs import common_prefix, merge_runs, prefix_classes, read_run, write_run
 from touchline.llm.word_hashes import mix
 
@@ -49,6 +49,8 @@ TOGETHER = 13
 _BLOCK = 1 << 18
 #: Bytes of text whose anchors a task holds before it passes them on.
 _HELD = 1 << 22
+#: Rows that a task gathers before it passes them on, about.
+_ROWS = 1 << 14
 _RUN = "part int, owner array<long>, at array<int>, shared binary, lengths binary, tails binary, before binary, before_lengths binary"
 
 
@@ -79,18 +81,20 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int, bytes]]]]:
-    """Each batch with (row, id, bytes) of the texts that the task meets for the first time."""
+def _distinct(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Iterator[tuple[int, int, bytes]]]]:
+    """Each batch with (row, id, bytes) of the texts that the task meets for the first time, one at a time."""
     seen: set[int] = set()
-    for batch in batches:
-        new = []
+
+    def new(batch: pd.DataFrame) -> Iterator[tuple[int, int, bytes]]:
         for i, text in enumerate(batch["text"]):
             data = _bytes(text)
             identity = text_id(data)
             if len(data) >= WINDOW and identity not in seen:
                 seen.add(identity)
-                new.append((i, identity, data))
-        yield batch, new
+                yield i, identity, data
+
+    for batch in batches:
+        yield batch, new(batch)
 
 
 def _texts_of(texts: DataFrame, owners: DataFrame) -> DataFrame:
@@ -99,8 +103,9 @@ def _texts_of(texts: DataFrame, owners: DataFrame) -> DataFrame:
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch, new in _distinct(batches):
-            rows = [(identity, batch["text"].iat[i]) for i, identity, _ in new if marks.value[identity % len(marks.value)]]
-            yield pd.DataFrame(rows, columns=["owner", "text"])
+            found = np.array([(identity, i) for i, identity, _ in new], np.int64).reshape(-1, 2)
+            found = found[is_marked(marks.value, found[:, 0])]
+            yield pd.DataFrame({"owner": found[:, 0], "text": batch["text"].to_numpy()[found[:, 1]]})
 
     return texts.mapInPandas(marked, "owner long, text string")
 
@@ -173,7 +178,7 @@ def _common_keys(blocks: DataFrame, common: int) -> np.ndarray:
                 yield pd.DataFrame({"key": key[(owner + place) % every == 0]})
 
     counts = blocks.mapInPandas(sample, "key long").groupBy("key").count()
-    return np.array([r["key"] for r in counts.where(F.col("count") * every >= common).select("key").toLocalIterator()], np.int64)
+    return counts.where(F.col("count") * every >= common).select("key").toArrow()["key"].to_numpy()
 
 
 def _split_common(blocks: DataFrame, keys: np.ndarray) -> tuple[DataFrame, DataFrame]:
@@ -213,6 +218,9 @@ def _repeated_pieces(texts: DataFrame, places: DataFrame, length: int) -> DataFr
                 for b in batch["begins"].iat[i].tolist():
                     if 0 <= b <= len(data) - length:
                         rows.append((identity, b, xxhash.xxh3_128_digest(data[b : b + length])))
+                if len(rows) >= _ROWS:
+                    yield pd.DataFrame(rows, columns=["owner", "begin", "hash"])
+                    rows = []
             yield pd.DataFrame(rows, columns=["owner", "begin", "hash"])
 
     wanted = stored(places.groupBy("owner").agg(F.collect_set("begin").alias("begins")), "places")
