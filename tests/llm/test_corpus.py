@@ -108,6 +108,21 @@ def test_texts_of_a_batch_are_encoded_one_at_a_time():
     assert most < 5 * max(found)
 
 
+def test_wide_and_narrow_sketches_in_one_bucket():
+    """A short text beside long ones leaves the sketches of these as wide as they were."""
+    rng = np.random.default_rng(3)
+    sizes = [100, 1900, 2000, 2100, 3000]
+    sketches = [near_duplicates.coarse_sketch(near_duplicates.parity_sketch(rng.integers(0, 1 << 63, n).astype(np.uint64))) for n in sizes]
+    width = np.array([len(s) for s in sketches])
+    met = {}
+    for least, i, sketch, rows in near_duplicates._by_width(pd.Series(sketches), width, 0, len(sizes)):
+        for at in rows[:i]:
+            if min(width[at], width[rows[i]]) == least:
+                assert (at, rows[i]) not in met
+                met[at, rows[i]] = sketch.shape[1] * 8
+    assert met == {(1, 2): 256, (1, 3): 256, (1, 4): 256, (2, 3): 256, (2, 4): 256, (3, 4): 512}
+
+
 def test_merged_runs_are_sorted():
     rng = np.random.default_rng(1)
     strings = [bytes(rng.integers(97, 99, rng.integers(0, 9)).astype(np.uint8)) for _ in range(200)]

@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from touchline.llm.common import possibly_in, stored, table
 from touchline.llm.components import components
@@ -67,6 +67,11 @@ def parity_sketch(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def coarse_sketch(sketch: bytes) -> bytes:
+    """A parity sketch with a quarter of the bits, for sets that are compared in many buckets."""
+    return _folded([sketch], max(SKETCH_BITS // 8, len(sketch) // 4)).tobytes()
+
+
 def signatures(members: np.ndarray) -> np.ndarray:
     """Signatures of a set, at least one of which any similar set shares."""
     n = len(members)
@@ -94,12 +99,12 @@ def signatures(members: np.ndarray) -> np.ndarray:
 def _described(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("n long, id long, sketch binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t) for t in texts]
-        return pd.DataFrame({
-            "n": [len(s) for s in sets],
-            "id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
-            "sketch": [parity_sketch(s) if len(s) else None for s in sets],
-        })
+        rows = []
+        for text in texts:  # one set at a time, as all sets of a batch would take more memory than its texts
+            members = shingle_set(text)
+            rows.append((len(members), set_id(members), parity_sketch(members)) if len(members) else (0, None, None))
+        n, ids, sketches = zip(*rows) if rows else ((), (), ())
+        return pd.DataFrame({"n": n, "id": pd.array(ids, "Int64"), "sketch": sketches})
 
     return docs.withColumn("set", describe("text"))
 
@@ -194,15 +199,27 @@ def _mixed_buckets(buckets: pd.DataFrame, grouped: pd.DataFrame) -> pd.DataFrame
     return pd.DataFrame({"bucket": bucket[kept], "id": ids[kept]}).drop_duplicates()
 
 
-def _folded(sketches: list[bytes]) -> np.ndarray:
-    """Sketches as rows of 64-bit numbers, all as short as the shortest: halves laid over each other keep their parity."""
-    least = min(map(len, sketches))
+def _folded(sketches: list[bytes], least: int | None = None) -> np.ndarray:
+    """Sketches as rows of 64-bit numbers, all of `least` bytes or as short as the shortest: halves laid over each other keep their parity."""
+    least = least or min(map(len, sketches))
     rows = np.empty((len(sketches), least // 8), np.uint64)
     for i, s in enumerate(sketches):
         rows[i] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, least // 8))
     return rows
 
 
+def _by_width(sketches: pd.Series, width: np.ndarray, begin: int, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Every set of a bucket with those that it can be similar to, whose sketches are as wide, half or twice as wide.
+
+    Yields the lesser width, the set's place among these sets, their sketches in that width and their rows.
+    """
+    for least in np.unique(width[begin:end]):
+        rows = begin + np.flatnonzero((width[begin:end] == least) | (width[begin:end] == 2 * least))
+        sketch = _folded(sketches.iloc[rows].tolist(), least)
+        for i in range(1, len(rows)):
+            yield least, i, sketch, rows
+
+
 def _may_link(n_a: np.ndarray, n_b: np.ndarray, differ: np.ndarray) -> np.ndarray:
     """Pairs whose sizes and number of different bits in their sketches do not rule out a link."""
     return 7 * np.maximum(differ, np.abs(n_a - n_b)) <= n_a + n_b
@@ -219,6 +236,11 @@ def _possible(n_a: pd.Series, n_b: pd.Series, sketch_a: pd.Series, sketch_b: pd.
     return pd.Series([possible(*pair) for pair in zip(n_a, n_b, sketch_a, sketch_b)], dtype=bool)
 
 
+@F.pandas_udf(BinaryType())
+def _coarse(sketches: pd.Series) -> pd.Series:
+    return sketches.map(coarse_sketch)
+
+
 @F.pandas_udf(BooleanType())
 def _linked(text_a: pd.Series, text_b: pd.Series) -> pd.Series:
     def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -237,6 +259,13 @@ def _checked(pairs: DataFrame, sets: DataFrame, described: DataFrame) -> DataFra
     return stored(with_both.where(_linked("text_a", "text_b")).select("a", "b"), "links")
 
 
+def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`groups` as they are with more `links` (a, b)."""
+    if links.isEmpty():
+        return groups
+    return components(links.select("a", "b").union(groups.select("node", "component")))
+
+
 def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The `pairs` whose ends are in different groups, with these as group_a and group_b."""
     for side in "ab":
@@ -265,7 +294,7 @@ def _left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, parts: i
     spread = (
         members.join(mixed, "bucket")
         .join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-        .join(sets, "id")
+        .join(sets.select("id", "n", _coarse("sketch").alias("sketch")), "id")
         .withColumns({"component": F.coalesce("component", "id"), "own": F.pmod(F.xxhash64("id"), "blocks").cast("int")})
         .select("bucket", "id", "component", "n", "sketch", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other"), "part": F.pmod(F.xxhash64("bucket"), F.lit(parts))})
@@ -277,13 +306,16 @@ def _left_apart(members: DataFrame, groups: DataFrame, sets: DataFrame, parts: i
         ids, own, n = (group[c].to_numpy() for c in ("id", "own", "n"))
         part = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
         first = np.unique(group["bucket"].to_numpy(), return_index=True)[1]
+        width = group["sketch"].str.len().to_numpy()
         pairs = []
         for begin, end in zip(first, [*first[1:], len(group)]):
-            sketch = _folded(group["sketch"].iloc[begin:end].tolist())
-            for i in range(begin + 1, end):
-                at = np.arange(begin, i)
-                at = at[(part[at] != part[i]) & (within | (own[at] != own[i])) & (4 * np.minimum(n[i], n[at]) >= 3 * np.maximum(n[i], n[at]))]
-                differ = np.bitwise_count(sketch[i - begin] ^ sketch[at - begin]).sum(-1, dtype=np.int64)
+            for least, i, sketch, rows in _by_width(group["sketch"], width, begin, end):
+                at = rows[:i]
+                i, own_sketch = rows[i], sketch[i]
+                near = (part[at] != part[i]) & (np.minimum(width[at], width[i]) == least) & (within | (own[at] != own[i]))
+                near = np.flatnonzero(near & (4 * np.minimum(n[i], n[at]) >= 3 * np.maximum(n[i], n[at])))
+                at = at[near]
+                differ = np.bitwise_count(own_sketch ^ sketch[near]).sum(-1, dtype=np.int64)
                 possible = _may_link(n[i], n[at], differ)
                 at, differ = at[possible], differ[possible]
                 if not every_pair and len(at):  # the nearest of each group, which then counts as joined
@@ -312,8 +344,8 @@ def linked_sets(described: DataFrame) -> DataFrame:
 
     # Most pairs of a group need no comparison once others have joined it: one
     # pair for each text comes first, then as many as could join the groups, then all.
-    links = _checked(possible.groupBy("b").agg(F.min("a").alias("a")), sets, described)
-    groups = components(links)
+    groups = components(_checked(possible.groupBy("b").agg(F.min("a").alias("a")), sets, described))
+
     def between(every_pair: bool) -> DataFrame:
         pairs = _between_groups(possible, groups)
         return pairs.select("a", "b") if every_pair else pairs.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
@@ -322,8 +354,7 @@ def linked_sets(described: DataFrame) -> DataFrame:
         more = stored(between(every_pair), "candidates")
         if more.isEmpty():
             break
-        links = links.union(_checked(more, sets, described))
-        groups = components(links)
+        groups = _with_links(groups, _checked(more, sets, described))
 
     members = _large_buckets(buckets, groups)
     more = stored(_left_apart(members, groups, sets, parts, every_pair=False), "candidates")
@@ -332,15 +363,14 @@ def linked_sets(described: DataFrame) -> DataFrame:
     new = _checked(more, sets, described)
     refuted = stored(more.join(new, ["a", "b"], "left_anti").select(F.col("a").alias("node")), "refuted")
     if not refuted.isEmpty():  # only texts that a refuted pair seemed to join can have links left
-        joined = components(links.union(more))
+        joined = _with_links(groups, more)
         doubtful = joined.join(joined.join(refuted, "node", "left_semi").select("component").distinct(), "component", "left_semi")
         members = members.join(doubtful.select(F.col("node").alias("id")), "id", "left_semi")
-    links = links.union(new)
-    groups = components(links)
+    groups = _with_links(groups, new)
     if not refuted.isEmpty():
         more = stored(_left_apart(members, groups, sets, parts, every_pair=True), "candidates")
         if not more.isEmpty():
-            groups = components(links.union(_checked(more, sets, described)))
+            groups = _with_links(groups, _checked(more, sets, described))
     return groups
 
 
